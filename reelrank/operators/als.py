@@ -1,0 +1,280 @@
+"""Explicit-feedback alternating least squares, as a chain of grouped Arrow steps.
+
+``pyspark.ml`` has an ALS, but it takes only 32-bit ids, cannot start from given vectors, and holds
+all ratings of an id in one task. Here users and movies are dealt into blocks. A half-step sends
+each vector once to every block that needs it and solves the blocks independently. An id with very
+many partners is cut into pieces, whose normal equations are built apart and then added up.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.execution import (
+    broadcast_if_small,
+    core_count,
+    in_parallel,
+    materialize,
+    materialize_counted,
+)
+from reelrank.functions.least_squares import normal_equations, solve_ridge, solve_rows
+from reelrank.functions.scores import is_finite
+from reelrank.functions.vectors import from_matrix, to_matrix
+from reelrank.operators.factors import FactorModel
+
+# The most partners of one id that a task handles.
+PIECE_SIZE = 50_000
+# The most pieces of one id whose equations a task adds up.
+FAN_IN = 256
+# Rated pairs per block times rank. This bounds the vectors that a task holds, at 256 MB.
+BLOCK_VALUES = 32_000_000
+
+_SMALLEST_BLOCK = 20_000
+_TASKS_PER_CORE = 16
+_ITERATIONS_PER_CHECKPOINT = 5
+
+# Between half-steps a row's `features` are packed doubles, which Spark moves without decoding.
+# While `pieces` is above 1 they are one piece's normal equations, not yet a vector.
+_SOLVED = "id bigint, piece int, pieces int, readers array<int>, features binary"
+
+
+@dataclass(frozen=True)
+class AlsSettings:
+    """How a model is trained.
+
+    Attributes:
+        rank: Values per vector.
+        reg_param: The penalty on a vector's squared length, per rating of its user or movie.
+        iterations: How often users, and then movies, are solved.
+        seed: Picks the starting vectors.
+    """
+
+    rank: int = 100
+    reg_param: float = 0.1
+    iterations: int = 10
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if min(self.rank, self.reg_param, self.iterations) <= 0:
+            raise ValueError("rank, reg_param and iterations must be positive.")
+
+
+def train(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
+    """Fit vectors to the ratings with a finite score, counting repeats each time."""
+    return RatingMatrix(ratings, settings.rank).fit(settings)
+
+
+def continue_training(ratings: DataFrame, movies: DataFrame, settings: AlsSettings) -> FactorModel:
+    """Fit vectors to the ratings of ``movies`` (``mid, features``), starting from their vectors."""
+    known = ratings.join(movies, "mid", "left_semi")
+    return RatingMatrix(known, settings.rank).fit(settings, movies)
+
+
+def fold_in(ratings: DataFrame, movies: DataFrame, settings: AlsSettings) -> DataFrame:
+    """``uid, features, n``: the best vectors for users, given their n ratings of ``movies``."""
+    pairs = _Pairs(ratings.join(movies, "mid", "left_semi"), settings.rank, 1)
+    users = pairs.side("uid", "mid")
+    readers = pairs.rows.groupBy("mid").agg(F.expr("collect_set(uid_block) AS readers"))
+    known = readers.join(movies, "mid").withColumnRenamed("mid", "id")
+    counts = pairs.rows.groupBy("uid").agg(F.expr("sum(count) AS n"))
+    return _unpacked(users.solve(known, settings), "uid").join(counts, "uid")
+
+
+class RatingMatrix:
+    """Ratings laid out by user and by movie, ready for any number of fits.
+
+    ``rank`` is the largest that will be fitted. With several ``fits_at_once``, each needs only its
+    share of the cluster, and fewer blocks mean fewer copies of each vector.
+    """
+
+    def __init__(self, ratings: DataFrame, rank: int, fits_at_once: int = 1):
+        pairs = _Pairs(ratings, rank, fits_at_once)
+        self._users, self._movies = in_parallel(
+            ratings.sparkSession, lambda: pairs.side("uid", "mid"), lambda: pairs.side("mid", "uid")
+        )
+
+    def fit(self, settings: AlsSettings, start: DataFrame | None = None) -> FactorModel:
+        """Alternate from the movie vectors in ``start``, or from small positive random ones."""
+        movies = self._movies.readers()
+        if start is None:
+            draw = f"abs(xxhash64({settings.seed}L, id, dim) / pow(2, 63)) / sqrt({settings.rank})"
+            features = F.expr(f"transform(sequence(1, {settings.rank}), dim -> {draw})")
+            movies = movies.withColumn("features", features)
+        else:
+            movies = movies.join(start.selectExpr("mid AS id", "features"), "id")
+        for remaining in reversed(range(settings.iterations)):
+            users = self._users.solve(movies, settings)
+            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                users = materialize(users)
+            movies = self._movies.solve(users, settings)
+        return FactorModel(
+            *in_parallel(
+                movies.sparkSession,
+                lambda: materialize(_unpacked(users, "uid")),
+                lambda: materialize(_unpacked(movies, "mid")),
+            )
+        )
+
+
+@dataclass(frozen=True)
+class _Side:
+    """The users or the movies, with one row per piece of an id.
+
+    A row has its ``block``, its ``ratings`` as partner, count and sum, and its ``readers``: the
+    blocks of the other side that need its vector.
+    """
+
+    rows: DataFrame
+    n_blocks: int
+    n_tasks: int
+    most_pieces: int
+
+    def readers(self) -> DataFrame:
+        if self.most_pieces == 1:
+            return self.rows.select("id", "readers")
+        blocks = self.rows.selectExpr("id", "explode(readers) AS block")
+        return blocks.groupBy("id").agg(F.expr("collect_set(block) AS readers"))
+
+    def solve(self, known: DataFrame, settings: AlsSettings) -> DataFrame:
+        """This side's vectors, given ``id, readers, features`` of the other side."""
+        needed = known.selectExpr("explode(readers) AS block", "id AS partner", "features")
+        solved = (
+            self.rows.repartitionById(self.n_tasks, "block")
+            .groupBy("block")
+            .cogroup(needed.repartitionById(self.n_tasks, "block").groupBy("block"))
+            .applyInArrow(lambda own, other: _solve_block(own, other, settings), _SOLVED)
+        )
+        pieces = self.most_pieces
+        while pieces > 1:
+            gathered = solved.selectExpr(
+                "id",
+                f"int(piece div {FAN_IN}) AS piece",
+                f"int(ceil(pieces / {FAN_IN})) AS pieces",
+                "readers",
+                "features",
+                "pieces > 1 AS is_partial",
+                f"pmod(hash(id, piece div {FAN_IN}), {self.n_blocks}) AS block",
+            )
+            solved = (
+                gathered.repartitionById(self.n_tasks, "block")
+                .groupBy("block")
+                .applyInArrow(lambda rows: _add_pieces(rows, settings), _SOLVED)
+            )
+            pieces = math.ceil(pieces / FAN_IN)
+        return solved
+
+
+class _Pairs:
+    """One row per rated pair, with the piece and block that it has on either side."""
+
+    def __init__(self, ratings: DataFrame, rank: int, fits_at_once: int):
+        totals = (
+            ratings.where(is_finite("score"))
+            .groupBy("uid", "mid")
+            .agg(F.expr("count(*) AS count"), F.expr("sum(score) AS total"))
+        )
+        rows, size = materialize_counted(totals)
+        cores = core_count(ratings.sparkSession)
+        to_fill_cores = min(cores / fits_at_once, size / _SMALLEST_BLOCK)
+        self._n_blocks = math.ceil(max(1, size * rank / BLOCK_VALUES, to_fill_cores))
+        self._n_tasks = min(self._n_blocks, cores * _TASKS_PER_CORE)
+        self._most_pieces = {}
+        self.rows = rows
+        for key, partner in (("uid", "mid"), ("mid", "uid")):
+            self._deal(key, partner, self._crowded(rows, size, key))
+
+    def _crowded(self, rows: DataFrame, size: int, key: str) -> DataFrame | None:
+        """The ids that need several pieces, or None if there are none."""
+        self._most_pieces[key] = 1
+        if size <= PIECE_SIZE:
+            return None
+        pieces = rows.groupBy(key).agg(F.expr(f"int(ceil(count(*) / {PIECE_SIZE})) AS pieces"))
+        crowded = pieces.where("pieces > 1")
+        n_crowded, most = crowded.selectExpr("count(*)", "max(pieces)").first()
+        if not n_crowded:
+            return None
+        self._most_pieces[key] = most
+        return broadcast_if_small(materialize(crowded), n_crowded)
+
+    def _deal(self, key: str, partner: str, crowded: DataFrame | None) -> None:
+        if crowded is None:
+            rows = self.rows.selectExpr("*", "1 AS pieces")
+        else:
+            rows = self.rows.join(crowded, key, "left").fillna(1, ["pieces"])
+        piece = f"pmod(hash({partner}), pieces)"
+        self.rows = rows.selectExpr(
+            *self.rows.columns,
+            f"pieces AS {key}_pieces",
+            f"{piece} AS {key}_piece",
+            f"int(pmod(bigint(hash({key})) + {piece}, {self._n_blocks})) AS {key}_block",
+        )
+
+    def side(self, key: str, partner: str) -> _Side:
+        """Gather the pairs by ``key``."""
+        own = self.rows.withColumnsRenamed(
+            {key: "id", **{f"{key}_{name}": name for name in ("block", "piece", "pieces")}}
+        )
+        rating = f"struct({partner} AS partner, double(count) AS count, total)"
+        gathered = own.groupBy("block", "id", "piece", "pieces").agg(
+            F.expr(f"sort_array(collect_list({rating})) AS ratings"),
+            F.expr(f"collect_set({partner}_block) AS readers"),
+        )
+        return _Side(materialize(gathered), self._n_blocks, self._n_tasks, self._most_pieces[key])
+
+
+def _solve_block(own: pa.Table, other: pa.Table, settings: AlsSettings) -> pa.Table:
+    ratings = pc.list_flatten(own["ratings"])
+    partner_ids, counts, sums = (column.to_numpy() for column in ratings.flatten())
+    lengths = pc.list_value_length(own["ratings"]).to_numpy()
+    known, known_ids = to_matrix(other["features"]), other["partner"].to_numpy()
+    by_id = known_ids.argsort()
+    partners = by_id[np.searchsorted(known_ids[by_id], partner_ids)]
+
+    is_whole = own["pieces"].to_numpy() == 1
+    whole = np.repeat(is_whole, lengths)
+    vectors = solve_rows(
+        known, partners[whole], counts[whole], sums[whole], lengths[is_whole], settings.reg_param
+    )
+    packed = np.empty(own.num_rows, dtype=object)
+    packed[is_whole] = [vector.tobytes() for vector in vectors]
+    ends = np.cumsum(lengths)
+    for row in np.flatnonzero(~is_whole):
+        piece = slice(ends[row] - lengths[row], ends[row])
+        gram, target = normal_equations(known[partners[piece]], counts[piece], sums[piece])
+        packed[row] = np.r_[counts[piece].sum(), target, gram.ravel()].tobytes()
+    kept = own.select(["id", "piece", "pieces", "readers"])
+    return kept.append_column("features", pa.array(packed, pa.binary()))
+
+
+def _add_pieces(rows: pa.Table, settings: AlsSettings) -> pa.Table:
+    """Add up the equations of each id and piece, and solve those that are now complete."""
+    is_partial = rows["is_partial"]
+    rows = rows.drop_columns(["is_partial", "block"])
+    sums: dict[tuple[int, int, int], tuple[set[int], np.ndarray]] = {}
+    for row in rows.filter(is_partial).to_pylist():
+        key = row["id"], row["piece"], row["pieces"]
+        readers, values = sums.get(key, (set(), 0.0))
+        sums[key] = readers.union(row["readers"]), values + np.frombuffer(row["features"])
+    added = []
+    for (owner, piece, pieces), (readers, values) in sums.items():
+        if pieces == 1:
+            n_ratings, target, gram = np.split(values, [1, 1 + settings.rank])
+            gram = gram.reshape(settings.rank, settings.rank)
+            values = solve_ridge(gram, target, settings.reg_param * n_ratings)
+        record = owner, piece, pieces, sorted(readers), values.tobytes()
+        added.append(dict(zip(rows.column_names, record)))
+    finished = rows.filter(pc.invert(is_partial))
+    return pa.concat_tables([finished, pa.Table.from_pylist(added, rows.schema)])
+
+
+def _unpacked(solved: DataFrame, key: str) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def unpack(features: pa.Array) -> pa.Array:
+        return from_matrix(to_matrix(features))
+
+    return solved.select(F.col("id").alias(key), unpack("features").alias("features"))
