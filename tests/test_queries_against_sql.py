@@ -1,0 +1,14 @@
+"""Every query that has SQL returns what the SQL says."""
+
+import pytest
+
+from reelrank.cli import query_functions
+from tests.support import assert_same_rows, run_sql, sample_data, sql_of
+
+STATED = {name: query for name, query in query_functions().items() if sql_of(query)}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_data(spark, name):
+    query, data_dir = STATED[name], sample_data("sf0.01")
+    assert_same_rows(query(spark, data_dir), run_sql(sql_of(query), data_dir))
