@@ -25,12 +25,8 @@ def dot(left: str, right: str) -> Column:
 
 
 def to_matrix(column: ArrowColumn) -> np.ndarray:
-    """One matrix row per vector of a non-empty column of double lists or packed doubles."""
-    if pa.types.is_nested(column.type):
-        values = pc.list_flatten(column).to_numpy()
-    else:
-        values = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)))
-    return values.reshape(len(column), -1)
+    """One matrix row per list of a non-empty column of equally long lists."""
+    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:

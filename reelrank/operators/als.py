@@ -7,7 +7,9 @@ many partners is cut into pieces, whose normal equations are built apart and the
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from reelrank.execution import (
 )
 from reelrank.functions.least_squares import normal_equations, solve_ridge, solve_rows
 from reelrank.functions.scores import is_finite
-from reelrank.functions.vectors import from_matrix, to_matrix
+from reelrank.functions.vectors import ArrowColumn, from_matrix, to_matrix
 from reelrank.operators.factors import FactorModel
 
 # The most partners of one id that a task handles.
@@ -38,8 +40,10 @@ _SMALLEST_BLOCK = 20_000
 _TASKS_PER_CORE = 16
 _ITERATIONS_PER_CHECKPOINT = 5
 
-# Between half-steps a row's `features` are packed doubles, which Spark moves without decoding.
-# While `pieces` is above 1 they are one piece's normal equations, not yet a vector.
+# Ratings and vectors travel between half-steps as packed bytes, which Spark need not decode.
+_RATING = np.dtype([("partner", np.int64), ("count", np.float64), ("total", np.float64)])
+_GATHERED = "block int, id bigint, piece int, pieces int, readers array<int>, ratings binary"
+# While `pieces` is above 1, `features` holds one piece's normal equations and not yet a vector.
 _SOLVED = "id bigint, piece int, pieces int, readers array<int>, features binary"
 
 
@@ -52,12 +56,14 @@ class AlsSettings:
         reg_param: The penalty on a vector's squared length, per rating of its user or movie.
         iterations: How often users, and then movies, are solved.
         seed: Picks the starting vectors.
+        precision: That of the vectors during training. Single precision halves the shuffles.
     """
 
     rank: int = 100
     reg_param: float = 0.1
     iterations: int = 10
     seed: int = 0
+    precision: Literal["float32", "float64"] = "float32"
 
     def __post_init__(self) -> None:
         if min(self.rank, self.reg_param, self.iterations) <= 0:
@@ -82,7 +88,7 @@ def fold_in(ratings: DataFrame, movies: DataFrame, settings: AlsSettings) -> Dat
     readers = pairs.rows.groupBy("mid").agg(F.expr("collect_set(uid_block) AS readers"))
     known = readers.join(movies, "mid").withColumnRenamed("mid", "id")
     counts = pairs.rows.groupBy("uid").agg(F.expr("sum(count) AS n"))
-    return _unpacked(users.solve(known, settings), "uid").join(counts, "uid")
+    return _as_factors(users.solve(known, settings), "uid", settings).join(counts, "uid")
 
 
 class RatingMatrix:
@@ -113,11 +119,7 @@ class RatingMatrix:
                 users = materialize(users)
             movies = self._movies.solve(users, settings)
         return FactorModel(
-            *in_parallel(
-                movies.sparkSession,
-                lambda: materialize(_unpacked(users, "uid")),
-                lambda: materialize(_unpacked(movies, "mid")),
-            )
+            _as_factors(users, "uid", settings), _as_factors(materialize(movies), "mid", settings)
         )
 
 
@@ -173,82 +175,101 @@ class _Pairs:
     """One row per rated pair, with the piece and block that it has on either side."""
 
     def __init__(self, ratings: DataFrame, rank: int, fits_at_once: int):
-        totals = (
+        spark = ratings.sparkSession
+        totals, size = materialize_counted(
             ratings.where(is_finite("score"))
             .groupBy("uid", "mid")
             .agg(F.expr("count(*) AS count"), F.expr("sum(score) AS total"))
         )
-        rows, size = materialize_counted(totals)
-        cores = core_count(ratings.sparkSession)
-        to_fill_cores = min(cores / fits_at_once, size / _SMALLEST_BLOCK)
+        to_fill_cores = min(core_count(spark) / fits_at_once, math.sqrt(size / _SMALLEST_BLOCK))
         self._n_blocks = math.ceil(max(1, size * rank / BLOCK_VALUES, to_fill_cores))
-        self._n_tasks = min(self._n_blocks, cores * _TASKS_PER_CORE)
-        self._most_pieces = {}
-        self.rows = rows
-        for key, partner in (("uid", "mid"), ("mid", "uid")):
-            self._deal(key, partner, self._crowded(rows, size, key))
-
-    def _crowded(self, rows: DataFrame, size: int, key: str) -> DataFrame | None:
-        """The ids that need several pieces, or None if there are none."""
-        self._most_pieces[key] = 1
-        if size <= PIECE_SIZE:
-            return None
-        pieces = rows.groupBy(key).agg(F.expr(f"int(ceil(count(*) / {PIECE_SIZE})) AS pieces"))
-        crowded = pieces.where("pieces > 1")
-        n_crowded, most = crowded.selectExpr("count(*)", "max(pieces)").first()
-        if not n_crowded:
-            return None
-        self._most_pieces[key] = most
-        return broadcast_if_small(materialize(crowded), n_crowded)
-
-    def _deal(self, key: str, partner: str, crowded: DataFrame | None) -> None:
+        self._n_tasks = min(self._n_blocks, core_count(spark) * _TASKS_PER_CORE)
+        (users, most_of_user), (movies, most_of_movie) = in_parallel(
+            spark, lambda: _crowded(totals, size, "uid"), lambda: _crowded(totals, size, "mid")
+        )
+        self._most_pieces = {"uid": most_of_user, "mid": most_of_movie}
+        self.rows = self._dealt(self._dealt(totals, "uid", "mid", users), "mid", "uid", movies)
+
+    def side(self, key: str, partner: str) -> _Side:
+        """Gather the pairs by ``key``."""
+        own = self.rows.selectExpr(
+            f"{key} AS id",
+            *(f"{key}_{name} AS {name}" for name in ("block", "piece", "pieces")),
+            f"{partner} AS partner",
+            f"{partner}_block AS reader",
+            "count",
+            "total",
+        )
+        blocks = own.repartitionById(self._n_tasks, "block").groupBy("block")
+        gathered = materialize(blocks.applyInArrow(_gather_block, _GATHERED))
+        return _Side(gathered, self._n_blocks, self._n_tasks, self._most_pieces[key])
+
+    def _dealt(self, rows: DataFrame, key: str, partner: str, crowded: DataFrame | None) -> DataFrame:
         if crowded is None:
-            rows = self.rows.selectExpr("*", "1 AS pieces")
+            cut = rows.selectExpr("*", "1 AS pieces")
         else:
-            rows = self.rows.join(crowded, key, "left").fillna(1, ["pieces"])
-        piece = f"pmod(hash({partner}), pieces)"
-        self.rows = rows.selectExpr(
-            *self.rows.columns,
+            cut = rows.join(crowded, key, "left").fillna(1, ["pieces"])
+        piece = f"int(pmod(xxhash64({partner}), pieces))"
+        return cut.selectExpr(
+            *rows.columns,
             f"pieces AS {key}_pieces",
             f"{piece} AS {key}_piece",
             f"int(pmod(bigint(hash({key})) + {piece}, {self._n_blocks})) AS {key}_block",
         )
 
-    def side(self, key: str, partner: str) -> _Side:
-        """Gather the pairs by ``key``."""
-        own = self.rows.withColumnsRenamed(
-            {key: "id", **{f"{key}_{name}": name for name in ("block", "piece", "pieces")}}
-        )
-        rating = f"struct({partner} AS partner, double(count) AS count, total)"
-        gathered = own.groupBy("block", "id", "piece", "pieces").agg(
-            F.expr(f"sort_array(collect_list({rating})) AS ratings"),
-            F.expr(f"collect_set({partner}_block) AS readers"),
-        )
-        return _Side(materialize(gathered), self._n_blocks, self._n_tasks, self._most_pieces[key])
+
+def _crowded(pairs: DataFrame, size: int, key: str) -> tuple[DataFrame | None, int]:
+    """The ids that need several ``pieces``, if there are any, and the most that an id needs."""
+    if size <= PIECE_SIZE:
+        return None, 1
+    pieces = pairs.groupBy(key).agg(F.expr(f"int(ceil(count(*) / {PIECE_SIZE})) AS pieces"))
+    crowded, n_crowded = materialize_counted(pieces.where("pieces > 1"))
+    if not n_crowded:
+        return None, 1
+    return broadcast_if_small(crowded, n_crowded), crowded.selectExpr("max(pieces)").first()[0]
+
+
+def _gather_block(pairs: pa.Table) -> pa.Table:
+    pairs = pairs.sort_by([(name, "ascending") for name in ("id", "piece", "partner")])
+    owners = (
+        pairs.group_by(["block", "id", "piece", "pieces"], use_threads=False)
+        .aggregate([("reader", "distinct"), ("reader", "count")])
+        .sort_by([("id", "ascending"), ("piece", "ascending")])
+    )
+    records = np.rec.fromarrays([pairs[name].to_numpy() for name in _RATING.names], _RATING)
+    ends = np.cumsum(owners["reader_count"].to_numpy())
+    return (
+        owners.drop_columns("reader_count")
+        .rename_columns({"reader_distinct": "readers"})
+        .append_column("ratings", _packed(np.split(np.asarray(records), ends[:-1])))
+    )
 
 
 def _solve_block(own: pa.Table, other: pa.Table, settings: AlsSettings) -> pa.Table:
-    ratings = pc.list_flatten(own["ratings"])
-    partner_ids, counts, sums = (column.to_numpy() for column in ratings.flatten())
-    lengths = pc.list_value_length(own["ratings"]).to_numpy()
-    known, known_ids = to_matrix(other["features"]), other["partner"].to_numpy()
+    ratings = _unpacked(own["ratings"], _RATING)
+    counts, sums = ratings["count"], ratings["total"]
+    lengths = pc.binary_length(own["ratings"]).to_numpy() // _RATING.itemsize
+    if pa.types.is_nested(other["features"].type):
+        known = to_matrix(other["features"]).astype(settings.precision)
+    else:
+        known = _unpacked(other["features"], settings.precision).reshape(-1, settings.rank)
+    known_ids = other["partner"].to_numpy()
     by_id = known_ids.argsort()
-    partners = by_id[np.searchsorted(known_ids[by_id], partner_ids)]
+    partners = by_id[np.searchsorted(known_ids[by_id], ratings["partner"])]
 
     is_whole = own["pieces"].to_numpy() == 1
     whole = np.repeat(is_whole, lengths)
     vectors = solve_rows(
         known, partners[whole], counts[whole], sums[whole], lengths[is_whole], settings.reg_param
     )
-    packed = np.empty(own.num_rows, dtype=object)
-    packed[is_whole] = [vector.tobytes() for vector in vectors]
+    results = dict(zip(np.flatnonzero(is_whole), vectors))
     ends = np.cumsum(lengths)
     for row in np.flatnonzero(~is_whole):
         piece = slice(ends[row] - lengths[row], ends[row])
         gram, target = normal_equations(known[partners[piece]], counts[piece], sums[piece])
-        packed[row] = np.r_[counts[piece].sum(), target, gram.ravel()].tobytes()
-    kept = own.select(["id", "piece", "pieces", "readers"])
-    return kept.append_column("features", pa.array(packed, pa.binary()))
+        results[row] = np.r_[counts[piece].sum(), target, gram.ravel()]
+    kept = own.select(["id", "piece", "pieces", "readers"]).take(list(results))
+    return kept.append_column("features", _packed(results.values()))
 
 
 def _add_pieces(rows: pa.Table, settings: AlsSettings) -> pa.Table:
@@ -265,16 +286,26 @@ def _add_pieces(rows: pa.Table, settings: AlsSettings) -> pa.Table:
         if pieces == 1:
             n_ratings, target, gram = np.split(values, [1, 1 + settings.rank])
             gram = gram.reshape(settings.rank, settings.rank)
-            values = solve_ridge(gram, target, settings.reg_param * n_ratings)
+            vector = solve_ridge(gram, target, settings.reg_param * n_ratings)
+            values = vector.astype(settings.precision)
         record = owner, piece, pieces, sorted(readers), values.tobytes()
         added.append(dict(zip(rows.column_names, record)))
     finished = rows.filter(pc.invert(is_partial))
     return pa.concat_tables([finished, pa.Table.from_pylist(added, rows.schema)])
 
 
-def _unpacked(solved: DataFrame, key: str) -> DataFrame:
+def _packed(arrays: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array([array.tobytes() for array in arrays], pa.binary())
+
+
+def _unpacked(column: ArrowColumn, dtype: np.dtype | str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), dtype)
+
+
+def _as_factors(solved: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
     @F.arrow_udf("array<double>")
     def unpack(features: pa.Array) -> pa.Array:
-        return from_matrix(to_matrix(features))
+        values = _unpacked(features, settings.precision).astype(np.float64)
+        return from_matrix(values.reshape(-1, settings.rank))
 
     return solved.select(F.col("id").alias(key), unpack("features").alias("features"))

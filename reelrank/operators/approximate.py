@@ -17,6 +17,7 @@ from reelrank.execution import core_count, in_parallel, materialize, shuffle_wid
 from reelrank.functions.scores import DECIMALS
 from reelrank.functions.vectors import from_matrix, to_matrix, unit_rows
 from reelrank.operators import cells, dense_search, lists, tiles
+from reelrank.operators.cells import in_chunks
 from reelrank.operators.tiles import Selection
 
 # Vectors whose exact answers set the search depth.
@@ -136,7 +137,7 @@ def _probe_depth(
         trial_cell = trial_order.argmin(axis=1)
         n_pairs, n_close = np.zeros((2, n_cells), dtype=np.int64)
         for batch in batches:
-            for matrix in cells.in_chunks(unit_rows(to_matrix(batch["features"]))):
+            for matrix in in_chunks(unit_rows(to_matrix(batch["features"]))):
                 order, cosines = _cell_order(matrix, centres), matrix @ trial.T
                 # Equal directions share a cell, so they say nothing about the depth.
                 own, other = np.nonzero((cosines > threshold) & (cosines.round(DECIMALS) < 1))
