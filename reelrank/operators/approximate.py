@@ -17,7 +17,7 @@ from reelrank.execution import core_count, in_parallel, materialize, shuffle_wid
 from reelrank.functions.scores import DECIMALS
 from reelrank.functions.vectors import from_matrix, to_matrix, unit_rows
 from reelrank.operators import cells, dense_search, lists, tiles
-from reelrank.operators.cells import in_chunks
+from reelrank.operators.cells import closeness, in_chunks
 from reelrank.operators.tiles import Selection
 
 # Vectors whose exact answers set the search depth.
@@ -123,7 +123,7 @@ def _centres_and_trial(vectors: DataFrame, size: int) -> tuple[np.ndarray, np.nd
 
 def _cell_order(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per vector and cell, how many other cells are nearer."""
-    return (-cells.closeness(matrix, centres)).argsort(axis=1, kind="stable").argsort(axis=1)
+    return (-closeness(matrix, centres)).argsort(axis=1, kind="stable").argsort(axis=1)
 
 
 def _probe_depth(

@@ -5,27 +5,51 @@ import pytest
 from reelrank.session import CHECKPOINT_SETTING, build_session
 from reelrank.sources.tables import Store
 from reelrank.streaming.runner import StreamRun
+from tests import odd_data
+
+# The tests run thousands of tiny stages, so these settings trim what each stage costs.
+_SMALL_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.default.parallelism": "3",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A time zone far from UTC shows up any result that depends on the session's.
-    session = build_session(
-        "reelrank tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "Pacific/Kiritimati",
-            "spark.ui.showConsoleProgress": "false",
-            CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("work")),
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    work = tmp_path_factory.mktemp("work")
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "OFF",
+        # A zone far from UTC shows up any result that depends on the session's.
+        "spark.sql.session.timeZone": "Pacific/Kiritimati",
+        CHECKPOINT_SETTING: str(work),
+    }
+    # Started outside the repository, tasks cannot import the package, just as on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(work)
+        session = build_session("reelrank tests", {**settings, **_SMALL_DATA_SETTINGS})
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return odd_data.write(tmp_path_factory.mktemp("odd"), odd_data.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return odd_data.write(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def output(tmp_path):
     return Store(str(tmp_path / "output"))
