@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from reelrank.session import work_folder
 
-# The most rows of a few numeric columns that are ever broadcast on purpose.
-BROADCAST_ROWS = 2_000_000
+# The most that is ever broadcast on purpose, and what a row of a few numbers counts for.
+BROADCAST_BYTES = 64 << 20
+NARROW_ROW_BYTES = 48
 
 
 class Counted(NamedTuple):
-    """Rows that are cheap to read again, and how many there are."""
+    """Rows that are cheap to read again, and their size."""
 
     rows: DataFrame
     size: int
@@ -30,10 +31,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counted(rows: DataFrame) -> Counted:
-    """Materialize ``rows`` and count them in the same pass."""
+def materialize_counted(rows: DataFrame, size_of_row: str = "1") -> Counted:
+    """Materialize ``rows`` and, in the same pass, count them or add up their sizes."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr("count(*) AS size")))
+    stored = materialize(rows.observe(observation, F.expr(f"nvl(sum({size_of_row}), 0) AS size")))
     return Counted(stored, observation.get["size"])
 
 
@@ -46,9 +47,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def fits_broadcast(n_bytes: int) -> bool:
+    """Whether a table of this size may be sent to every executor."""
+    return n_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     """Mark narrow ``rows``, of which there are at most ``size``, for broadcast if that is safe."""
-    return F.broadcast(rows) if size <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(size * NARROW_ROW_BYTES) else rows
 
 
 def core_count(spark: SparkSession) -> int:
@@ -62,9 +68,9 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def fill_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores; leave larger ones alone."""
+    """Spread a scan that would leave most cores idle; leave a larger one alone."""
     cores = core_count(scan.sparkSession)
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
 
 
 def in_parallel(

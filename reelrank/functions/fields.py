@@ -1,37 +1,50 @@
-"""Typing of the fields of delimited records. A field that breaks its rule becomes null."""
+"""The types that a field of a delimited record can have."""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character up to U+0020 counts as padding; other Unicode spaces are data.
 _PADDING = "".join(map(chr, range(0x21)))
-_INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-# At most ten significant digits, which tells seconds from milliseconds.
-_EPOCH_SECONDS = r"[+-]?0*[0-9]{1,10}"
 
 
-def text(field: Column) -> Column:
-    """The field without padding at either end."""
-    return F.btrim(field, F.lit(_PADDING))
+class FieldType(NamedTuple):
+    """What a field must look like, and how its text becomes a value.
+
+    Attributes:
+        pattern: A regular expression for the padded field, or None if any text will do.
+        convert: Types a field that matches. A value out of range becomes null.
+    """
+
+    pattern: str | None
+    convert: Callable[[Column], Column]
 
 
-def integer(field: Column) -> Column:
-    """An optional sign and ASCII digits that fit 64 bits."""
-    return _matching(field, _INTEGER).try_cast("bigint")
+def trimmed(text: Column) -> Column:
+    """The text without padding at either end."""
+    return F.btrim(text, F.lit(_PADDING))
 
 
-def epoch_seconds(field: Column) -> Column:
-    """An integer with an absolute value below 10^10."""
-    return _matching(field, _EPOCH_SECONDS).try_cast("bigint")
+def _padded(pattern: str) -> str:
+    return rf"[\x00-\x20]*+{pattern}[\x00-\x20]*+"
 
 
-def decimal(field: Column) -> Column:
-    """A finite decimal number, with an optional sign and exponent."""
-    value = _matching(field, _DECIMAL).try_cast("double")
+def _to_bigint(text: Column) -> Column:
+    return text.try_cast("bigint")
+
+
+def _to_finite_double(text: Column) -> Column:
+    value = text.try_cast("double")
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def _matching(field: Column, pattern: str) -> Column:
-    # Casts skip padding by themselves, but they also accept forms such as "7.0", "4d" and "NaN".
-    return F.when(field.rlike(rf"\A[\x00-\x20]*+{pattern}[\x00-\x20]*+\z"), field)
+# Casts skip padding by themselves, but without the patterns they would accept "4d" or "NaN".
+TEXT = FieldType(None, trimmed)
+INTEGER = FieldType(_padded(r"[+-]?[0-9]++"), _to_bigint)
+DECIMAL = FieldType(
+    _padded(r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"), _to_finite_double
+)
+# At most ten significant digits, which tells seconds from milliseconds.
+EPOCH_SECONDS = FieldType(_padded(r"[+-]?0*[0-9]{1,10}"), _to_bigint)

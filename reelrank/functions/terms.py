@@ -1,11 +1,9 @@
 """Genre labels, and the splitting of genres, plots and tags into terms."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelrank.functions import fields
+from reelrank.functions.fields import trimmed
 
 # The genres that get a chart of their own.
 GENRE_LABELS = (
@@ -32,12 +30,6 @@ GENRE_LABELS = (
 )
 
 
-def labels_in(genres: str, labels: Sequence[str] = GENRE_LABELS) -> Column:
-    """The labels that a genres column contains as substrings, ignoring case."""
-    lowered = F.lower(genres)
-    return F.filter(F.lit(list(labels)), lambda label: lowered.contains(F.lower(label)))
-
-
 def genre_terms(text: Column) -> Column:
     """The pieces between pipes and ASCII white space.
 
@@ -56,4 +48,4 @@ def plot_terms(text: Column) -> Column:
 
 def tag_term(tag: Column) -> Column:
     """A whole tag as one term: trimmed and lower-cased, or null if nothing is left."""
-    return F.nullif(F.lower(fields.text(tag)), F.lit(""))
+    return F.nullif(F.lower(trimmed(tag)), F.lit(""))

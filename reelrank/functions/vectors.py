@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+_WIDEST_UNROLLED = 128
+_RUN_LENGTH = 10
+
 
 def is_usable(name: str, width: int) -> Column:
     """True for a vector of exactly ``width`` finite values."""
@@ -19,9 +22,15 @@ def has_direction(name: str) -> Column:
     return F.expr(f"array_max({name}) > 0 OR array_min({name}) < 0")
 
 
-def dot(left: str, right: str) -> Column:
-    """The dot product of two vector columns."""
-    return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (s, x) -> s + x)")
+def dot(left: str, right: str, width: int) -> Column:
+    """The dot product of two columns of vectors with ``width`` values."""
+    if width > _WIDEST_UNROLLED:
+        return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (s, x) -> s + x)")
+    products = [f"{left}[{index}] * {right}[{index}]" for index in range(width)]
+    runs = (" + ".join(products[at : at + _RUN_LENGTH]) for at in range(0, width, _RUN_LENGTH))
+    # One long sum is too large a method for the JVM to compile. A run that occurs twice is shared
+    # as a small method of its own, which makes this several times faster than `aggregate`.
+    return F.expr(" + ".join(f"greatest({run}, {run})" for run in runs))
 
 
 def to_matrix(column: ArrowColumn) -> np.ndarray:

@@ -119,7 +119,9 @@ class RatingMatrix:
                 users = materialize(users)
             movies = self._movies.solve(users, settings)
         return FactorModel(
-            _as_factors(users, "uid", settings), _as_factors(materialize(movies), "mid", settings)
+            _as_factors(users, "uid", settings),
+            _as_factors(materialize(movies), "mid", settings),
+            settings.rank,
         )
 
 

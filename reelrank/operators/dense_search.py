@@ -11,10 +11,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.execution import in_parallel, materialize
+from reelrank.execution import NARROW_ROW_BYTES, in_parallel, materialize
 from reelrank.functions.vectors import unit_rows
 from reelrank.operators import cells, tiles
-from reelrank.operators.lists import unnest
+from reelrank.operators.joins import lookup
 from reelrank.operators.tiles import Placed, Selection
 
 # Far more than floating-point error can add to an angle or take from a score.
@@ -29,29 +29,17 @@ def search(
     Both sides are ``id, features`` and are read more than once. ``excluded`` holds ``id, mid``
     pairs that must not match.
     """
-    parts, n_items = _partial_lists(queries, items, selection, excluded)
-    if n_items > tiles.PANEL_SIZE:
-        return tiles.merge_lists(parts, selection, n_items)
-    return parts if selection.limit else parts.selectExpr("id", "1 AS first_rank", "recs")
-
-
-def contenders(queries: DataFrame, items: DataFrame, selection: Selection) -> DataFrame:
-    """``id, mid, score`` rows that include every wanted pair, for a caller that ranks them."""
-    return unnest(_partial_lists(queries, items, selection, None)[0]).drop("rank")
-
-
-def _partial_lists(
-    queries: DataFrame, items: DataFrame, selection: Selection, excluded: DataFrame | None
-) -> tuple[DataFrame, int]:
     if queries is items:
         n_queries = n_items = items.count()
     else:
         n_queries, n_items = in_parallel(items.sparkSession, queries.count, items.count)
     if n_items > tiles.PANEL_SIZE:
-        return _search_cells(queries, items, n_items, selection, excluded), n_items
+        parts = _search_cells(queries, items, n_items, selection, excluded)
+        return tiles.merge_lists(parts, selection, n_items)
     placed = _one_cell(items, n_items)
     barred = _with_item_cell(excluded, placed)
-    return tiles.score_tiles(_one_cell(queries, n_queries), placed, selection, barred), n_items
+    found = tiles.score_tiles(_one_cell(queries, n_queries), placed, selection, barred)
+    return found if selection.limit else found.selectExpr("id", "1 AS first_rank", "recs")
 
 
 def _one_cell(vectors: DataFrame, size: int) -> Placed:
@@ -61,7 +49,8 @@ def _one_cell(vectors: DataFrame, size: int) -> Placed:
 def _with_item_cell(excluded: DataFrame | None, items: Placed) -> DataFrame | None:
     if excluded is None:
         return None
-    return excluded.join(items.rows.selectExpr("id AS mid", "cell"), "mid")
+    item_cells = items.rows.selectExpr("id AS mid", "cell")
+    return lookup(excluded, item_cells, "mid", items.sizes.sum() * NARROW_ROW_BYTES, origin=excluded)
 
 
 def _search_cells(
@@ -89,13 +78,10 @@ def _search_cells(
     # A full list from the query's own cell gives the score that any other cell has to match.
     at_home = cells.place(queries, centres, selection.cosine)
     first = materialize(tiles.score_tiles(at_home, placed, selection, barred))
-    longest = first.groupBy("id").agg(
-        F.expr("max(struct(size(recs) AS length, element_at(recs, -1).score AS last)) AS found")
-    )
-    wanted = f"{selection.limit} + extra" if "extra" in queries.columns else selection.limit
-    to_match = F.greatest(floor, F.expr(f"if(found.length >= {wanted}, found.last, NULL)"))
-    floored = at_home.rows.join(longest, "id", "left").select(
-        *queries.columns, to_match.alias("floor"), F.expr("cell AS visited")
+    full_lists = first.where(f"size(recs) = {selection.limit}")
+    reached = full_lists.groupBy("id").agg(F.expr("max(element_at(recs, -1).score) AS reached"))
+    floored = at_home.rows.join(reached, "id", "left").select(
+        "id", "features", F.greatest(floor, "reached").alias("floor"), F.expr("cell AS visited")
     )
     return first.unionByName(visit_reachable(floored))
 

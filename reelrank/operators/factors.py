@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.execution import materialize
-from reelrank.functions.scores import is_finite
+from reelrank.execution import NARROW_ROW_BYTES, in_parallel, materialize
+from reelrank.functions.scores import finite, is_finite
 from reelrank.functions.vectors import dot, has_direction, is_usable
 from reelrank.operators import approximate, dense_search, lists
+from reelrank.operators.joins import lookup
 from reelrank.operators.lists import LIST_LENGTH
 from reelrank.operators.neighbours import SIMILAR_ABOVE
 from reelrank.operators.statistics import rating_counts
@@ -21,26 +22,30 @@ class FactorModel:
 
     users: DataFrame
     movies: DataFrame
+    rank: int
 
     def predict(self, ratings: DataFrame) -> DataFrame:
         """The ratings with a finite score and two vectors, with their unclipped ``prediction``."""
-        joined = self._with_vectors(ratings.where(is_finite("score")), "inner")
-        return joined.select(*ratings.columns, dot("of_user", "of_movie").alias("prediction"))
+        predicted = self._predicted(ratings.where(is_finite("score")), "inner")
+        return predicted.select(*ratings.columns, "prediction")
 
     def errors(self, ratings: DataFrame) -> DataFrame:
         """All ratings, with ``new_user``, ``new_movie`` and, where there is one, the ``error``."""
-        error = F.when(is_finite("score"), dot("of_user", "of_movie") - F.col("score"))
-        return self._with_vectors(ratings, "left").select(
+        return self._predicted(ratings, "left").select(
             *ratings.columns,
             F.expr("of_user IS NULL AS new_user"),
             F.expr("of_movie IS NULL AS new_movie"),
-            error.alias("error"),
+            (F.col("prediction") - finite("score")).alias("error"),
         )
 
-    def _with_vectors(self, ratings: DataFrame, how: str) -> DataFrame:
+    def _predicted(self, ratings: DataFrame, how: str) -> DataFrame:
         users = self.users.selectExpr("uid", "features AS of_user")
         movies = self.movies.selectExpr("mid", "features AS of_movie")
-        return ratings.join(users, "uid", how).join(movies, "mid", how)
+        n_users, n_movies = in_parallel(ratings.sparkSession, users.count, movies.count)
+        row_bytes = NARROW_ROW_BYTES + 8 * self.rank
+        joined = lookup(ratings, users, "uid", n_users * row_bytes, how, ratings)
+        joined = lookup(joined, movies, "mid", n_movies * row_bytes, how, ratings)
+        return joined.withColumn("prediction", dot("of_user", "of_movie", self.rank))
 
 
 def usable(vectors: DataFrame, rank: int) -> DataFrame:

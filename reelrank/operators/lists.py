@@ -26,7 +26,7 @@ def nest(ranked: DataFrame, by: Sequence[str], entry: Sequence[str] = _ENTRY) ->
 
 def unnest(lists: DataFrame) -> DataFrame:
     """One row per list entry: the list's own columns, the ``rank`` and the entry's fields."""
-    first_rank = "first_rank" if "first_rank" in lists.columns else "1"
+    first_rank = "nvl(first_rank, 1)" if "first_rank" in lists.columns else "1"
     own = [name for name in lists.columns if name not in ("recs", "first_rank")]
     entries = lists.selectExpr("*", "posexplode(recs) AS (place, entry)")
     return entries.selectExpr(*own, f"{first_rank} + place AS rank", "entry.*")

@@ -1,9 +1,13 @@
-"""Work on published neighbour tables, whose records are ``mid, recs``."""
+"""Work on published neighbour tables, whose records are ``mid, first_rank, recs``."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.execution import NARROW_ROW_BYTES, fill_cores, materialize_counted
 from reelrank.operators import components, lists
+from reelrank.operators.joins import lookup
 
 # Movies are neighbours when their cosine is above this.
 SIMILAR_ABOVE = 0.6
@@ -11,21 +15,47 @@ SIMILAR_ABOVE = 0.6
 FAMILY_ABOVE = 0.9
 
 
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """A neighbour table prepared for lookups: sorted once, measured, and held as plain arrays."""
+
+    records: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def of(cls, neighbours: DataFrame) -> "NeighbourIndex":
+        """Prepare a stored neighbour table."""
+        records = in_order(fill_cores(neighbours)).selectExpr(
+            "mid", "nvl(first_rank, 1) AS first_rank", "recs.mid AS mids", "recs.score AS sims"
+        )
+        return cls(*materialize_counted(records, f"{NARROW_ROW_BYTES} + 16L * size(mids)"))
+
+    def attach(self, rows: DataFrame, key: str) -> DataFrame:
+        """Join rows with the ``first_rank, mids, sims`` of the movie in their column ``key``."""
+        return lookup(rows, self.records.withColumnRenamed("mid", key), key, self.n_bytes)
+
+
 def edges(neighbours: DataFrame) -> DataFrame:
     """``mid, other_mid, sim``: one row per list entry."""
     return neighbours.selectExpr("mid", "inline(recs) AS (other_mid, sim)")
 
 
-def sorted_recs() -> Column:
-    """The ``recs`` of a record with ties in ``mid`` order, whatever order they were stored in."""
-    ordered = "sort_array(transform(recs, entry -> struct(-entry.score AS key, entry AS entry)))"
-    return F.expr(f"{ordered}.entry")
+def in_order(neighbours: DataFrame) -> DataFrame:
+    """The records with their entries best first and ties in ``mid`` order, however stored."""
+    keyed = "sort_array(transform(recs, entry -> struct(-entry.score AS key, entry AS entry)))"
+    return neighbours.withColumn("recs", F.expr(f"{keyed}.entry"))
+
+
+def shortened(neighbours: DataFrame, limit: int) -> DataFrame:
+    """``mid, recs``: the best entries of each list that has any, up to a page of them."""
+    first_pages = in_order(neighbours.where("nvl(first_rank, 1) = 1 AND size(recs) > 0"))
+    return first_pages.selectExpr("mid", f"slice(recs, 1, {limit}) AS recs")
 
 
 def two_way_edges(neighbours: DataFrame) -> DataFrame:
     """``mid, rank, other_mid, sim, reverse_sim``; the last is 0 if only one list has the pair."""
     reverse = edges(neighbours).toDF("other_mid", "mid", "reverse_sim")
-    ranked = lists.neighbour_rows(_relisted(edges(neighbours), neighbours))
+    ranked = lists.neighbour_rows(in_order(neighbours))
     paired = ranked.join(reverse, ["mid", "other_mid"], "left")
     return paired.selectExpr(*ranked.columns, "nvl(reverse_sim, 0) AS reverse_sim")
 
@@ -36,14 +66,10 @@ def prune(neighbours: DataFrame, movies: DataFrame) -> DataFrame:
     kept = edges(neighbours.join(known, "mid", "left_semi")).join(
         known.toDF("other_mid"), "other_mid", "left_semi"
     )
-    return _relisted(kept, neighbours)
-
-
-def shortened(neighbours: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` best entries of each list that has any."""
-    heads = neighbours.select("mid", F.slice(sorted_recs(), 1, limit).alias("recs"))
-    scored = edges(heads).toDF("owner", "mid", "score")
-    return lists.best_lists(scored, "owner", limit).withColumnRenamed("owner", "mid")
+    ends = "nvl(first_rank, 1) - 1 + size(recs)"
+    longest = neighbours.selectExpr(f"nvl(max({ends}), 0)").first()[0]
+    scored = kept.selectExpr("mid AS owner", "other_mid AS mid", "sim AS score")
+    return lists.whole_lists(scored, "owner", longest).withColumnRenamed("owner", "mid")
 
 
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -69,11 +95,3 @@ def families(neighbours: DataFrame, threshold: float = FAMILY_ABOVE) -> DataFram
     return grouped.join(sizes, "group_id", "left").selectExpr(
         "mid", "group_id", "nvl(group_size, 1) AS group_size"
     )
-
-
-def _relisted(entries: DataFrame, source: DataFrame) -> DataFrame:
-    """Ordered lists of ``entries``, which were taken from the lists in ``source``."""
-    lengths = source.groupBy("mid").agg(F.expr("sum(size(recs)) AS length"))
-    longest = lengths.selectExpr("nvl(max(length), 0)").first()[0]
-    scored = entries.selectExpr("mid AS owner", "other_mid AS mid", "sim AS score")
-    return lists.whole_lists(scored, "owner", longest).withColumnRenamed("owner", "mid")

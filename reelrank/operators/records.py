@@ -1,14 +1,14 @@
 """Delimited records: typed where they are well formed, set aside with a reason where not."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.functions import fields
+from reelrank.functions.fields import DECIMAL, EPOCH_SECONDS, INTEGER, TEXT, FieldType, trimmed
 
 # What the application writes in front of a rating event in its log.
 RATING_MARKER = "MOVIE_RATING_PREFIX:"
@@ -22,7 +22,7 @@ class RecordFormat:
     """
 
     separator: str
-    rules: Mapping[str, Callable[[Column], Column]]
+    fields: Mapping[str, FieldType]
 
     def well_formed(self, rows: DataFrame) -> DataFrame:
         """The good records: their typed fields in place of ``value``."""
@@ -34,45 +34,34 @@ class RecordFormat:
 
     def parse(self, rows: DataFrame) -> DataFrame:
         """All records, with their typed fields and a ``reason`` that is null for the good ones."""
-        width = len(self.rules)
-        parts = F.split(F.expr("string(value)"), re.escape(self.separator), width + 1)
+        separator, width = re.escape(self.separator), len(self.fields)
+        patterns = (kind.pattern or f"[^{separator}]*+" for kind in self.fields.values())
+        shape = rf"\A{separator.join(patterns)}(?:{separator}|\z)"
+        text = F.expr("string(value)")
         typed = [
-            rule(F.expr(f"get(parts, {index})")).alias(name)
-            for index, (name, rule) in enumerate(self.rules.items())
+            kind.convert(F.expr(f"if(has_shape, get(parts, {index}), NULL)")).alias(name)
+            for index, (name, kind) in enumerate(self.fields.items())
         ]
-        any_bad = " OR ".join(f"`{name}` IS NULL" for name in self.rules)
-        reason = F.expr(
-            f"CASE WHEN parts IS NULL OR size(parts) < {width} THEN 'short'"
-            f" WHEN {any_bad} THEN 'number' END"
-        )
+        any_bad = " OR ".join(f"`{name}` IS NULL" for name in self.fields)
+        reason = f"""CASE WHEN parts IS NULL OR size(parts) < {width} THEN 'short'
+                          WHEN {any_bad} THEN 'number' END AS reason"""
+        split = {"parts": F.split(text, separator, width + 1), "has_shape": text.rlike(shape)}
         # Filters cannot be pushed through a generator, so each record is split and typed once.
         return (
-            rows.withColumn("parts", parts)
+            rows.withColumns(split)
             .select("*", F.inline(F.array(F.struct(*typed))))
-            .withColumn("reason", reason)
-            .drop("parts")
+            .selectExpr("* EXCEPT (parts, has_shape)", reason)
         )
 
 
-_RATING_RULES = {
-    "uid": fields.integer,
-    "mid": fields.integer,
-    "score": fields.decimal,
-    "timestamp": fields.epoch_seconds,
-}
-_TAG_RULES = {
-    "uid": fields.integer,
-    "mid": fields.integer,
-    "tag": fields.text,
-    "timestamp": fields.epoch_seconds,
-}
-_MOVIE_RULES = {"mid": fields.integer, **dict.fromkeys(schemas.MOVIE_TEXT_COLUMNS, fields.text)}
+_RATING = {"uid": INTEGER, "mid": INTEGER, "score": DECIMAL, "timestamp": EPOCH_SECONDS}
+_TAG = {"uid": INTEGER, "mid": INTEGER, "tag": TEXT, "timestamp": EPOCH_SECONDS}
 
-MOVIE_LINE = RecordFormat("^", _MOVIE_RULES)
-RATING_LINE = RecordFormat(",", _RATING_RULES)
-TAG_LINE = RecordFormat(",", _TAG_RULES)
-RATING_EVENT = RecordFormat("|", _RATING_RULES)
-RECENT_ENTRY = RecordFormat(":", {"mid": fields.integer, "score": fields.decimal})
+MOVIE_LINE = RecordFormat("^", {"mid": INTEGER, **dict.fromkeys(schemas.MOVIE_TEXT_COLUMNS, TEXT)})
+RATING_LINE = RecordFormat(",", _RATING)
+TAG_LINE = RecordFormat(",", _TAG)
+RATING_EVENT = RecordFormat("|", _RATING)
+RECENT_ENTRY = RecordFormat(":", {"mid": INTEGER, "score": DECIMAL})
 
 
 def extract_payloads(log: DataFrame, marker: str = RATING_MARKER) -> DataFrame:
@@ -81,5 +70,5 @@ def extract_payloads(log: DataFrame, marker: str = RATING_MARKER) -> DataFrame:
     The payload is the trimmed text after the first marker, up to the next one or the end.
     """
     value = F.col("value")
-    payload = fields.text(F.split_part(value, F.lit(marker), F.lit(2)))
+    payload = trimmed(F.split_part(value, F.lit(marker), F.lit(2)))
     return log.where(value.contains(marker)).withColumn("value", payload)

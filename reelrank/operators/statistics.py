@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelrank.execution import materialize
 from reelrank.functions.scores import comparable, finite
-from reelrank.functions.terms import GENRE_LABELS, labels_in
+from reelrank.functions.terms import GENRE_LABELS
 from reelrank.functions.times import UTC, day_of, month_before, year_month
 from reelrank.operators.ranking import best_first, number_rows, top_k
 
@@ -72,8 +72,10 @@ def averages(movie_totals: DataFrame) -> DataFrame:
 
 
 def movie_labels(movies: DataFrame, labels: Sequence[str] = GENRE_LABELS) -> DataFrame:
-    """``mid, genre``: one row per movie and label that any of its catalogue rows matches."""
-    return movies.select("mid", F.explode(labels_in("genres", labels)).alias("genre")).distinct()
+    """``mid, genre``: each label that any genres of a movie hold as a substring, ignoring case."""
+    lowered = movies.selectExpr("mid", "lower(genres) AS text")
+    tried = lowered.select("*", F.explode(F.lit(list(labels))).alias("genre"))
+    return tried.where("contains(text, lower(genre))").select("mid", "genre").distinct()
 
 
 def genre_charts(

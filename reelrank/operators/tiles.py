@@ -26,10 +26,14 @@ BAND_SIZE = 65_536
 
 _SMALLEST_BAND = 256
 _TASKS_PER_CORE = 4
-_SCORES_AT_ONCE = 1 << 19
-_FEWEST_ROWS_AT_ONCE = 32
+# A tile is multiplied in blocks of this many rows and columns, which stay in the CPU's cache.
+_BLOCK_ROWS = 128
+_BLOCK_COLUMNS = 1_024
 _ITEM, _QUERY, _EXCLUSION = range(3)
 
+# The rows, columns and scores of some entries of a tile.
+_Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -63,19 +67,13 @@ def score_tiles(
 ) -> DataFrame:
     """``id, recs``: for each query and each panel of its cells, the wanted entries in order.
 
-    A query's optional ``extra`` column raises its limit. Pairs in ``excluded`` (``cell, id, mid``,
-    with the item's cell) are removed before the limit applies.
+    Pairs in ``excluded`` (``cell, id, mid``, with the item's cell) drop before the limit applies.
     """
     cores = core_count(queries.rows.sparkSession)
     grid = _Grid(queries.sizes, items.sizes, cores)
-    extra = "int(extra)" if "extra" in queries.rows.columns else "0"
-    rows = grid.across_bands(items.rows).selectExpr("tile", "id", "features", f"{_ITEM} AS role")
-    rows = rows.unionByName(
-        grid.across_panels(queries.rows).selectExpr(
-            "tile", "id", "features", f"{_QUERY} AS role", f"{extra} AS extra"
-        ),
-        allowMissingColumns=True,
-    )
+    columns = ("tile", "id", "features")
+    rows = grid.across_bands(items.rows).selectExpr(*columns, f"{_ITEM} AS role")
+    rows = rows.union(grid.across_panels(queries.rows).selectExpr(*columns, f"{_QUERY} AS role"))
     if excluded is not None:
         per_tile = grid.at_crossing(excluded).groupBy("tile", "id")
         exclusions = per_tile.agg(F.expr("collect_set(mid) AS mids"))
@@ -149,25 +147,20 @@ def _score_tile(rows: pa.Table, selection: Selection) -> Iterator[pa.RecordBatch
     item_matrix, query_matrix = to_matrix(items["features"]), to_matrix(queries["features"])
     if selection.cosine:
         item_matrix, query_matrix = unit_rows(item_matrix), unit_rows(query_matrix)
-    barred = _barred_positions(query_ids, item_ids, exclusions, selection.skip_self)
-    limits = queries["extra"].to_numpy() + (selection.limit or len(item_ids))
-
-    step = max(_FEWEST_ROWS_AT_ONCE, _SCORES_AT_ONCE // len(item_ids))
-    for start in range(0, len(query_ids), step):
-        chunk = slice(start, start + step)
-        scores = query_matrix[chunk] @ item_matrix.T
-        origin = start * len(item_ids)
-        first, last = np.searchsorted(barred, [origin, origin + scores.size])
-        scores.flat[barred[first:last] - origin] = -np.inf
-        row, column, score = _wanted_entries(scores, limits[chunk], selection)
+    barred = _barred_pairs(query_ids, item_ids, exclusions, selection.skip_self)
+    for top in range(0, len(query_ids), _BLOCK_ROWS):
+        first, last = np.searchsorted(barred[0], [top, top + _BLOCK_ROWS])
+        block = query_matrix[top : top + _BLOCK_ROWS]
+        found = _contenders(block, item_matrix, barred[:, first:last] - [[top], [0]], selection)
+        row, column, score = _wanted(*found, selection)
         if len(row):
-            yield _as_lists(query_ids[chunk][row], item_ids[column], score)
+            yield _as_lists(query_ids[top + row], item_ids[column], score)
 
 
-def _barred_positions(
+def _barred_pairs(
     query_ids: np.ndarray, item_ids: np.ndarray, exclusions: pa.Table, skip_self: bool
 ) -> np.ndarray:
-    """The sorted flat positions, in the tile's score matrix, of the pairs that may not match."""
+    """The rows and the columns, sorted by row, of the pairs of a tile that may not match."""
     owners = mids = query_ids if skip_self else query_ids[:0]
     if exclusions.num_rows:
         lengths = pc.list_value_length(exclusions["mids"]).to_numpy()
@@ -175,32 +168,49 @@ def _barred_positions(
         mids = np.concatenate([mids, pc.list_flatten(exclusions["mids"]).to_numpy()])
     row = np.searchsorted(query_ids, owners).clip(max=len(query_ids) - 1)
     column = np.searchsorted(item_ids, mids).clip(max=len(item_ids) - 1)
-    in_tile = (query_ids[row] == owners) & (item_ids[column] == mids)
-    return np.sort((row * len(item_ids) + column)[in_tile])
-
-
-def _wanted_entries(
-    scores: np.ndarray, limits: np.ndarray, selection: Selection
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and score of the entries to keep, by row, then best first, then by column."""
-    n_rows, n_columns = scores.shape
-    cut = np.full(n_rows, selection.floor)
-    if selection.limit is not None:
-        depths = np.minimum(limits, n_columns)
-        deepest = depths.max()
-        best = np.sort(np.partition(scores, -deepest, axis=1)[:, -deepest:], axis=1)
-        # The margin lets in whatever ties with the last wanted score once both are rounded.
-        cut = np.fmax(cut, best[np.arange(n_rows), -depths] - 2 * 10.0**-DECIMALS)
-    hits = np.flatnonzero(scores >= cut[:, None])
-    keys = scores.ravel()[hits].round(DECIMALS)
-    hits, keys = hits[keys > selection.floor], keys[keys > selection.floor]
-    row = hits // n_columns
-    order = np.lexsort((-keys, row))
-    if selection.limit is not None:
-        place = np.arange(len(row)) - np.searchsorted(row, np.arange(n_rows))[row]
-        order = order[place < limits[row]]
-    hits = hits[order]
-    return row[order], hits % n_columns, keys[order] if selection.rounded else scores.ravel()[hits]
+    pairs = np.stack([row, column])[:, (query_ids[row] == owners) & (item_ids[column] == mids)]
+    return np.ascontiguousarray(pairs[:, pairs[0].argsort()])
+
+
+def _contenders(
+    queries: np.ndarray, items: np.ndarray, barred: np.ndarray, selection: Selection
+) -> _Entries:
+    """A superset of the wanted entries. Those of one row come in the order of their columns.
+
+    With a limit, each row keeps the highest score seen at each position of a block. The limit-th
+    highest of these is a score that enough entries reach, so nothing below it need be kept.
+    """
+    limit = selection.limit
+    width = max(_BLOCK_COLUMNS, 4 * (limit or 0))
+    peaks = np.full((len(queries), width), -np.inf)
+    cut = np.full((len(queries), 1), selection.floor)
+    found = []
+    for number, left in enumerate(range(0, len(items), width), 1):
+        scores = queries @ items[left : left + width].T
+        row, column = barred[:, (left <= barred[1]) & (barred[1] < left + width)]
+        scores[row, column - left] = -np.inf
+        if limit:
+            own_peaks = peaks[:, : scores.shape[1]]
+            np.fmax(own_peaks, scores, out=own_peaks)
+            if number.bit_count() == 1:
+                # The margin lets in whatever ties with that score once both are rounded.
+                assured = np.partition(peaks, -limit, axis=1)[:, [-limit]]
+                cut = np.maximum(cut, assured - 2 * 10.0**-DECIMALS)
+        hits = np.flatnonzero(scores >= cut)
+        row, column = np.divmod(hits, scores.shape[1])
+        found.append((row, left + column, scores.ravel()[hits]))
+    return tuple(np.concatenate(parts) for parts in zip(*found))
+
+
+def _wanted(row: np.ndarray, column: np.ndarray, score: np.ndarray, selection: Selection) -> _Entries:
+    """The entries to keep: by row, then best first, then by column."""
+    key = score.round(DECIMALS)
+    order = np.lexsort((-key, row))
+    order = order[key[order] > selection.floor]
+    if selection.limit:
+        place = np.arange(len(order)) - np.searchsorted(row[order], row[order])
+        order = order[place < selection.limit]
+    return row[order], column[order], (key if selection.rounded else score)[order]
 
 
 def _as_lists(owners: np.ndarray, mids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:

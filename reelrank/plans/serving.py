@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank import schemas
 from reelrank.execution import in_parallel, materialize
 from reelrank.operators import lists, neighbours, recent, rescoring
-from reelrank.operators.neighbours import SIMILAR_ABOVE
+from reelrank.operators.neighbours import SIMILAR_ABOVE, NeighbourIndex
 from reelrank.operators.recent import RECENT_LENGTH
 from reelrank.operators.records import RECENT_ENTRY
 from reelrank.operators.rescoring import SCORE_PARTS, Scoring
@@ -55,7 +55,7 @@ def score_all_users(
     """Replace ``candidate_scores`` with every user's live list, showing each score's parts."""
     scored = rescoring.score_history(
         ratings.read(spark, schemas.RATINGS),
-        movie_neighbours.read(spark, schemas.NEIGHBOUR_LISTS),
+        NeighbourIndex.of(movie_neighbours.read(spark, schemas.NEIGHBOUR_LISTS)),
         scoring,
     )
     return publish_lists(lists.nest(scored, ["uid"], SCORE_PARTS), output.table("candidate_scores"))

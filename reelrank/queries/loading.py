@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import audit, catalogue
+from reelrank.operators import audit, catalogue, joins
 from reelrank.plans import loading
 from reelrank.queries.data_folder import DataFolder
 
@@ -56,7 +56,7 @@ def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored ratings of the users who are active on the live stream, looked up by user."""
     data = DataFolder(spark, data_dir)
     by_user = loading.index_by_user(spark, data.ratings, data.output)
-    return by_user.join(data.read_events().select("uid").distinct(), "uid", "left_semi")
+    return joins.having_keys(by_user, data.read_events(), "uid")
 
 
 def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

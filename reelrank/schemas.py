@@ -19,7 +19,8 @@ SEARCH_DOCUMENTS = f"{MOVIES}, tags string"
 
 # An ordered list of movies, best first.
 RECS = "array<struct<mid: bigint, score: double>>"
-NEIGHBOUR_LISTS = f"mid bigint, recs {RECS}"
+# `first_rank` may be absent. It is above 1 in the records that continue a very long list.
+NEIGHBOUR_LISTS = f"mid bigint, first_rank int, recs {RECS}"
 USER_LISTS = f"uid bigint, recs {RECS}"
 RECENT_LISTS = "key string, entries array<string>"
 

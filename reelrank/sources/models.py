@@ -32,17 +32,17 @@ class ModelTables:
     def read(self, spark: SparkSession) -> FactorModel:
         """The model's usable vectors."""
         users = usable(self.user_factors.read(spark, schemas.USER_FACTORS), self.rank)
-        return FactorModel(users, read_movie_vectors(spark, self.movie_factors, self.rank))
+        movies = read_movie_vectors(spark, self.movie_factors, self.rank)
+        return FactorModel(users, movies, self.rank)
 
     def save(self, model: FactorModel) -> FactorModel:
         """Replace both tables and return the model as read back."""
-        return FactorModel(
-            *in_parallel(
-                model.users.sparkSession,
-                lambda: self.user_factors.replace(model.users),
-                lambda: self.movie_factors.replace(model.movies),
-            )
+        users, movies = in_parallel(
+            model.users.sparkSession,
+            lambda: self.user_factors.replace(model.users),
+            lambda: self.movie_factors.replace(model.movies),
         )
+        return FactorModel(users, movies, self.rank)
 
 
 def read_movie_vectors(spark: SparkSession, movie_factors: Table, rank: int) -> DataFrame:

@@ -4,16 +4,16 @@ Each list replaces the one before, so a batch scores only one trigger per user.
 narrowed to the batch's users and movies before anything is shuffled.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.execution import cached, in_parallel
+from reelrank.execution import in_parallel, materialize
 from reelrank.operators import lists, recent, rescoring
+from reelrank.operators.candidates import unseen_candidates
+from reelrank.operators.neighbours import NeighbourIndex
 from reelrank.operators.ranking import top_k
 from reelrank.operators.records import RECENT_ENTRY
 from reelrank.operators.rescoring import Scoring
@@ -22,12 +22,14 @@ from reelrank.sources.topics import read_new_records, read_topic
 from reelrank.sources.upserts import UpsertTable
 from reelrank.streaming.events import read_events, split_messages
 from reelrank.streaming.logs import forward_payloads
-from reelrank.streaming.runner import Batch, LiveJob, StreamRun, narrowed_to
+from reelrank.streaming.runner import Batch, LiveJob, StreamRun
+
+_LIVE_LISTS = f"{schemas.USER_LISTS}, neighbours_version int"
 
 
 @dataclass(frozen=True)
 class ServingTables:
-    """What live scoring looks up. Each batch reads these tables afresh.
+    """What live scoring looks up. Ratings and recent lists are read afresh for each batch.
 
     Attributes:
         movie_neighbours: Each movie's similar movies.
@@ -56,21 +58,15 @@ def serve(
     there before the job first started are skipped.
     """
     name = "live_recs"
-    schema = f"{schemas.USER_LISTS}, seq bigint, neighbours_version int"
-    table = UpsertTable(output.table(name), schema, ("uid",), ("seq",))
+    table = UpsertTable(output.table(name), f"{_LIVE_LISTS}, seq bigint", ("uid",), ("seq",))
+    scorer = _Scorer(spark, serving.movie_neighbours, scoring)
 
     def rescore(batch: Batch) -> None:
-        version, neighbours = serving.movie_neighbours.current(spark)
-        last_first = [F.desc("seq"), F.desc("timestamp"), "mid"]
-        last = top_k(batch.rows, ["uid"], last_first, 1).select("uid", "mid", "seq")
-        with cached(last) as triggers:
-            of_users = narrowed_to(triggers.select("uid"), batch.size)
-            exported = serving.recent_lists.read(spark, schemas.RECENT_LISTS)
-            own_lists = of_users(recent.exported_by_user(exported))
-            entries = RECENT_ENTRY.well_formed(recent.first_entries(own_lists, scoring.recent))
-            seen = of_users(serving.ratings.read(spark, schemas.RATINGS))
-            with _fresh_lists(batch, triggers, entries, seen, neighbours, scoring) as fresh:
-                table.upsert(fresh.withColumn("neighbours_version", F.lit(version)), batch.id)
+        of_users = batch.having("uid")
+        exported = recent.exported_by_user(serving.recent_lists.read(spark, schemas.RECENT_LISTS))
+        entries = RECENT_ENTRY.well_formed(recent.first_entries(of_users(exported), scoring.recent))
+        seen = of_users(serving.ratings.read(spark, schemas.RATINGS))
+        table.upsert(scorer.lists(batch.rows, entries, seen), batch.id)
 
     if new_only:
         stream = read_new_records(spark, messages, schemas.MESSAGES, run.state("start"))
@@ -78,7 +74,9 @@ def serve(
         stream = read_topic(spark, messages, schemas.MESSAGES)
     events, quarantine = split_messages(stream, name, output, run)
     return LiveJob.start(
-        run.handling(name, events, rescore), quarantine, read=lambda: table.read(spark)
+        run.handling(name, events, rescore, _last_events),
+        quarantine,
+        read=lambda: table.read(spark),
     )
 
 
@@ -96,11 +94,11 @@ def serve_from_log(
     if run.trigger_seconds is None:
         extraction.wait()
     try:
-        scorer = serve(spark, payloads, serving, output, run, scoring)
+        scoring_job = serve(spark, payloads, serving, output, run, scoring)
     except BaseException:
         extraction.stop()
         raise
-    return LiveJob(extraction.queries + scorer.queries, scorer.read)
+    return LiveJob(extraction.queries + scoring_job.queries, scoring_job.read)
 
 
 def serve_with_live_history(
@@ -119,7 +117,8 @@ def serve_with_live_history(
     have no bound and are carried as rows.
     """
     name = "history_recs"
-    table = UpsertTable(output.table(name), schemas.USER_LISTS, ("uid",))
+    table = UpsertTable(output.table(name), _LIVE_LISTS, ("uid",))
+    scorer = _Scorer(spark, movie_neighbours, scoring)
     entry = ("mid", "score", "timestamp", "seq")
     entries = "array<struct<mid: bigint, score: double, timestamp: bigint, seq: bigint>>"
     newest = UpsertTable(run.state("newest_events"), f"uid bigint, recs {entries}", ("uid",))
@@ -145,8 +144,7 @@ def serve_with_live_history(
             rated.read(spark, before=batch.id + 1, only=of_users)
         )
         triggers = kept.selectExpr("uid", "recs[0].mid AS mid")
-        with _fresh_lists(batch, triggers, latest, seen, movie_neighbours, scoring) as fresh:
-            table.upsert(fresh, batch.id)
+        table.upsert(scorer.lists(triggers, latest, seen), batch.id)
 
     stream, quarantine = read_events(spark, messages, name, output, run)
     return LiveJob.start(
@@ -160,23 +158,36 @@ def list_rows(user_lists: DataFrame, *kept: str) -> DataFrame:
     return entries.selectExpr("uid", "nvl(place + 1, 0) AS rank", "entry.*", *kept)
 
 
-@contextmanager
-def _fresh_lists(
-    batch: Batch,
-    triggers: DataFrame,
-    recent_ratings: DataFrame,
-    seen: DataFrame,
-    movie_neighbours: Table,
-    scoring: Scoring,
-) -> Iterator[DataFrame]:
-    """The ``triggers`` with their new ``recs`` in place of ``mid``."""
-    neighbours = movie_neighbours.read(seen.sparkSession, schemas.NEIGHBOUR_LISTS)
-    of_triggers = batch.having("mid")(neighbours)
-    unseen = rescoring.unseen_candidates(triggers, "uid", of_triggers, seen, scoring.candidates)
-    with cached(unseen.select("uid", "candidate")) as candidates:
-        movies = candidates.selectExpr("candidate AS mid").distinct()
-        of_candidates = narrowed_to(movies, batch.size * scoring.candidates)(neighbours)
-        recents = recent.as_recent(recent_ratings)
-        scored = rescoring.score_candidates(candidates, recents, of_candidates, scoring)
+def _last_events(events: DataFrame) -> DataFrame:
+    last_first = [F.desc("seq"), F.desc("timestamp"), "mid"]
+    return top_k(events, ["uid"], last_first, 1).select("uid", "mid", "seq")
+
+
+class _Scorer:
+    """Scores batches against the newest neighbour table, preparing each version of it once."""
+
+    def __init__(self, spark: SparkSession, movie_neighbours: Table, scoring: Scoring):
+        self._spark = spark
+        self._table = movie_neighbours
+        self._scoring = scoring
+        self._prepared: dict[int, NeighbourIndex] = {}
+
+    def lists(self, triggers: DataFrame, recent_ratings: DataFrame, seen: DataFrame) -> DataFrame:
+        """The ``triggers`` with ``recs`` and ``neighbours_version`` in place of ``mid``."""
+        (version, index), recents = in_parallel(
+            self._spark, self._current_index, lambda: materialize(recent.as_recent(recent_ratings))
+        )
+        candidates = unseen_candidates(triggers, "uid", index, seen, self._scoring.candidates)
+        informed = candidates.join(recents, "uid")
+        scored = rescoring.score_candidates(informed, ["uid"], index, self._scoring)
         listed = triggers.drop("mid").join(lists.nest(scored, ["uid"]), "uid", "left")
-        yield listed.withColumn("recs", F.expr("nvl(recs, array())"))
+        return listed.withColumns(
+            {"recs": F.expr("nvl(recs, array())"), "neighbours_version": F.lit(version)}
+        )
+
+    def _current_index(self) -> tuple[int, NeighbourIndex]:
+        version, table = self._table.current(self._spark)
+        if version not in self._prepared:
+            neighbours = table.read(self._spark, schemas.NEIGHBOUR_LISTS)
+            self._prepared = {version: NeighbourIndex.of(neighbours)}
+        return version, self._prepared[version]

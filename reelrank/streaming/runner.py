@@ -4,9 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelrank.execution import broadcast_if_small, cached
+from reelrank.execution import NARROW_ROW_BYTES, fits_broadcast, materialize_counted
 from reelrank.sources.tables import Table
 from reelrank.sources.upserts import UpsertTable
 
@@ -15,7 +16,7 @@ _POLL_SECONDS = 1
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch: its cached ``rows``, their number and its id."""
+    """One micro-batch: its materialized ``rows``, their number and its id."""
 
     rows: DataFrame
     size: int
@@ -23,12 +24,12 @@ class Batch:
 
     def having(self, *keys: str) -> Callable[[DataFrame], DataFrame]:
         """A filter that keeps the rows of a table whose ``keys`` occur in the batch."""
-        return narrowed_to(self.rows.select(*keys).distinct(), self.size)
+        return narrowed_to(self.rows.select(*keys), self.size)
 
 
 def narrowed_to(keys: DataFrame, size: int) -> Callable[[DataFrame], DataFrame]:
-    """A filter for at most ``size`` distinct ``keys``. With few keys, the table is not shuffled."""
-    wanted = broadcast_if_small(keys, size)
+    """A filter for at most ``size`` rows of ``keys``. With few keys, the table is not shuffled."""
+    wanted = F.broadcast(keys) if fits_broadcast(size * NARROW_ROW_BYTES) else keys.distinct()
     return lambda rows: rows.join(wanted, keys.columns, "left_semi")
 
 
@@ -66,13 +67,16 @@ class StreamRun:
         return writer.foreachBatch(lambda rows, batch_id: table.upsert(reduce(rows), batch_id))
 
     def handling(
-        self, name: str, stream: DataFrame, handle: Callable[[Batch], None]
+        self,
+        name: str,
+        stream: DataFrame,
+        handle: Callable[[Batch], None],
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataStreamWriter:
-        """A writer that passes each batch of new or changed rows to ``handle``."""
+        """A writer that passes each batch of new or changed rows through ``reduce`` to ``handle``."""
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            with cached(rows) as kept:
-                handle(Batch(kept, kept.count(), batch_id))
+            handle(Batch(*materialize_counted(reduce(rows)), batch_id))
 
         return self._writer(name, stream).outputMode("update").foreachBatch(on_batch)
 

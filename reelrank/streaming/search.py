@@ -30,7 +30,7 @@ def keep_search_tags(
         earlier = known.read(spark, before=batch.id, only=batch.having("mid"))
         unknown = batch.rows.distinct().join(earlier, ["mid", "tag"], "left_anti")
         known.upsert(unknown.selectExpr("*", "true AS added"), batch.id)
-        changed = narrowed_to(known.changes(spark, batch.id).select("mid").distinct(), batch.size)
+        changed = narrowed_to(known.changes(spark, batch.id).select("mid"), batch.size)
         rolled_up = (
             known.read(spark, before=batch.id + 1, only=changed)
             .groupBy("mid")

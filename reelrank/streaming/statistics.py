@@ -108,9 +108,8 @@ def keep_trending_charts(
     counts = UpsertTable(run.state("window_counts"), counted, keys)
 
     def update(batch: Batch) -> None:
-        added = batch.rows.groupBy(*keys).count()
         earlier = counts.read(spark, before=batch.id, only=batch.having(*keys))
-        counts.upsert(statistics.add_totals([earlier, added], *keys), batch.id)
+        counts.upsert(statistics.add_totals([earlier, batch.rows], *keys), batch.id)
         # Counts only grow, so a new chart lies within the old one and the movies just counted.
         charted = table.read(spark, before=batch.id, only=batch.having("window_start"))
         contenders = (
@@ -132,7 +131,7 @@ def keep_trending_charts(
     in_windows = checked.where("reason IS NULL").select("mid", window)
     events = in_windows.selectExpr("unix_seconds(window.start) AS window_start", "mid")
     return LiveJob.start(
-        run.handling(name, events, update),
+        run.handling(name, events, update, lambda rows: rows.groupBy(*keys).count()),
         run.appending(f"{name}_rejects", rejects, output.table(f"{name}_rejects")),
         read=lambda: table.read(spark),
     )
@@ -147,9 +146,10 @@ def watch_model_error(
 
     def update(batch: Batch) -> None:
         whole = model.read(spark)
-        needed = FactorModel(batch.having("uid")(whole.users), batch.having("mid")(whole.movies))
+        users, movies = batch.having("uid")(whole.users), batch.having("mid")(whole.movies)
         added = (
-            needed.errors(batch.rows)
+            FactorModel(users, movies, model.rank)
+            .errors(batch.rows)
             .groupBy("day")
             .agg(
                 F.expr("count(*) AS n_events"),

@@ -21,7 +21,7 @@ SCHEMAS = {
     "app_logs": schemas.LOG_RECORDS,
     "rating_messages": schemas.MESSAGES,
     "recent_lists": schemas.RECENT_LISTS,
-    "movie_neighbours": schemas.NEIGHBOUR_LISTS,
+    "movie_neighbours": f"mid bigint, recs {schemas.RECS}",
     "movie_factors": schemas.MOVIE_FACTORS,
     "user_factors": schemas.USER_FACTORS,
 }
