@@ -17,9 +17,9 @@ STORED_RANK = 50
 
 
 class DataFolder:
-    """The input tables under ``data_dir``, and output locations that no other query uses."""
+    """The input tables under ``data_dir``, and outputs under ``root``, by default a fresh one."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
         def table(name: str) -> Table:
             return Table(f"{data_dir}/{name}.parquet")
 
@@ -37,7 +37,7 @@ class DataFolder:
         self.model = ModelTables(table("user_factors"), table("movie_factors"), STORED_RANK)
         self.serving = ServingTables(self.neighbours, self.ratings, self.recent_lists)
 
-        root = f"{work_folder(spark)}/query-{uuid.uuid4().hex}"
+        root = root or f"{work_folder(spark)}/query-{uuid.uuid4().hex}"
         self.output = Store(f"{root}/tables")
         self.search_export = Table(f"{root}/search_export", "json")
         self.payloads = Table(f"{root}/payloads")

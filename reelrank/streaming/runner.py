@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelrank.execution import NARROW_ROW_BYTES, fits_broadcast, materialize_counted
 from reelrank.sources.tables import Table
-from reelrank.sources.upserts import UpsertTable
 
 _POLL_SECONDS = 1
 
@@ -55,17 +54,6 @@ class StreamRun:
         options = {location: table.path, **table.options}
         return self._writer(name, stream).format(table.format).options(**options)
 
-    def upserting(
-        self,
-        name: str,
-        stream: DataFrame,
-        table: UpsertTable,
-        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataStreamWriter:
-        """A writer that upserts each batch, after ``reduce`` has left one row per key."""
-        writer = self._writer(name, stream).outputMode("update")
-        return writer.foreachBatch(lambda rows, batch_id: table.upsert(reduce(rows), batch_id))
-
     def handling(
         self,
         name: str,
@@ -73,7 +61,11 @@ class StreamRun:
         handle: Callable[[Batch], None],
         reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataStreamWriter:
-        """A writer that passes each batch of new or changed rows through ``reduce`` to ``handle``."""
+        """A writer that passes each batch of new or changed rows through ``reduce`` to ``handle``.
+
+        The batch is always computed whole, even on a replay whose output is already written,
+        because that is what makes a stateful stream commit its state.
+        """
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             handle(Batch(*materialize_counted(reduce(rows)), batch_id))

@@ -80,7 +80,8 @@ def keep_monthly_counts(
     schema = "mid bigint, count bigint, yearmonth int"
     table = UpsertTable(output.table(name), schema, ("yearmonth", "mid"))
     events, quarantine = read_events(spark, messages, name, output, run)
-    writer = run.upserting(name, statistics.monthly_counts(events, time_zone), table)
+    counts = statistics.monthly_counts(events, time_zone)
+    writer = run.handling(name, counts, lambda batch: table.upsert(batch.rows, batch.id))
     return LiveJob.start(writer, quarantine, read=lambda: table.read(spark))
 
 

@@ -68,6 +68,16 @@ def tuples(rows: DataFrame, digits: int = 6) -> list[tuple]:
     return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; once the rows have been computed, the final one."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(table: Table) -> list[Path]:
+    """The Parquet files of a table, in the order in which they were partitioned."""
+    return sorted(Path(table.path).glob("part-*.parquet"))
+
+
 def sql_of(query: Callable) -> str | None:
     """The SQL that stands beside a query under its name in capitals, if there is any."""
     module = f"{query.__module__}_sql"
@@ -85,9 +95,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order, with floats equal to nine decimals."""
-    found = actual.toArrow()
     assert found.column_names == expected.column_names
     assert found.num_rows == expected.num_rows
     exact_first = sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))
