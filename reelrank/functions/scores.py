@@ -8,6 +8,8 @@ LIKED_ABOVE = 3.0
 
 # Computed values are compared at nine decimals, so the order of a sum never decides a tie.
 DECIMALS = 9
+# Values further apart than this cannot tie.
+TIE_MARGIN = 2e-9
 
 
 def is_finite(name: str) -> Column:

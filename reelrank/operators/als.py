@@ -28,6 +28,7 @@ from reelrank.functions.least_squares import normal_equations, solve_ridge, solv
 from reelrank.functions.scores import is_finite
 from reelrank.functions.vectors import ArrowColumn, from_matrix, to_matrix
 from reelrank.operators.factors import FactorModel
+from reelrank.operators.joins import having_keys
 
 # The most partners of one id that a task handles.
 PIECE_SIZE = 50_000
@@ -77,13 +78,13 @@ def train(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMo
 
 def continue_training(ratings: DataFrame, movies: DataFrame, settings: AlsSettings) -> FactorModel:
     """Fit vectors to the ratings of ``movies`` (``mid, features``), starting from their vectors."""
-    known = ratings.join(movies, "mid", "left_semi")
+    known = having_keys(ratings, movies, "mid")
     return RatingMatrix(known, settings.rank).fit(settings, movies)
 
 
 def fold_in(ratings: DataFrame, movies: DataFrame, settings: AlsSettings) -> DataFrame:
     """``uid, features, n``: the best vectors for users, given their n ratings of ``movies``."""
-    pairs = _Pairs(ratings.join(movies, "mid", "left_semi"), settings.rank, 1)
+    pairs = _Pairs(having_keys(ratings, movies, "mid"), settings.rank, 1)
     users = pairs.side("uid", "mid")
     readers = pairs.rows.groupBy("mid").agg(F.expr("collect_set(uid_block) AS readers"))
     known = readers.join(movies, "mid").withColumnRenamed("mid", "id")

@@ -8,22 +8,20 @@ from pyspark.sql import functions as F
 LOWEST_SCORE = 0.5
 HIGHEST_SCORE = 5.0
 
-# Each check is an aggregate over distinct rows, where `copies` is how often the row is stored.
+# Each check counts the failing rows of one movie. It sees each distinct row once, with `copies`.
 _MOVIE_CHECKS = {
-    "repeated_mid": "sum(copies) - count(DISTINCT mid)",
+    "repeated_mid": "sum(copies) - 1",
     "no_genres": "sum(copies) FILTER (WHERE nvl(genres, '') = '')",
 }
 _RATING_CHECKS = {
     "repeated_row": "sum(copies - 1)",
-    "repeated_pair": "sum(copies) - count(DISTINCT uid, mid)",
-    "unknown_movie": "sum(copies) FILTER (WHERE known IS NULL)",
+    "repeated_pair": "sum(copies) - count(DISTINCT uid)",
     "bad_score": f"""sum(copies) FILTER (
         WHERE score IS NULL OR score NOT BETWEEN {LOWEST_SCORE} AND {HIGHEST_SCORE})""",
     "no_timestamp": "sum(copies) FILTER (WHERE timestamp IS NULL)",
 }
 _TAG_CHECKS = {
     "repeated_row": "sum(copies - 1)",
-    "unknown_movie": "sum(copies) FILTER (WHERE known IS NULL)",
     "no_tag": "sum(copies) FILTER (WHERE nvl(tag, '') = '')",
 }
 
@@ -31,21 +29,26 @@ _TAG_CHECKS = {
 def audit_store(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """``table_name, check_name, n_rows, n_failed``: one row per check, even if nothing fails."""
     known = movies.selectExpr("mid", "true AS known").distinct()
-    rating_rows = _with_copies(ratings).join(known, "mid", "left")
-    tag_rows = _with_copies(tags).join(known, "mid", "left")
+
+    def with_unknown(per_movie: DataFrame) -> DataFrame:
+        unknown = "if(known, 0, n_rows) AS unknown_movie"
+        return per_movie.join(known, "mid", "left").selectExpr(*per_movie.columns, unknown)
+
     return (
-        _report("movies", _with_copies(movies.select("mid", "genres")), _MOVIE_CHECKS)
-        .unionByName(_report("ratings", rating_rows, _RATING_CHECKS))
-        .unionByName(_report("movie_tags", tag_rows, _TAG_CHECKS))
+        _report("movies", _per_movie(movies.select("mid", "genres"), _MOVIE_CHECKS))
+        .union(_report("ratings", with_unknown(_per_movie(ratings, _RATING_CHECKS))))
+        .union(_report("movie_tags", with_unknown(_per_movie(tags, _TAG_CHECKS))))
     )
 
 
-def _with_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
+def _per_movie(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
+    distinct = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
+    failures = (F.expr(f"{aggregate} AS {name}") for name, aggregate in checks.items())
+    return distinct.groupBy("mid").agg(F.expr("sum(copies) AS n_rows"), *failures)
 
 
-def _report(table_name: str, rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
-    failures = [f"nvl({aggregate}, 0) AS {name}" for name, aggregate in checks.items()]
-    counts = rows.selectExpr("nvl(sum(copies), 0) AS n_rows", *failures)
-    per_check = counts.unpivot("n_rows", list(checks), "check_name", "n_failed")
+def _report(table_name: str, per_movie: DataFrame) -> DataFrame:
+    counts = per_movie.drop("mid")
+    totals = counts.selectExpr(*(f"nvl(sum({name}), 0) AS {name}" for name in counts.columns))
+    per_check = totals.unpivot("n_rows", None, "check_name", "n_failed")
     return per_check.selectExpr(f"'{table_name}' AS table_name", "check_name", "n_rows", "n_failed")

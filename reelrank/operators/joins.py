@@ -42,6 +42,7 @@ def lookup(
     n_salts = f"least(ceil(count(*) / {ROWS_PER_SALT}), {width * _MOST_SALTS_PER_PARTITION})"
     salts, n_keys = materialize_counted(origin.groupBy(key).agg(F.expr(f"{n_salts} AS n_salts")))
     frequent = salts.where("n_salts > 1")
+    # The salt comes from the row's values, so a retried task sends each row the same way again.
     salted = rows.join(broadcast_if_small(frequent, frequent.count()), key, "left").selectExpr(
         *rows.columns, f"pmod(xxhash64({', '.join(origin.columns)}), nvl(n_salts, 1)) AS salt"
     )
@@ -51,8 +52,13 @@ def lookup(
     return salted.join(copies.repartition(width, key, "salt"), [key, "salt"], how).drop("salt")
 
 
-def having_keys(rows: DataFrame, keys: DataFrame, key: str, present: bool = True) -> DataFrame:
-    """The ``rows`` of a stored table whose ``key`` is, or is not, among ``keys``."""
-    distinct, size = materialize_counted(keys.select(key).distinct())
-    kept = lookup(rows, distinct, key, size * NARROW_ROW_BYTES, "semi" if present else "anti", rows)
-    return kept.select(rows.columns)
+def lookup_narrow(scan: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``lookup`` from rows that are cheap to read again into a derived table of short rows."""
+    kept, size = materialize_counted(table)
+    return lookup(scan, kept, key, size * NARROW_ROW_BYTES, how, scan)
+
+
+def having_keys(scan: DataFrame, keys: DataFrame, key: str, present: bool = True) -> DataFrame:
+    """The rows of a ``scan`` whose ``key`` is, or is not, among ``keys``."""
+    kept = lookup_narrow(scan, keys.select(key).distinct(), key, "semi" if present else "anti")
+    return kept.select(scan.columns)

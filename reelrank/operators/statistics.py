@@ -10,6 +10,7 @@ from reelrank.execution import materialize
 from reelrank.functions.scores import comparable, finite
 from reelrank.functions.terms import GENRE_LABELS
 from reelrank.functions.times import UTC, day_of, month_before, year_month
+from reelrank.operators.joins import lookup_narrow
 from reelrank.operators.ranking import best_first, number_rows, top_k
 
 CHART_LENGTH = 10
@@ -127,7 +128,7 @@ def monthly_charts(counts: DataFrame, length: int = CHART_LENGTH) -> DataFrame:
 
 def genre_trends(ratings: DataFrame, labelled: DataFrame, time_zone: str = UTC) -> DataFrame:
     """Per genre and month: the number of ratings, of distinct users, and the mean score."""
-    rated = with_month(ratings, time_zone).join(labelled, "mid")
+    rated = lookup_narrow(with_month(ratings, time_zone), labelled, "mid")
     return rated.groupBy("genre", "yearmonth").agg(
         F.expr("count(*) AS n_ratings"),
         F.expr("count(DISTINCT uid) AS n_users"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelrank import schemas
 from reelrank.execution import core_count
-from reelrank.functions.scores import DECIMALS
+from reelrank.functions.scores import DECIMALS, TIE_MARGIN
 from reelrank.functions.vectors import to_matrix, unit_rows
 from reelrank.operators import lists
 
@@ -193,9 +193,8 @@ def _contenders(
             own_peaks = peaks[:, : scores.shape[1]]
             np.fmax(own_peaks, scores, out=own_peaks)
             if number.bit_count() == 1:
-                # The margin lets in whatever ties with that score once both are rounded.
                 assured = np.partition(peaks, -limit, axis=1)[:, [-limit]]
-                cut = np.maximum(cut, assured - 2 * 10.0**-DECIMALS)
+                cut = np.maximum(cut, assured - TIE_MARGIN)
         hits = np.flatnonzero(scores >= cut)
         row, column = np.divmod(hits, scores.shape[1])
         found.append((row, left + column, scores.ravel()[hits]))

@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from reelrank.execution import NARROW_ROW_BYTES, fits_broadcast, materialize_counted
 from reelrank.sources.tables import Table
 
+# The most ids that become a filter for the data source.
+PUSHED_IDS = 1_000
+
 _POLL_SECONDS = 1
 
 
@@ -27,7 +30,14 @@ class Batch:
 
 
 def narrowed_to(keys: DataFrame, size: int) -> Callable[[DataFrame], DataFrame]:
-    """A filter for at most ``size`` rows of ``keys``. With few keys, the table is not shuffled."""
+    """A filter that keeps the rows of a table which match ``keys``, of at most ``size`` rows.
+
+    A few ids are pushed into the scan, so that a table which is ordered or indexed by them is
+    hardly read. More are broadcast, so that it is at least not shuffled.
+    """
+    if size <= PUSHED_IDS and [kind for _, kind in keys.dtypes] == ["bigint"]:
+        ids = ", ".join(sorted({f"{row[0]}L" for row in keys.collect()})) or "NULL"
+        return lambda rows: rows.where(f"{keys.columns[0]} IN ({ids})")
     wanted = F.broadcast(keys) if fits_broadcast(size * NARROW_ROW_BYTES) else keys.distinct()
     return lambda rows: rows.join(wanted, keys.columns, "left_semi")
 

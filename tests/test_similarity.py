@@ -4,7 +4,16 @@ import numpy as np
 import pytest
 
 from reelrank import schemas
-from reelrank.operators import approximate, components, content, dense_search, factors, lists, tiles
+from reelrank.operators import (
+    approximate,
+    components,
+    content,
+    dense_search,
+    factors,
+    lists,
+    sparse_search,
+    tiles,
+)
 from reelrank.operators.tiles import Selection
 from reelrank.plans import content as content_jobs
 from reelrank.plans import loading
@@ -130,6 +139,29 @@ def test_a_few_copies_among_many_vectors_are_estimated_well(spark):
     assert n_pairs == pytest.approx(300 * 299, rel=0.05)
 
 
+@pytest.mark.parametrize("limit", [None, 5])
+def test_a_crowd_under_one_term_is_searched_exactly(spark, monkeypatch, limit):
+    random = np.random.default_rng(0)
+    matrix = random.integers(1, 4, (600, 400)) * (random.random((600, 400)) < 0.008)
+    matrix[::2, 0] = random.integers(1, 12, 300)
+    matrix = matrix[matrix.any(axis=1)]
+    frequencies = np.count_nonzero(matrix, axis=0)
+    rows = [(a, b, frequencies[b], float(matrix[a, b])) for a, b in zip(*matrix.nonzero())]
+    weights = frame(spark, rows, "id bigint, term bigint, df bigint, weight double")
+    joins, shared_terms = [], sparse_search._shared_terms
+
+    def recording(*sides):
+        joins.append(shared_terms(*sides))
+        return joins[-1]
+
+    monkeypatch.setattr(sparse_search, "PIECE_SIZE", 16)
+    monkeypatch.setattr(sparse_search, "_shared_terms", recording)
+    found = sparse_search.similar_pairs(weights, weights, 0.6, limit)
+    exact = ranked_by_hand(cosines(matrix) + 9 * np.eye(len(matrix)), 0.6, limit)
+    assert tuples(found.select("id", "mid")) == sorted(pairs(exact))
+    assert joins[0].where("term = 0").count() < 5 * len(exact)
+
+
 def test_movies_with_similar_genres(spark, tmp_path, output):
     loading.load_movies(spark, write_delivery(tmp_path).movie_lines, output)
     assert tuples(content_jobs.publish_similar_movies(spark, output.table("movies"), output)) == [
