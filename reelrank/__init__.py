@@ -4,8 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # Tasks carry the few NumPy functions they run, so executors need not install this package.
 # Code that runs in a task must import those functions by name, not reach them through a module.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,7 @@
 """Command-line flags derived from a job's signature, so that the two cannot drift apart.
 
-A ``Table`` or ``Store`` parameter ``x`` gives ``--x``, ``--x-format`` and ``--x-option``. A group of
-settings gives one flag per field. Any other parameter gives a flag of its own type.
+A ``Table`` or ``Store`` parameter ``x`` gives ``--x``, ``--x-format`` and ``--x-option``. A group
+of settings gives one flag per field. Any other parameter gives a flag of its own type.
 """
 
 import argparse

@@ -18,7 +18,7 @@ from reelrank.queries import statistics as statistics_queries
 from reelrank.queries import training as training_queries
 from reelrank.session import build_session
 from reelrank.sources.tables import Table
-from reelrank.streaming import events, logs, recommendations, search
+from reelrank.streaming import events, logs, recommendations, search, tables
 from reelrank.streaming import statistics as live_statistics
 from reelrank.streaming.runner import LiveJob
 
@@ -76,7 +76,7 @@ JOBS: dict[str, Callable] = {
     "offline": training.publish_offline_lists,
     "train": training.train_model,
     "train-user-lists": training.publish_user_lists,
-    "train-neighbours": training.publish_nearest_movies,
+    "train-neighbours": training.publish_similar_movies,
     "continue-training": training.continue_training,
     "fold-in-users": training.fold_in_users,
     "split": training.split_ratings,
@@ -108,6 +108,7 @@ JOBS: dict[str, Callable] = {
     "live-trending": live_statistics.keep_trending_charts,
     "live-model-error": live_statistics.watch_model_error,
     "live-search-tags": search.keep_search_tags,
+    "export-live-table": tables.export_live_table,
     "files-to-statistics": chains.files_to_statistics,
     "files-to-live-lists": chains.files_to_live_lists,
     "query": run_query,

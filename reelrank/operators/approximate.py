@@ -74,7 +74,7 @@ def top_product_lists(users: DataFrame, items: DataFrame, limit: int, recall: fl
     )
     found = tiles.score_tiles(placed, shortlists, selection)
     if shortlists.sizes.max() > tiles.PANEL_SIZE:
-        found = tiles.merge_lists(found, selection, n_items)
+        found = tiles.merge_lists(found, selection)
     found = materialize(found)
     unserved = materialize(users.join(found, "id", "left_anti"))
     if unserved.isEmpty():

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrank.execution import materialize
 
-# Arrow batches of links that a task contracts together.
+# Arrow batches of links that a task collapses together.
 _BATCHES_AT_ONCE = 200
 
 
@@ -24,9 +24,9 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
     ``links`` has two ``bigint`` columns, and their direction does not matter.
     """
-    pointers = materialize(_contract(links.toDF("node", "root")))
+    pointers = materialize(_collapsed(links.toDF("node", "root")))
     while not _is_settled(pointers):
-        pointers = materialize(_contract(_small_star(_large_star(pointers))))
+        pointers = materialize(_collapsed(_small_star(_large_star(pointers))))
     return pointers
 
 
@@ -51,10 +51,10 @@ def _is_settled(pointers: DataFrame) -> bool:
     return unsettled.where("unsettled").isEmpty()
 
 
-def _contract(pointers: DataFrame) -> DataFrame:
+def _collapsed(pointers: DataFrame) -> DataFrame:
     """Before any shuffle, collapse what is connected within a bounded run of rows."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while run := list(itertools.islice(batches, _BATCHES_AT_ONCE)):
             ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(run).columns])
             ids, ends = np.unique(ends, return_inverse=True)
@@ -62,7 +62,7 @@ def _contract(pointers: DataFrame) -> DataFrame:
             moved = root != np.arange(len(ids))
             yield pa.record_batch({"node": ids[moved], "root": ids[root[moved]]})
 
-    return pointers.mapInArrow(contract, "node bigint, root bigint")
+    return pointers.mapInArrow(collapse, "node bigint, root bigint")
 
 
 def _local_roots(n_nodes: int, ends: np.ndarray) -> np.ndarray:

@@ -35,7 +35,7 @@ def search(
         n_queries, n_items = in_parallel(items.sparkSession, queries.count, items.count)
     if n_items > tiles.PANEL_SIZE:
         parts = _search_cells(queries, items, n_items, selection, excluded)
-        return tiles.merge_lists(parts, selection, n_items)
+        return tiles.merge_lists(parts, selection)
     placed = _one_cell(items, n_items)
     barred = _with_item_cell(excluded, placed)
     found = tiles.score_tiles(_one_cell(queries, n_queries), placed, selection, barred)
@@ -50,7 +50,8 @@ def _with_item_cell(excluded: DataFrame | None, items: Placed) -> DataFrame | No
     if excluded is None:
         return None
     item_cells = items.rows.selectExpr("id AS mid", "cell")
-    return lookup(excluded, item_cells, "mid", items.sizes.sum() * NARROW_ROW_BYTES, origin=excluded)
+    n_bytes = items.sizes.sum() * NARROW_ROW_BYTES
+    return lookup(excluded, item_cells, "mid", n_bytes, origin=excluded)
 
 
 def _search_cells(

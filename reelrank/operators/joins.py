@@ -42,9 +42,10 @@ def lookup(
     n_salts = f"least(ceil(count(*) / {ROWS_PER_SALT}), {width * _MOST_SALTS_PER_PARTITION})"
     salts, n_keys = materialize_counted(origin.groupBy(key).agg(F.expr(f"{n_salts} AS n_salts")))
     frequent = salts.where("n_salts > 1")
-    # The salt comes from the row's values, so a retried task sends each row the same way again.
+    # A row's values and partition give its salt, so a retried task sends it the same way again.
+    spread = f"xxhash64(spark_partition_id(), {', '.join(origin.columns)})"
     salted = rows.join(broadcast_if_small(frequent, frequent.count()), key, "left").selectExpr(
-        *rows.columns, f"pmod(xxhash64({', '.join(origin.columns)}), nvl(n_salts, 1)) AS salt"
+        *rows.columns, f"pmod({spread}, nvl(n_salts, 1)) AS salt"
     )
     copies = table.join(broadcast_if_small(salts, n_keys), key).selectExpr(
         *table.columns, "explode(sequence(0L, n_salts - 1)) AS salt"

@@ -11,11 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.execution import core_count
+from reelrank.execution import core_count, materialize, shuffle_width
 from reelrank.functions.scores import DECIMALS, TIE_MARGIN
 from reelrank.functions.vectors import to_matrix, unit_rows
 from reelrank.operators import lists
@@ -25,7 +25,8 @@ PANEL_SIZE = lists.PAGE_SIZE
 BAND_SIZE = 65_536
 
 _SMALLEST_BAND = 256
-_TASKS_PER_CORE = 4
+_PAIRS_WORTH_A_TASK = 1e8
+_WAVES = 16
 # A tile is multiplied in blocks of this many rows and columns, which stay in the CPU's cache.
 _BLOCK_ROWS = 128
 _BLOCK_COLUMNS = 1_024
@@ -53,6 +54,10 @@ class Selection:
     skip_self: bool = False
     rounded: bool = False
 
+    def __post_init__(self) -> None:
+        if self.limit is not None and self.limit < 1:
+            raise ValueError("A limit must be at least 1.")
+
 
 @dataclass(frozen=True)
 class Placed:
@@ -69,8 +74,7 @@ def score_tiles(
 
     Pairs in ``excluded`` (``cell, id, mid``, with the item's cell) drop before the limit applies.
     """
-    cores = core_count(queries.rows.sparkSession)
-    grid = _Grid(queries.sizes, items.sizes, cores)
+    grid = _Grid(queries.rows.sparkSession, queries.sizes, items.sizes)
     columns = ("tile", "id", "features")
     rows = grid.across_bands(items.rows).selectExpr(*columns, f"{_ITEM} AS role")
     rows = rows.union(grid.across_panels(queries.rows).selectExpr(*columns, f"{_QUERY} AS role"))
@@ -84,23 +88,25 @@ def score_tiles(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _score_tile(pa.Table.from_batches(batches), selection)
 
-    tasks = max(1, min(grid.n_tiles, cores * _TASKS_PER_CORE if grid.is_large else cores))
-    tiles = rows.repartitionById(tasks, "tile").groupBy("tile")
+    tiles = rows.repartitionById(grid.n_tasks, "tile").groupBy("tile")
     return tiles.applyInArrow(score, f"id bigint, recs {schemas.RECS}")
 
 
-def merge_lists(parts: DataFrame, selection: Selection, n_items: int) -> DataFrame:
+def merge_lists(parts: DataFrame, selection: Selection) -> DataFrame:
     """Merge the lists that a query got from several tiles into one."""
-    scored = lists.unnest(parts).drop("rank")
-    if selection.limit is None:
-        return lists.whole_lists(scored, "id", n_items)
-    return lists.best_lists(scored, "id", selection.limit)
+    if selection.limit:
+        return lists.best_lists(lists.unnest(parts).drop("rank"), "id", selection.limit)
+    parts = materialize(parts)
+    lengths = parts.groupBy("id").agg(F.expr("sum(size(recs)) AS length"))
+    longest = lengths.selectExpr("nvl(max(length), 0)").first()[0]
+    return lists.whole_lists(lists.unnest(parts).drop("rank"), "id", longest)
 
 
 class _Grid:
     """The numbering of tiles, and the routing of rows to them."""
 
-    def __init__(self, n_queries: np.ndarray, n_items: np.ndarray, cores: int):
+    def __init__(self, spark: SparkSession, n_queries: np.ndarray, n_items: np.ndarray):
+        cores = core_count(spark)
         pairs = n_queries.astype(float) * n_items
         panels = np.ceil(np.maximum(n_items, 1) / PANEL_SIZE)
         to_fill_cores = np.minimum(
@@ -108,8 +114,8 @@ class _Grid:
         )
         bands = np.ceil(np.maximum(np.maximum(n_queries, 1) / BAND_SIZE, to_fill_cores))
         tiles = bands * panels
-        self.n_tiles = int(tiles.sum())
-        self.is_large = pairs.sum() > cores * PANEL_SIZE * _SMALLEST_BAND
+        for_work = min(pairs.sum() / _PAIRS_WORTH_A_TASK, shuffle_width(spark) * _WAVES)
+        self.n_tasks = int(min(tiles.sum(), max(cores, for_work)))
         self._layout = [
             f"array({', '.join(str(int(value)) for value in per_cell)})[cell] AS {name}"
             for name, per_cell in (
@@ -152,7 +158,7 @@ def _score_tile(rows: pa.Table, selection: Selection) -> Iterator[pa.RecordBatch
         first, last = np.searchsorted(barred[0], [top, top + _BLOCK_ROWS])
         block = query_matrix[top : top + _BLOCK_ROWS]
         found = _contenders(block, item_matrix, barred[:, first:last] - [[top], [0]], selection)
-        row, column, score = _wanted(*found, selection)
+        row, column, score = _wanted(found, selection)
         if len(row):
             yield _as_lists(query_ids[top + row], item_ids[column], score)
 
@@ -201,8 +207,9 @@ def _contenders(
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
-def _wanted(row: np.ndarray, column: np.ndarray, score: np.ndarray, selection: Selection) -> _Entries:
+def _wanted(entries: _Entries, selection: Selection) -> _Entries:
     """The entries to keep: by row, then best first, then by column."""
+    row, column, score = entries
     key = score.round(DECIMALS)
     order = np.lexsort((-key, row))
     order = order[key[order] > selection.floor]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import schemas
-from reelrank.execution import in_parallel, materialize
+from reelrank.execution import fill_cores, in_parallel, materialize
 from reelrank.operators import lists, neighbours, recent, rescoring
 from reelrank.operators.neighbours import SIMILAR_ABOVE, NeighbourIndex
 from reelrank.operators.recent import RECENT_LENGTH
@@ -27,7 +27,7 @@ def import_recent_lists(
     spark: SparkSession, recent_lists: Table, output: Store, length: int = RECENT_LENGTH
 ) -> DataFrame:
     """Type the first entries of exported lists into ``recent_ratings``, setting bad ones aside."""
-    exported = recent.exported_by_user(recent_lists.read(spark, schemas.RECENT_LISTS))
+    exported = recent.exported_by_user(fill_cores(recent_lists.read(spark, schemas.RECENT_LISTS)))
     entries = recent.first_entries(exported, length)
     return in_parallel(
         spark,

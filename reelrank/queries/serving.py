@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.execution import materialize
+from reelrank.execution import fill_cores, materialize
 from reelrank.operators import candidates, neighbours, rescoring
 from reelrank.operators.lists import LIST_LENGTH
 from reelrank.operators.neighbours import NeighbourIndex
@@ -12,7 +12,7 @@ from reelrank.queries.data_folder import DataFolder
 
 def neighbour_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbour lists as pairs that can be looked up in either direction."""
-    return neighbours.two_way_edges(DataFolder(spark, data_dir).read_neighbours())
+    return neighbours.two_way_edges(fill_cores(DataFolder(spark, data_dir).read_neighbours()))
 
 
 def neighbour_groups(spark: SparkSession, data_dir: str) -> DataFrame:

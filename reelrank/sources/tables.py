@@ -114,6 +114,7 @@ class Store:
 def clustered(rows: DataFrame, *keys: str) -> DataFrame:
     """Arrange rows so that file statistics let a lookup by the first key skip nearly all data.
 
-    The further keys let the rows of one very frequent first key span several files.
+    The further keys, and then a row's origin, let a very frequent first key span several files.
     """
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranged = rows.selectExpr("*", "spark_partition_id() origin").repartitionByRange(*keys, "origin")
+    return ranged.drop("origin").sortWithinPartitions(*keys)

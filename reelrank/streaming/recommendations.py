@@ -23,8 +23,7 @@ from reelrank.sources.upserts import UpsertTable
 from reelrank.streaming.events import read_events, split_messages
 from reelrank.streaming.logs import forward_payloads
 from reelrank.streaming.runner import Batch, LiveJob, StreamRun
-
-_LIVE_LISTS = f"{schemas.USER_LISTS}, neighbours_version int"
+from reelrank.streaming.tables import open_for_writing
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ def serve(
     there before the job first started are skipped.
     """
     name = "live_recs"
-    table = UpsertTable(output.table(name), f"{_LIVE_LISTS}, seq bigint", ("uid",), ("seq",))
+    table = open_for_writing(spark, name, output, run)
     scorer = _Scorer(spark, serving.movie_neighbours, scoring)
 
     def rescore(batch: Batch) -> None:
@@ -117,7 +116,7 @@ def serve_with_live_history(
     have no bound and are carried as rows.
     """
     name = "history_recs"
-    table = UpsertTable(output.table(name), _LIVE_LISTS, ("uid",))
+    table = open_for_writing(spark, name, output, run)
     scorer = _Scorer(spark, movie_neighbours, scoring)
     entry = ("mid", "score", "timestamp", "seq")
     entries = "array<struct<mid: bigint, score: double, timestamp: bigint, seq: bigint>>"

@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelrank.execution import NARROW_ROW_BYTES, fits_broadcast, materialize_counted
+from reelrank.sources import folders
 from reelrank.sources.tables import Table
 
 # The most ids that become a filter for the data source.
@@ -54,6 +55,10 @@ class StreamRun:
     checkpoints: str
     trigger_seconds: float | None = None
 
+    def has_started(self, spark: SparkSession, name: str) -> bool:
+        """Whether the query ``name`` has ever run under these checkpoints."""
+        return folders.is_file(spark, f"{self.checkpoints}/{name}/metadata")
+
     def state(self, name: str) -> Table:
         """A table that the job keeps for itself."""
         return Table(f"{self.checkpoints}/tables/{name}")

@@ -11,6 +11,7 @@ from reelrank.sources.tables import Store, Table
 from reelrank.sources.topics import read_topic
 from reelrank.sources.upserts import UpsertTable
 from reelrank.streaming.runner import Batch, LiveJob, StreamRun, narrowed_to
+from reelrank.streaming.tables import open_for_writing
 
 
 def keep_search_tags(
@@ -21,7 +22,7 @@ def keep_search_tags(
     A tag may itself hold a pipe, so the known tags are carried as rows, not read from the text.
     """
     name = "live_search_documents"
-    table = UpsertTable(output.table(name), f"{schemas.SEARCH_DOCUMENTS}, n_added bigint", ("mid",))
+    table = open_for_writing(spark, name, output, run)
     known = UpsertTable(
         run.state("known_tags"), "mid bigint, tag string, added boolean", ("mid", "tag")
     )

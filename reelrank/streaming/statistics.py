@@ -21,10 +21,7 @@ from reelrank.sources.topics import read_topic
 from reelrank.sources.upserts import UpsertTable
 from reelrank.streaming.events import read_events
 from reelrank.streaming.runner import Batch, LiveJob, StreamRun
-
-_MOVIE_TOTALS = f"mid bigint, {statistics.TOTALS}, n_live bigint, avg double"
-_DAILY_ERROR = """day date, n_events bigint, n_new_user bigint, n_new_movie bigint,
-                  n_scored bigint, squared_error double, rmse double"""
+from reelrank.streaming.tables import MOVIE_TOTALS, open_for_writing
 
 
 def keep_movie_stats(
@@ -32,7 +29,8 @@ def keep_movie_stats(
 ) -> LiveJob:
     """Keep each movie's count and mean score, stored and live, in ``movie_stats``."""
     name = "movie_stats"
-    table, update = _movie_totals(spark, ratings, output.table(name))
+    table = open_for_writing(spark, name, output, run)
+    update = _start_totals(spark, ratings, table)
     events, quarantine = read_events(spark, messages, name, output, run)
     writer = run.handling(name, statistics.totals(events, "mid"), update)
     return LiveJob.start(writer, quarantine, read=lambda: table.read(spark))
@@ -54,8 +52,9 @@ def keep_genre_charts(
     all movies, never from the previous chart.
     """
     name = "live_genre_charts"
-    table = UpsertTable(output.table(name), f"genre string, recs {schemas.RECS}", ("genre",))
-    totals, update_totals = _movie_totals(spark, ratings, run.state("movie_totals"))
+    table = open_for_writing(spark, name, output, run)
+    totals = UpsertTable(run.state("movie_totals"), MOVIE_TOTALS, ("mid",))
+    update_totals = _start_totals(spark, ratings, totals)
 
     def charts(before: int) -> DataFrame:
         labelled = statistics.movie_labels(movies.read(spark, schemas.MOVIES), labels)
@@ -77,8 +76,7 @@ def keep_monthly_counts(
 ) -> LiveJob:
     """Keep ``live_monthly_counts``. A late event corrects the month in which it was rated."""
     name = "live_monthly_counts"
-    schema = "mid bigint, count bigint, yearmonth int"
-    table = UpsertTable(output.table(name), schema, ("yearmonth", "mid"))
+    table = open_for_writing(spark, name, output, run)
     events, quarantine = read_events(spark, messages, name, output, run)
     counts = statistics.monthly_counts(events, time_zone)
     writer = run.handling(name, counts, lambda batch: table.upsert(batch.rows, batch.id))
@@ -103,8 +101,7 @@ def keep_trending_charts(
     """
     name = "trending_charts"
     keys = ("window_start", "mid")
-    chart = "window_start bigint, recs array<struct<mid: bigint, count: bigint>>"
-    table = UpsertTable(output.table(name), chart, ("window_start",))
+    table = open_for_writing(spark, name, output, run)
     counted = "window_start bigint, mid bigint, count bigint"
     counts = UpsertTable(run.state("window_counts"), counted, keys)
 
@@ -128,7 +125,8 @@ def keep_trending_charts(
                                        WHEN {delay} < -{tolerance_seconds} THEN 'early' END)"""
     checked = RATING_EVENT.parse(stream).withColumn("reason", F.expr(reason))
     rejects = checked.where("reason IS NOT NULL").select(*stream.columns, "reason")
-    window = F.window(F.timestamp_seconds("timestamp"), f"{window_hours} hours", f"{slide_hours} hours")
+    rated_at = F.timestamp_seconds("timestamp")
+    window = F.window(rated_at, f"{window_hours} hours", f"{slide_hours} hours")
     in_windows = checked.where("reason IS NULL").select("mid", window)
     events = in_windows.selectExpr("unix_seconds(window.start) AS window_start", "mid")
     return LiveJob.start(
@@ -143,7 +141,7 @@ def watch_model_error(
 ) -> LiveJob:
     """Keep ``model_error``: per UTC day, the model's RMSE and the events it could not predict."""
     name = "model_error"
-    table = UpsertTable(output.table(name), _DAILY_ERROR, ("day",))
+    table = open_for_writing(spark, name, output, run)
 
     def update(batch: Batch) -> None:
         whole = model.read(spark)
@@ -172,11 +170,10 @@ def watch_model_error(
     )
 
 
-def _movie_totals(
-    spark: SparkSession, ratings: Table, target: Table
-) -> tuple[UpsertTable, Callable[[Batch], None]]:
-    """A table that starts from the stored totals, and a step that adds running live totals."""
-    table = UpsertTable(target, _MOVIE_TOTALS, ("mid",))
+def _start_totals(
+    spark: SparkSession, ratings: Table, table: UpsertTable
+) -> Callable[[Batch], None]:
+    """Seed ``table`` with the stored totals; return the step that adds running live totals."""
     stored = statistics.totals(ratings.read(spark, schemas.RATINGS), "mid")
     table.seed(stored.selectExpr("*", "0L AS n_live").withColumn("avg", statistics.mean_score()))
 
@@ -186,4 +183,4 @@ def _movie_totals(
         current = statistics.add_totals([start, live], "mid")
         table.upsert(current.withColumn("avg", statistics.mean_score()), batch.id)
 
-    return table, update
+    return update

@@ -140,7 +140,8 @@ class _Draw(random.Random):
     def log_line(self, now: int) -> str | None:
         line = f"INFO MOVIE_RATING_PREFIX:{self.event(now)}"
         odd = [None, "login ok", line.lower(), line + line, f"{line}\nmore", f"a\n{line} "]
-        return self.mostly(line, [*odd, "MOVIE_RATING_PREFIX:", f"{line} MOVIE_RATING_PREFIX:"], 0.3)
+        odd += ["MOVIE_RATING_PREFIX:", f"{line} MOVIE_RATING_PREFIX:"]
+        return self.mostly(line, odd, 0.3)
 
     def topic(self, columns) -> list[tuple]:
         records = []

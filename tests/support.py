@@ -28,7 +28,8 @@ def run_ahead(
     request: pytest.FixtureRequest, check: Callable[[str], None]
 ) -> Iterator[dict[str, Future]]:
     """Run ``check`` for each selected ``name`` of a test class, side by side to save time."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    selected = (item for item in request.session.items if item.cls is request.cls)
+    names = [item.callspec.params["name"] for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(check, name) for name in names}
     pool.shutdown(cancel_futures=True)
@@ -111,4 +112,4 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
         else:
             pairs = enumerate(zip(ours.to_pylist(), theirs.to_pylist()))
             row = next((index for index, (a, b) in pairs if a != b), None)
-            assert row is None, (found.slice(row, 1).to_pylist(), expected.slice(row, 1).to_pylist())
+            assert row is None, [table.slice(row, 1).to_pylist() for table in (found, expected)]

@@ -39,7 +39,8 @@ def typed_by_hand(line):
 def test_any_rating_line_is_typed_as_by_hand(spark, lines):
     parsed = RATING_LINE.parse(frame(spark, [(line,) for line in lines], "value string"))
     for row in parsed.collect():
-        assert (row.reason or (row.uid, row.mid, row.score, row.timestamp)) == typed_by_hand(row.value)
+        typed = row.uid, row.mid, row.score, row.timestamp
+        assert (row.reason or typed) == typed_by_hand(row.value)
 
 
 def test_quotes_protect_nothing_and_an_empty_tag_is_text(spark):

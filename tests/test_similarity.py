@@ -125,9 +125,9 @@ def test_approximate_neighbours_look_as_far_as_needed(spark, pairs_scored, sprea
 @pytest.mark.parametrize(("spread", "most_work"), [(0.2, 0.1), (50.0, 0.6)])
 def test_shortlists_are_as_long_as_needed(spark, pairs_scored, spread, most_work):
     users, movies = clustered(3_000, spread, 1), clustered(2_000, 3.0, 2)
-    lists_found = approximate.top_product_lists(vectors(spark, users), vectors(spark, movies), 5, 0.95)
+    found = approximate.top_product_lists(vectors(spark, users), vectors(spark, movies), 5, 0.95)
     exact = pairs(ranked_by_hand(users @ movies.T, 0, 5))
-    assert len(pairs(ranked(lists_found)) & exact) >= 0.92 * len(exact)
+    assert len(pairs(ranked(found)) & exact) >= 0.92 * len(exact)
     assert pairs_scored[-1] < most_work * len(users) * len(movies)
 
 

@@ -29,7 +29,12 @@ def test_a_restarted_chain_skips_the_load_and_publishes(spark, tmp_path, output,
 
     assert tuples(tables.counts) == [(1, 3), (2, 2), (3, 1), (5, 1), (8, 1), (99, 1)]
     monthly = tuples(tables.monthly_counts.select("position", "yearmonth", "mid", "count"))
-    assert monthly[3:7] == [(4, 201002, 99, 1), (5, 201001, 1, 2), (6, 201001, 3, 1), (7, 200912, 1, 1)]
+    assert monthly[3:7] == [
+        (4, 201002, 99, 1),
+        (5, 201001, 1, 2),
+        (6, 201001, 3, 1),
+        (7, 200912, 1, 1),
+    ]
     worst_first = [mid for _, mid in tuples(tables.averages.select("position", "mid"))]
     assert worst_first == [8, 5, 3, 1, 2, 99]
     assert tuples(tables.genre_charts.select("genre", "rank", "mid")) == [

@@ -14,8 +14,8 @@ from reelrank.operators.als import AlsSettings
 from reelrank.plans import chains, training
 from reelrank.queries import live, live_sql
 from reelrank.queries.data_folder import DataFolder
-from reelrank.sources.tables import Table
-from reelrank.streaming import recommendations
+from reelrank.sources.tables import Store, Table
+from reelrank.streaming import recommendations, statistics, tables
 from reelrank.streaming.recommendations import ServingTables, list_rows
 from tests.support import (
     assert_same_rows,
@@ -155,6 +155,23 @@ def test_a_plain_text_log_is_served(spark, tmp_path, serving, output, run):
     assert tuples(list_rows(job.result())) == LIST_AFTER_RATING_10
 
 
+def test_a_table_is_not_continued_under_other_checkpoints(spark, tmp_path, send, output, run):
+    topic = send(1, "7|10|4.0|1")
+    statistics.keep_monthly_counts(spark, topic, output, run).wait()
+    other_run = dataclasses.replace(run, checkpoints=str(tmp_path / "other"))
+    with pytest.raises(ValueError, match="not written under"):
+        statistics.keep_monthly_counts(spark, topic, output, other_run)
+    exported = tables.export_live_table(spark, "live_monthly_counts", output, output.table("plain"))
+    assert tuples(exported) == [(10, 1, 197001)]
+
+
+def test_a_connector_takes_lists_but_no_running_totals(spark, send, serving, run):
+    topic, connector = send(1, "7|10|4.0|1"), Store("", "noop")
+    recommendations.serve(spark, topic, serving, connector, run).wait()
+    with pytest.raises(ValueError, match="as files"):
+        statistics.keep_movie_stats(spark, topic, serving.ratings, connector, run)
+
+
 def test_a_failed_query_stops_the_whole_job(spark, tmp_path, send, serving, output, run):
     broken = dataclasses.replace(serving, ratings=Table(str(tmp_path / "gone")))
     continuous = dataclasses.replace(run, trigger_seconds=0.1)

@@ -10,7 +10,7 @@ from pyspark.ml.recommendation import ALS
 
 from reelrank import schemas
 from reelrank.operators import als, evaluation, tuning
-from reelrank.operators.als import AlsSettings
+from reelrank.operators.als import AlsSettings, blocks
 from reelrank.operators.tuning import Grid
 from reelrank.plans import training
 from reelrank.sources.models import ModelTables
@@ -47,7 +47,8 @@ def test_published_lists_agree_with_the_saved_vectors(spark, ratings, output, ca
     users, movies = as_dict(saved.users), as_dict(saved.movies)
 
     best = {
-        uid: sorted(movies, key=lambda mid: -taste @ movies[mid])[:20] for uid, taste in users.items()
+        uid: sorted(movies, key=lambda mid: -taste @ movies[mid])[:20]
+        for uid, taste in users.items()
     }
     assert tuples(published.users.drop("score")) == [
         (uid, rank, mid)
@@ -66,7 +67,7 @@ def test_published_lists_agree_with_the_saved_vectors(spark, ratings, output, ca
 
 def test_ids_cut_into_pieces_get_the_same_vectors(spark, rows, ratings, monkeypatch):
     for name, value in (("PIECE_SIZE", 8), ("FAN_IN", 2), ("BLOCK_VALUES", 3_000)):
-        monkeypatch.setattr(als, name, value)
+        monkeypatch.setattr(blocks, name, value)
     stored = ratings.read(spark, schemas.RATINGS)
     start = stored.selectExpr("mid", "array(1D, sin(mid), cos(mid)) AS features").distinct()
     settings = AlsSettings(rank=3, iterations=2, precision="float64")
@@ -154,7 +155,8 @@ def test_folding_in_leaves_other_users_as_they_are(spark, tmp_path, output):
     stored = [(1, [1.0]), (2, []), (3, None)]
     users = write_table(tmp_path / "users", stored, schemas.USER_FACTORS)
     movies = write_table(tmp_path / "movies", [(9, [2.0])], schemas.MOVIE_FACTORS)
-    rated = write_table(tmp_path / "rated", [(uid, 9, 4.1, 0) for uid in (1, 2, 4)], schemas.RATINGS)
+    scores = [(uid, 9, 4.1, 0) for uid in (1, 2, 4)]
+    rated = write_table(tmp_path / "rated", scores, schemas.RATINGS)
     training.fold_in_users(spark, rated, ModelTables(users, movies, 1), output)
     written = dict(output.table("user_factors").read(spark, schemas.USER_FACTORS).collect())
     assert written == {1: [1.0], 2: pytest.approx([2.0]), 3: None, 4: pytest.approx([2.0])}
