@@ -75,8 +75,8 @@ def fill_cores(scan: DataFrame) -> DataFrame:
 
 def in_parallel(
     spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None
-) -> list[Any]:
+) -> tuple[Any, ...]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once or max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]
+        return tuple(future.result() for future in futures)

@@ -1,13 +1,13 @@
 """The types that a field of a delimited record can have."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character up to U+0020 counts as padding; other Unicode spaces are data.
-_PADDING = "".join(map(chr, range(0x21)))
+_PADDING = f"string(X'{bytes(range(0x21)).hex()}')"
+_PADDED = r"[\x00-\x20]*+{}[\x00-\x20]*+"
 
 
 class FieldType(NamedTuple):
@@ -15,36 +15,24 @@ class FieldType(NamedTuple):
 
     Attributes:
         pattern: A regular expression for the padded field, or None if any text will do.
-        convert: Types a field that matches. A value out of range becomes null.
+        conversion: SQL that types the matching text ``{0}``. A value out of range becomes null.
     """
 
     pattern: str | None
-    convert: Callable[[Column], Column]
-
-
-def trimmed(text: Column) -> Column:
-    """The text without padding at either end."""
-    return F.btrim(text, F.lit(_PADDING))
-
-
-def _padded(pattern: str) -> str:
-    return rf"[\x00-\x20]*+{pattern}[\x00-\x20]*+"
-
-
-def _to_bigint(text: Column) -> Column:
-    return text.try_cast("bigint")
-
-
-def _to_finite_double(text: Column) -> Column:
-    value = text.try_cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
+    conversion: str
 
 
 # Casts skip padding by themselves, but without the patterns they would accept "4d" or "NaN".
-TEXT = FieldType(None, trimmed)
-INTEGER = FieldType(_padded(r"[+-]?[0-9]++"), _to_bigint)
+TEXT = FieldType(None, f"btrim({{0}}, {_PADDING})")
+INTEGER = FieldType(_PADDED.format("[+-]?[0-9]++"), "try_cast({0} AS bigint)")
 DECIMAL = FieldType(
-    _padded(r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"), _to_finite_double
+    _PADDED.format(r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"),
+    "if(abs(try_cast({0} AS double)) < double('Infinity'), try_cast({0} AS double), NULL)",
 )
 # At most ten significant digits, which tells seconds from milliseconds.
-EPOCH_SECONDS = FieldType(_padded(r"[+-]?0*[0-9]{1,10}"), _to_bigint)
+EPOCH_SECONDS = FieldType(_PADDED.format("[+-]?0*[0-9]{1,10}"), INTEGER.conversion)
+
+
+def trimmed(text: Column) -> Column:
+    """The text without padding at either end."""
+    return F.btrim(text, F.expr(_PADDING))

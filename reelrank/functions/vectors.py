@@ -13,8 +13,9 @@ _RUN_LENGTH = 10
 
 
 def is_usable(name: str, width: int) -> Column:
-    """True for a vector of exactly ``width`` finite values."""
-    return F.expr(f"size({name}) = {width} AND forall({name}, x -> abs(x) < double('Infinity'))")
+    """True for a vector of exactly ``width`` finite values. A null value makes it null."""
+    absent = (f"NOT array_contains({name}, double('{value}'))" for value in ("NaN", "Inf", "-Inf"))
+    return F.expr(" AND ".join([f"size({name}) = {width}", *absent]))
 
 
 def has_direction(name: str) -> Column:

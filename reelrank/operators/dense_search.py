@@ -19,6 +19,8 @@ from reelrank.operators.tiles import Placed, Selection
 
 # Far more than floating-point error can add to an angle or take from a score.
 _MARGIN = 1e-6
+# For fewer queries than this share of a panel, clustering the items costs more than it saves.
+_FEW_QUERIES = 1 / 16
 
 
 def search(
@@ -33,12 +35,14 @@ def search(
         n_queries = n_items = items.count()
     else:
         n_queries, n_items = in_parallel(items.sparkSession, queries.count, items.count)
+    if n_items > tiles.PANEL_SIZE and n_queries > tiles.PANEL_SIZE * _FEW_QUERIES:
+        found = _search_cells(queries, items, n_items, selection, excluded)
+    else:
+        placed = _one_cell(items, n_items)
+        barred = _with_item_cell(excluded, placed)
+        found = tiles.score_tiles(_one_cell(queries, n_queries), placed, selection, barred)
     if n_items > tiles.PANEL_SIZE:
-        parts = _search_cells(queries, items, n_items, selection, excluded)
-        return tiles.merge_lists(parts, selection)
-    placed = _one_cell(items, n_items)
-    barred = _with_item_cell(excluded, placed)
-    found = tiles.score_tiles(_one_cell(queries, n_queries), placed, selection, barred)
+        return tiles.merge_lists(found, selection)
     return found if selection.limit else found.selectExpr("id", "1 AS first_rank", "recs")
 
 

@@ -37,21 +37,21 @@ class RecordFormat:
         separator, width = re.escape(self.separator), len(self.fields)
         patterns = (kind.pattern or f"[^{separator}]*+" for kind in self.fields.values())
         shape = rf"\A{separator.join(patterns)}(?:{separator}|\z)"
-        text = F.expr("string(value)")
-        typed = [
-            kind.convert(F.expr(f"if(has_shape, get(parts, {index}), NULL)")).alias(name)
+        typed = ", ".join(
+            kind.conversion.format(f"if(has_shape, get(parts, {index}), NULL)") + f" AS `{name}`"
             for index, (name, kind) in enumerate(self.fields.items())
-        ]
+        )
         any_bad = " OR ".join(f"`{name}` IS NULL" for name in self.fields)
         reason = f"""CASE WHEN parts IS NULL OR size(parts) < {width} THEN 'short'
                           WHEN {any_bad} THEN 'number' END AS reason"""
-        split = {"parts": F.split(text, separator, width + 1), "has_shape": text.rlike(shape)}
-        # Filters cannot be pushed through a generator, so each record is split and typed once.
-        return (
-            rows.withColumns(split)
-            .select("*", F.inline(F.array(F.struct(*typed))))
-            .selectExpr("* EXCEPT (parts, has_shape)", reason)
+        split = rows.selectExpr(
+            "*",
+            f"split(string(value), r'{separator}', {width + 1}) AS parts",
+            f"string(value) RLIKE r'{shape}' AS has_shape",
         )
+        # Filters cannot be pushed through a generator, so each record is split and typed once.
+        parsed = split.selectExpr("*", f"inline(array(struct({typed})))")
+        return parsed.selectExpr("* EXCEPT (parts, has_shape)", reason)
 
 
 _RATING = {"uid": INTEGER, "mid": INTEGER, "score": DECIMAL, "timestamp": EPOCH_SECONDS}

@@ -25,8 +25,8 @@ PANEL_SIZE = lists.PAGE_SIZE
 BAND_SIZE = 65_536
 
 _SMALLEST_BAND = 256
-_PAIRS_WORTH_A_TASK = 1e8
-_WAVES = 16
+_PAIRS_WORTH_A_TASK = 3e8
+_MOST_TASKS_PER_PARTITION = 16
 # A tile is multiplied in blocks of this many rows and columns, which stay in the CPU's cache.
 _BLOCK_ROWS = 128
 _BLOCK_COLUMNS = 1_024
@@ -106,16 +106,16 @@ class _Grid:
     """The numbering of tiles, and the routing of rows to them."""
 
     def __init__(self, spark: SparkSession, n_queries: np.ndarray, n_items: np.ndarray):
-        cores = core_count(spark)
         pairs = n_queries.astype(float) * n_items
+        # Whole waves of equally heavy tasks keep every core busy to the end.
+        waves = max(1, pairs.sum() // (core_count(spark) * _PAIRS_WORTH_A_TASK))
+        tasks = min(waves * core_count(spark), _MOST_TASKS_PER_PARTITION * shuffle_width(spark))
         panels = np.ceil(np.maximum(n_items, 1) / PANEL_SIZE)
-        to_fill_cores = np.minimum(
-            cores * pairs / max(pairs.sum(), 1.0) / panels, n_queries / _SMALLEST_BAND
-        )
-        bands = np.ceil(np.maximum(np.maximum(n_queries, 1) / BAND_SIZE, to_fill_cores))
+        fair_share = tasks * pairs / max(pairs.sum(), 1.0) / panels
+        for_balance = np.minimum(fair_share, n_queries / _SMALLEST_BAND)
+        bands = np.ceil(np.maximum(np.maximum(n_queries, 1) / BAND_SIZE, for_balance))
         tiles = bands * panels
-        for_work = min(pairs.sum() / _PAIRS_WORTH_A_TASK, shuffle_width(spark) * _WAVES)
-        self.n_tasks = int(min(tiles.sum(), max(cores, for_work)))
+        self.n_tasks = int(min(tiles.sum(), tasks))
         self._layout = [
             f"array({', '.join(str(int(value)) for value in per_cell)})[cell] AS {name}"
             for name, per_cell in (

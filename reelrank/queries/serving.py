@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.execution import fill_cores, materialize
-from reelrank.operators import candidates, neighbours, rescoring
-from reelrank.operators.lists import LIST_LENGTH
-from reelrank.operators.neighbours import NeighbourIndex
+from reelrank.execution import fill_cores
+from reelrank.operators import neighbours, rescoring
 from reelrank.plans import serving
 from reelrank.queries.data_folder import DataFolder
 
@@ -41,10 +39,8 @@ def recent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every rating event, the 20 most similar movies that its user has not rated."""
     data = DataFolder(spark, data_dir)
-    events = materialize(data.read_events().select("seq", "uid", "mid"))
-    index = NeighbourIndex.of(data.read_neighbours())
-    found = candidates.unseen_candidates(events, "seq", index, data.read_ratings(), LIST_LENGTH)
-    return found.selectExpr("seq", "uid", "rank", "candidate AS mid", "sim")
+    events = data.read_events()
+    return rescoring.event_candidates(events, data.read_neighbours(), data.read_ratings())
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +58,12 @@ def content_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list that each user would have seen right after each of their events."""
     data = DataFolder(spark, data_dir)
-    index = NeighbourIndex.of(data.read_neighbours())
-    scored = rescoring.replay(data.read_events(), index, data.read_ratings())
+    scored = rescoring.replay(data.read_events(), data.read_neighbours(), data.read_ratings())
     return scored.select("seq", "uid", "rank", "mid", "score")
 
 
 def replay_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how often a user's next movie was in the list they had just been given."""
     data = DataFolder(spark, data_dir)
-    index = NeighbourIndex.of(data.read_neighbours())
-    return rescoring.replay_hit_rate(data.read_events(), index, data.read_ratings())
+    events = data.read_events()
+    return rescoring.replay_hit_rate(events, data.read_neighbours(), data.read_ratings())

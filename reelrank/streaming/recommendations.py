@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelrank import schemas
 from reelrank.execution import in_parallel, materialize
 from reelrank.operators import lists, recent, rescoring
-from reelrank.operators.candidates import unseen_candidates
+from reelrank.operators.candidates import Histories, unseen_candidates
 from reelrank.operators.neighbours import NeighbourIndex
 from reelrank.operators.ranking import top_k
 from reelrank.operators.records import RECENT_ENTRY
@@ -173,10 +173,13 @@ class _Scorer:
 
     def lists(self, triggers: DataFrame, recent_ratings: DataFrame, seen: DataFrame) -> DataFrame:
         """The ``triggers`` with ``recs`` and ``neighbours_version`` in place of ``mid``."""
-        (version, index), recents = in_parallel(
-            self._spark, self._current_index, lambda: materialize(recent.as_recent(recent_ratings))
+        (version, index), recents, histories = in_parallel(
+            self._spark,
+            self._current_index,
+            lambda: materialize(recent.as_recent(recent_ratings)),
+            lambda: Histories.of(seen),
         )
-        candidates = unseen_candidates(triggers, "uid", index, seen, self._scoring.candidates)
+        candidates = unseen_candidates(triggers, "uid", index, histories, self._scoring.candidates)
         informed = candidates.join(recents, "uid")
         scored = rescoring.score_candidates(informed, ["uid"], index, self._scoring)
         listed = triggers.drop("mid").join(lists.nest(scored, ["uid"]), "uid", "left")
