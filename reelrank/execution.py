@@ -64,7 +64,7 @@ def core_count(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a step whose work far exceeds its input, which must not be coalesced."""
-    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def fill_cores(scan: DataFrame) -> DataFrame:

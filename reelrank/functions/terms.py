@@ -36,7 +36,7 @@ def genre_terms(text: Column) -> Column:
     Trailing empty pieces drop and other empty pieces stay. Empty text is one empty term, so
     movies without genres resemble each other.
     """
-    body = F.rtrim(text, F.lit("| \t\n\x0b\f\r"))
+    body = F.regexp_replace(text, r"(?<![|\s])[|\s]++\z", "")
     only_separators = (body == "") & (text != "")
     return F.when(only_separators, F.array()).otherwise(F.split(body, r"[|\s]"))
 

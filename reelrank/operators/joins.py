@@ -1,4 +1,7 @@
-"""Joins of many rows with a table that has few rows per key."""
+"""Ways to combine tables, chiefly many rows with a table that has few rows per key."""
+
+import functools
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,3 +66,8 @@ def having_keys(scan: DataFrame, keys: DataFrame, key: str, present: bool = True
     """The rows of a ``scan`` whose ``key`` is, or is not, among ``keys``."""
     kept = lookup_narrow(scan, keys.select(key).distinct(), key, "semi" if present else "anti")
     return kept.select(scan.columns)
+
+
+def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, matched by column name. A column that a part lacks is null."""
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -42,7 +42,21 @@ def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()
     pieces = placed.groupBy(*by, "part").agg(
         F.expr("count(*) AS n_rows"), F.expr("max(row_id) AS last_row_id")
     )
+    shifted = _shift_in_groups(placed, pieces, by) if by else _shift_overall(placed, pieces)
+    return shifted.selectExpr(*rows.columns, f"row_id + shift AS {name}")
+
+
+def _shift_in_groups(placed: DataFrame, pieces: DataFrame, by: Sequence[str]) -> DataFrame:
     rows_so_far = F.sum("n_rows").over(Window.partitionBy(*by).orderBy("part"))
     shifts = pieces.select(*by, "part", (rows_so_far - F.col("last_row_id")).alias("shift"))
-    numbered = placed.join(shifts if by else F.broadcast(shifts), [*by, "part"])
-    return numbered.select(*rows.columns, F.expr(f"row_id + shift AS {name}"))
+    return placed.join(shifts, [*by, "part"])
+
+
+def _shift_overall(placed: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Here there is one piece per partition, so the shifts fit in a literal."""
+    shifts, rows_so_far = {0: 0}, 0
+    for part, n_rows, last_row_id in sorted(pieces.collect()):
+        rows_so_far += n_rows
+        shifts[part] = rows_so_far - last_row_id
+    by_part = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts) + 1))
+    return placed.selectExpr("*", f"array({by_part})[int(part)] AS shift")

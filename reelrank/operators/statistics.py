@@ -1,6 +1,5 @@
 """Popularity, averages and charts. Ratings are always reduced before they are joined or ranked."""
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,7 @@ from reelrank.execution import materialize
 from reelrank.functions.scores import comparable, finite
 from reelrank.functions.terms import GENRE_LABELS
 from reelrank.functions.times import UTC, day_of, month_before, year_month
-from reelrank.operators.joins import lookup_narrow
+from reelrank.operators.joins import lookup_narrow, stacked
 from reelrank.operators.ranking import best_first, number_rows, top_k
 
 CHART_LENGTH = 10
@@ -34,7 +33,7 @@ def totals(ratings: DataFrame, *by: str) -> DataFrame:
 
 def add_totals(parts: Sequence[DataFrame], *by: str) -> DataFrame:
     """Sum every other column of ``parts`` per group. What a part lacks counts as zero."""
-    rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    rows = stacked(parts)
     sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in rows.columns if name not in by]
     return rows.groupBy(*by).agg(*sums)
 

@@ -28,5 +28,7 @@ MOVIE_FACTORS = "mid bigint, features array<double>"
 USER_FACTORS = "uid bigint, features array<double>"
 
 LINES = "line_no bigint, value string"
+# The columns that order the lines of a delivery. Only lines of text files have the first.
+LINE_POSITION = ("file", "line_no")
 LOG_RECORDS = "seq bigint, key string, value string, arrived_at timestamp"
 MESSAGES = "seq bigint, value binary, arrived_at timestamp"

@@ -85,6 +85,14 @@ def test_a_catalogue_can_be_merged_in_place_and_again(spark, tmp_path, output):
     assert changes() == ["kept", "unchanged", "unchanged", "unchanged"]
 
 
+def test_the_last_line_of_the_last_file_wins(spark, tmp_path, output):
+    write_lines(tmp_path / "delivery" / "a.txt", ["1^First^^^^^^^^", "1^Second^^^^^^^^"])
+    write_lines(tmp_path / "delivery" / "b.txt", ["1^Third^^^^^^^^"])
+    empty = write_table(tmp_path / "movies", [], schemas.MOVIES)
+    delivery = Table(str(tmp_path / "delivery"), "text")
+    assert loading.merge_catalogue(spark, empty, delivery, output).first()["name"] == "Third"
+
+
 def test_an_older_line_never_replaces_a_newer_rating(spark, tmp_path, output):
     loading.load_ratings(spark, write_lines(tmp_path / "old", ["1,1,5,20", "1,2,5,20"]), output)
     delivery = write_lines(tmp_path / "new", ["1,1,1,10", "1,2,1,20"])

@@ -16,7 +16,7 @@ from reelrank.sources.upserts import UpsertTable
 from tests.support import frame, plan_of, tuples, write_lines
 
 
-def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
+def test_the_lines_of_each_file_are_numbered_across_splits(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 301)]
     write_lines(tmp_path / "a.txt", lines[:40])
     write_lines(tmp_path / "b.txt", lines[40:])
@@ -24,7 +24,8 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", 500)
     session.conf.set("spark.sql.files.openCostInBytes", 1)
     numbered = read_lines(session, Table(str(tmp_path), "text"))
-    assert tuples(numbered) == list(enumerate(lines, 1))
+    expected = [*enumerate(lines[:40], 1), *enumerate(lines[40:], 1)]
+    assert [row[1:] for row in tuples(numbered)] == expected
     assert "Join" not in plan_of(numbered.select("value"))
 
 
@@ -82,6 +83,11 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in spark.sparkContext.getCheckpointDir()
 
 
+def test_preferred_settings_yield_to_given_ones(spark):
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
