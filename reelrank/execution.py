@@ -53,8 +53,11 @@ def fits_broadcast(n_bytes: int) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
-    """Mark narrow ``rows``, of which there are at most ``size``, for broadcast if that is safe."""
-    return F.broadcast(rows) if fits_broadcast(size * NARROW_ROW_BYTES) else rows
+    """Mark narrow ``rows``, of which there are at most ``size``, for broadcast if that is safe.
+
+    Otherwise a merge join is asked for, because Spark's own estimate of derived rows can be low.
+    """
+    return F.broadcast(rows) if fits_broadcast(size * NARROW_ROW_BYTES) else rows.hint("merge")
 
 
 def core_count(spark: SparkSession) -> int:

@@ -53,7 +53,8 @@ def lookup(
     copies = table.join(broadcast_if_small(salts, n_keys), key).selectExpr(
         *table.columns, "explode(sequence(0L, n_salts - 1)) AS salt"
     )
-    return salted.join(copies.repartition(width, key, "salt"), [key, "salt"], how).drop("salt")
+    spread_copies = copies.repartition(width, key, "salt").hint("merge")
+    return salted.join(spread_copies, [key, "salt"], how).drop("salt")
 
 
 def lookup_narrow(scan: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:

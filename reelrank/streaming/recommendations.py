@@ -13,6 +13,7 @@ from reelrank import schemas
 from reelrank.execution import in_parallel, materialize
 from reelrank.operators import lists, recent, rescoring
 from reelrank.operators.candidates import Histories, unseen_candidates
+from reelrank.operators.joins import stacked
 from reelrank.operators.neighbours import NeighbourIndex
 from reelrank.operators.ranking import top_k
 from reelrank.operators.records import RECENT_ENTRY
@@ -64,7 +65,8 @@ def serve(
         of_users = batch.having("uid")
         exported = recent.exported_by_user(serving.recent_lists.read(spark, schemas.RECENT_LISTS))
         entries = RECENT_ENTRY.well_formed(recent.first_entries(of_users(exported), scoring.recent))
-        seen = of_users(serving.ratings.read(spark, schemas.RATINGS))
+        rated = serving.ratings.read(spark, schemas.RATINGS).select("uid", "mid")
+        seen = materialize(of_users(rated))
         table.upsert(scorer.lists(batch.rows, entries, seen), batch.id)
 
     if new_only:
@@ -128,21 +130,19 @@ def serve_with_live_history(
         carried = newest.read(spark, before=batch.id, only=of_users)
         events = carried.selectExpr("uid", "inline(recs)").union(batch.rows.select("uid", *entry))
         kept = lists.nest(recent.newest_ratings(events, scoring.recent), ["uid"], entry)
-        in_parallel(
+        stored, *_ = in_parallel(
             spark,
+            lambda: materialize(of_users(ratings.read(spark, schemas.RATINGS))),
             lambda: newest.upsert(kept, batch.id),
             lambda: rated.upsert(batch.rows.select("uid", "mid").distinct(), batch.id),
         )
-        kept = newest.changes(spark, batch.id)
-        stored = of_users(ratings.read(spark, schemas.RATINGS))
-        history = stored.unionByName(
-            kept.selectExpr("uid", "inline(recs)"), allowMissingColumns=True
-        )
+        written = newest.changes(spark, batch.id)
+        history = stacked([stored, written.selectExpr("uid", "inline(recs)")])
         latest = recent.newest_ratings(history, scoring.recent)
         seen = stored.select("uid", "mid").union(
             rated.read(spark, before=batch.id + 1, only=of_users)
         )
-        triggers = kept.selectExpr("uid", "recs[0].mid AS mid")
+        triggers = written.selectExpr("uid", "recs[0].mid AS mid")
         table.upsert(scorer.lists(triggers, latest, seen), batch.id)
 
     stream, quarantine = read_events(spark, messages, name, output, run)

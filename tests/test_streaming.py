@@ -149,10 +149,19 @@ def test_a_running_job_switches_to_a_whole_new_neighbour_table(spark, send, serv
     assert tuples(list_rows(job.read(), "neighbours_version")) == [(7, 1, 30, 3.6, 2)]
 
 
-def test_a_plain_text_log_is_served(spark, tmp_path, serving, output, run):
-    log = write_lines(tmp_path / "app.log", ["INFO hello", "INFO MOVIE_RATING_PREFIX: 7|10|4.0|1"])
-    job = recommendations.serve_from_log(spark, log, output.table("payloads"), serving, output, run)
-    assert tuples(list_rows(job.result())) == LIST_AFTER_RATING_10
+def test_a_plain_text_log_is_served_continuously(spark, tmp_path, serving, output, run):
+    write_lines(tmp_path / "log" / "1.log", ["INFO hello"])
+    log, payloads = Table(str(tmp_path / "log"), "text"), output.table("payloads")
+    continuous = dataclasses.replace(run, trigger_seconds=0.1)
+    job = recommendations.serve_from_log(spark, log, payloads, serving, output, continuous)
+    try:
+        job.catch_up()
+        write_lines(tmp_path / "2.log", ["INFO MOVIE_RATING_PREFIX: 7|10|4.0|1"])
+        (tmp_path / "2.log").rename(tmp_path / "log" / "2.log")
+        job.catch_up()
+    finally:
+        job.stop()
+    assert tuples(list_rows(job.read())) == LIST_AFTER_RATING_10
 
 
 def test_a_table_is_not_continued_under_other_checkpoints(spark, tmp_path, send, output, run):

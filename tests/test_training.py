@@ -6,6 +6,7 @@ import logging
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.recommendation import ALS
 
 from reelrank import schemas
@@ -92,6 +93,12 @@ def test_the_seed_alone_decides_the_model(spark, ratings):
     assert not np.allclose(fitted(stored, 2)[0], first[0])
 
 
+def test_a_score_that_overflows_fails_the_fit(spark, tmp_path, output):
+    huge = write_table(tmp_path / "ratings", [(1, 1, 1e60, 0)], schemas.RATINGS)
+    with pytest.raises(PythonException, match="too large"):
+        training.train_model(spark, huge, output, QUICK)
+
+
 def test_held_out_error_is_as_low_as_that_of_spark_ml(spark, ratings):
     scored = ratings.read(spark, schemas.RATINGS).where("score < 99")
     narrow = scored.selectExpr("shiftright(uid, 32) AS uid", "mid", "score")
