@@ -30,6 +30,12 @@ class NeighbourIndex:
         )
         return cls(*materialize_counted(records, f"{NARROW_ROW_BYTES} + 16L * size(mids)"))
 
+    def above(self, threshold: float) -> "NeighbourIndex":
+        """The index of only the entries whose similarity is above ``threshold``."""
+        kept = self.records.withColumn("sims", F.expr(f"filter(sims, sim -> sim > {threshold}D)"))
+        records = kept.withColumn("mids", F.expr("slice(mids, 1, size(sims))"))
+        return NeighbourIndex(records, self.n_bytes)
+
     def attach(self, rows: DataFrame, key: str) -> DataFrame:
         """Join rows with the ``first_rank, mids, sims`` of the movie in their column ``key``."""
         return lookup(rows, self.records.withColumnRenamed("mid", key), key, self.n_bytes)
