@@ -10,6 +10,7 @@ ArrowColumn = pa.Array | pa.ChunkedArray
 
 _WIDEST_UNROLLED = 128
 _RUN_LENGTH = 10
+_PAIRS_AT_ONCE = 1_024
 
 
 def is_usable(name: str, width: int) -> Column:
@@ -45,6 +46,14 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def paired_dots(
+    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+) -> np.ndarray:
+    """Dot products of chosen rows. Unlike a matrix product's, they are symmetric to the bit."""
+    runs = (slice(at, at + _PAIRS_AT_ONCE) for at in range(0, len(left_rows), _PAIRS_AT_ONCE))
+    return np.concatenate([(left[left_rows[run]] * right[right_rows[run]]).sum(1) for run in runs])
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row at length one, however large or small its values. Zero rows stay zero."""
     peak = np.abs(matrix).max(axis=1, keepdims=True)

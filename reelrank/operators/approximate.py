@@ -76,7 +76,7 @@ def top_product_lists(users: DataFrame, items: DataFrame, limit: int, recall: fl
     if shortlists.sizes.max() > tiles.PANEL_SIZE:
         found = tiles.merge_lists(found, selection)
     found = materialize(found)
-    unserved = materialize(users.join(found, "id", "left_anti"))
+    unserved = materialize(users.join(found, "id", "anti"))
     if unserved.isEmpty():
         return found
     return found.unionByName(dense_search.search(unserved, items, selection))

@@ -69,8 +69,8 @@ def two_way_edges(neighbours: DataFrame) -> DataFrame:
 def prune(neighbours: DataFrame, movies: DataFrame) -> DataFrame:
     """The lists without the movies that the catalogue lacks, as owners or as entries."""
     known = movies.select("mid").distinct()
-    kept = edges(neighbours.join(known, "mid", "left_semi")).join(
-        known.toDF("other_mid"), "other_mid", "left_semi"
+    kept = edges(neighbours.join(known, "mid", "semi")).join(
+        known.toDF("other_mid"), "other_mid", "semi"
     )
     ends = "nvl(first_rank, 1) - 1 + size(recs)"
     longest = neighbours.selectExpr(f"nvl(max({ends}), 0)").first()[0]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelrank import schemas
 from reelrank.execution import core_count, materialize, shuffle_width
 from reelrank.functions.scores import DECIMALS, TIE_MARGIN
-from reelrank.functions.vectors import to_matrix, unit_rows
+from reelrank.functions.vectors import paired_dots, to_matrix, unit_rows
 from reelrank.operators import lists
 
 # The expected numbers of items and of queries in the largest tile.
@@ -159,8 +159,11 @@ def _score_tile(rows: pa.Table, selection: Selection) -> Iterator[pa.RecordBatch
         block = query_matrix[top : top + _BLOCK_ROWS]
         found = _contenders(block, item_matrix, barred[:, first:last] - [[top], [0]], selection)
         row, column, score = _wanted(found, selection)
-        if len(row):
-            yield _as_lists(query_ids[top + row], item_ids[column], score)
+        if not len(row):
+            continue
+        if selection.cosine and not selection.rounded:
+            score = paired_dots(block, row, item_matrix, column)
+        yield _as_lists(query_ids[top + row], item_ids[column], score)
 
 
 def _barred_pairs(

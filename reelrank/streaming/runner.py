@@ -40,7 +40,7 @@ def narrowed_to(keys: DataFrame, size: int) -> Callable[[DataFrame], DataFrame]:
         ids = ", ".join(sorted({f"{row[0]}L" for row in keys.collect()})) or "NULL"
         return lambda rows: rows.where(f"{keys.columns[0]} IN ({ids})")
     wanted = F.broadcast(keys) if fits_broadcast(size * NARROW_ROW_BYTES) else keys.distinct()
-    return lambda rows: rows.join(wanted, keys.columns, "left_semi")
+    return lambda rows: rows.join(wanted, keys.columns, "semi")
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ def keep_search_tags(
 
     def update(batch: Batch) -> None:
         earlier = known.read(spark, before=batch.id, only=batch.having("mid"))
-        unknown = batch.rows.distinct().join(earlier, ["mid", "tag"], "left_anti")
+        unknown = batch.rows.distinct().join(earlier, ["mid", "tag"], "anti")
         known.upsert(unknown.selectExpr("*", "true AS added"), batch.id)
         changed = narrowed_to(known.changes(spark, batch.id).select("mid"), batch.size)
         rolled_up = (

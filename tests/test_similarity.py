@@ -83,6 +83,13 @@ def test_a_cosine_of_exactly_the_threshold_is_no_neighbour(spark, scale):
     ]
 
 
+def test_a_pair_has_the_very_same_cosine_both_ways(spark):
+    movies = vectors(spark, clustered(1_303, 0.6, width=50)).toDF("mid", "features")
+    rows = lists.neighbour_rows(factors.similar_movies(movies)).drop("rank").toArrow()
+    found = {(a, b): sim for a, b, sim in zip(*rows.to_pydict().values())}
+    assert found and all(found[b, a] == sim for (a, b), sim in found.items())
+
+
 def test_only_positive_predictions_are_listed(spark):
     users = frame(spark, [(1, [1, 0]), (2, [0, -1])], schemas.USER_FACTORS)
     model = factors.FactorModel(users, frame(spark, MOVIES, schemas.MOVIE_FACTORS), 2)
