@@ -1,13 +1,9 @@
 """Work on published neighbour tables, whose records are ``mid, first_rank, recs``."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.execution import NARROW_ROW_BYTES, fill_cores, materialize_counted
 from reelrank.operators import components, lists
-from reelrank.operators.joins import lookup
 
 # Movies are neighbours when their cosine is above this.
 SIMILAR_ABOVE = 0.6
@@ -15,32 +11,6 @@ SIMILAR_ABOVE = 0.6
 FAMILY_ABOVE = 0.9
 
 
-@dataclass(frozen=True)
-class NeighbourIndex:
-    """A neighbour table prepared for lookups: sorted once, measured, and held as plain arrays."""
-
-    records: DataFrame
-    n_bytes: int
-
-    @classmethod
-    def of(cls, neighbours: DataFrame) -> "NeighbourIndex":
-        """Prepare a stored neighbour table."""
-        records = in_order(fill_cores(neighbours)).selectExpr(
-            "mid", "nvl(first_rank, 1) AS first_rank", "recs.mid AS mids", "recs.score AS sims"
-        )
-        return cls(*materialize_counted(records, f"{NARROW_ROW_BYTES} + 16L * size(mids)"))
-
-    def above(self, threshold: float) -> "NeighbourIndex":
-        """The index of only the entries whose similarity is above ``threshold``."""
-        kept = self.records.withColumn("sims", F.expr(f"filter(sims, sim -> sim > {threshold}D)"))
-        records = kept.withColumn("mids", F.expr("slice(mids, 1, size(sims))"))
-        return NeighbourIndex(records, self.n_bytes)
-
-    def attach(self, rows: DataFrame, key: str) -> DataFrame:
-        """Join rows with the ``first_rank, mids, sims`` of the movie in their column ``key``."""
-        return lookup(rows, self.records.withColumnRenamed("mid", key), key, self.n_bytes)
-
-
 def edges(neighbours: DataFrame) -> DataFrame:
     """``mid, other_mid, sim``: one row per list entry."""
     return neighbours.selectExpr("mid", "inline(recs) AS (other_mid, sim)")

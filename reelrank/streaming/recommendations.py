@@ -14,7 +14,7 @@ from reelrank.execution import in_parallel, materialize
 from reelrank.operators import lists, recent, rescoring
 from reelrank.operators.candidates import Histories, unseen_candidates
 from reelrank.operators.joins import stacked
-from reelrank.operators.neighbours import NeighbourIndex
+from reelrank.operators.neighbour_index import NeighbourIndex
 from reelrank.operators.ranking import top_k
 from reelrank.operators.records import RECENT_ENTRY
 from reelrank.operators.rescoring import Scoring

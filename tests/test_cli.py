@@ -1,6 +1,8 @@
 """The command line."""
 
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
@@ -53,3 +55,8 @@ def test_jobs_can_be_chained_through_their_tables(spark, tmp_path, command):
 def test_a_ready_made_query_can_be_shown(command, capsys):
     command(f"query --name rating_summary --data-dir {sample_data('sf0.001')}")
     assert "n_ratings" in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == set(cli.query_functions())

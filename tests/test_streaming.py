@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from reelrank import schemas
 from reelrank.cli import query_functions
+from reelrank.operators import candidates, lists, neighbour_index, tiles
 from reelrank.operators.als import AlsSettings
 from reelrank.plans import chains, training
 from reelrank.queries import live, live_sql
@@ -190,7 +191,13 @@ def test_a_failed_query_stops_the_whole_job(spark, tmp_path, send, serving, outp
     assert not any(query.isActive for query in job.queries)
 
 
-def test_the_whole_system_serves_from_its_own_tables(spark, tmp_path, odd_dir, monkeypatch):
+@pytest.mark.parametrize("paged", [False, True])
+def test_the_whole_system_serves_from_its_own_tables(spark, tmp_path, odd_dir, monkeypatch, paged):
+    if paged:
+        monkeypatch.setattr(lists, "PAGE_SIZE", 32)
+        monkeypatch.setattr(tiles, "PANEL_SIZE", 32)
+        monkeypatch.setattr(candidates, "SHORT_HISTORY", 10)
+        monkeypatch.setattr(neighbour_index, "SHORT_LIST", 10)
     data = DataFolder(spark, odd_dir)
     inputs = data.movie_lines, data.rating_lines, data.tag_lines, data.log, data.recent_lists
     outputs = data.output, data.search_export, data.payloads, data.progress
