@@ -49,3 +49,9 @@ def plot_terms(text: Column) -> Column:
 def tag_term(tag: Column) -> Column:
     """A whole tag as one term: trimmed and lower-cased, or null if nothing is left."""
     return F.nullif(F.lower(trimmed(tag)), F.lit(""))
+
+
+def fingerprint(*names: str) -> Column:
+    """An aggregate that folds any number of distinct rows into 128 bits, whatever their order."""
+    halves = (f"bit_xor(xxhash64({half}, {', '.join(names)}))" for half in (1, 2))
+    return F.expr(f"struct({', '.join(halves)})")

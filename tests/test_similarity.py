@@ -146,12 +146,22 @@ def test_a_few_copies_among_many_vectors_are_estimated_well(spark):
     assert n_pairs == pytest.approx(300 * 299, rel=0.05)
 
 
-@pytest.mark.parametrize("limit", [None, 5])
-def test_a_crowd_under_one_term_is_searched_exactly(spark, monkeypatch, limit):
+def crowd_under_one_term():
     random = np.random.default_rng(0)
     matrix = random.integers(1, 4, (600, 400)) * (random.random((600, 400)) < 0.008)
     matrix[::2, 0] = random.integers(1, 12, 300)
-    matrix = matrix[matrix.any(axis=1)]
+    return matrix[matrix.any(axis=1)]
+
+
+def near_copies():
+    return np.hstack([np.full((300, 1), 5), np.eye(300)])
+
+
+@pytest.mark.parametrize(
+    ("crowd", "limit"), [(crowd_under_one_term, None), (crowd_under_one_term, 5), (near_copies, 5)]
+)
+def test_a_crowd_under_one_term_is_searched_exactly(spark, monkeypatch, crowd, limit):
+    matrix = crowd()
     frequencies = np.count_nonzero(matrix, axis=0)
     rows = [(a, b, frequencies[b], float(matrix[a, b])) for a, b in zip(*matrix.nonzero())]
     weights = frame(spark, rows, "id bigint, term bigint, df bigint, weight double")
