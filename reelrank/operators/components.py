@@ -1,8 +1,8 @@
 """Connected components by alternating star operations.
 
 The number of passes grows with the logarithm of a component's size, not with the length of its
-chains, and each is an aggregate and a join, so a hub is never handled by one task. See Kiveris et
-al., "Connected components in MapReduce and beyond", SoCC 2014.
+chains. Each is made of minima and joins, so a hub's links are never gathered. See Kiveris et al.,
+"Connected components in MapReduce and beyond", SoCC 2014.
 """
 
 import itertools

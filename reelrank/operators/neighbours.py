@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators import components, lists
+from reelrank.operators.joins import lookup_narrow
 
 # Movies are neighbours when their cosine is above this.
 SIMILAR_ABOVE = 0.6
@@ -67,7 +68,8 @@ def families(neighbours: DataFrame, threshold: float = FAMILY_ABOVE) -> DataFram
     links = edges(neighbours).where(F.col("sim") > threshold).select("mid", "other_mid")
     roots = components.smallest_connected(links).toDF("mid", "group_id")
     sizes = roots.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    grouped = movies.join(roots, "mid", "left").selectExpr("mid", "nvl(group_id, mid) AS group_id")
-    return grouped.join(sizes, "group_id", "left").selectExpr(
-        "mid", "group_id", "nvl(group_size, 1) AS group_size"
+    namesakes = sizes.selectExpr("*", "group_id AS mid")
+    linked = lookup_narrow(roots, sizes, "group_id").unionByName(namesakes)
+    return movies.join(linked, "mid", "left").selectExpr(
+        "mid", "nvl(group_id, mid) AS group_id", "nvl(group_size, 1) AS group_size"
     )
