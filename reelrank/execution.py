@@ -23,19 +23,27 @@ class Counted(NamedTuple):
     size: int
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
+def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they survive the loss of executors.
+
+    ``free_shuffles`` gives back the disk of their shuffles now, not at the next garbage collection.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(work_folder(spark))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if free_shuffles:
+        rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
 
 
-def materialize_counted(rows: DataFrame, size_of_row: str = "1") -> Counted:
+def materialize_counted(
+    rows: DataFrame, size_of_row: str = "1", free_shuffles: bool = False
+) -> Counted:
     """Materialize ``rows`` and, in the same pass, count them or add up their sizes."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"nvl(sum({size_of_row}), 0) AS size")))
-    return Counted(stored, observation.get["size"])
+    observed = rows.observe(observation, F.expr(f"nvl(sum({size_of_row}), 0) AS size"))
+    return Counted(materialize(observed, free_shuffles), observation.get["size"])
 
 
 @contextmanager
