@@ -1,8 +1,8 @@
 """Connected components by alternating star operations.
 
 The number of passes grows with the logarithm of a component's size, not with the length of its
-chains. Each is made of minima and joins, so a hub's links are never gathered. See Kiveris et al.,
-"Connected components in MapReduce and beyond", SoCC 2014.
+chains. Each is made of minima and salted lookups, so a hub's links are never gathered. See Kiveris
+et al., "Connected components in MapReduce and beyond", SoCC 2014.
 """
 
 import itertools
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.execution import materialize
+from reelrank.operators.joins import lookup_narrow
 
 # Arrow batches of links that a task collapses together.
 _BATCHES_AT_ONCE = 200
@@ -26,21 +27,21 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     """
     pointers = materialize(_collapsed(links.toDF("node", "root")))
     while not _is_settled(pointers):
-        pointers = materialize(_collapsed(_small_star(_large_star(pointers))))
+        pointers = materialize(_collapsed(_small_star(materialize(_large_star(pointers)))))
     return pointers
 
 
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node around it."""
     lowest = pointers.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    moved = pointers.join(lowest, "root", "left")
+    moved = lookup_narrow(pointers, lowest, "root", "left")
     return moved.selectExpr("node", "nvl(lowest, root) AS root").distinct()
 
 
 def _small_star(pointers: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     lowest = pointers.groupBy("node").agg(F.expr("min(root) AS lowest"))
-    moved = pointers.join(lowest, "node")
+    moved = lookup_narrow(pointers, lowest, "node")
     return moved.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
