@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.execution import materialize
+from reelrank.execution import materialize, materialize_counted
 from reelrank.operators.joins import lookup_narrow
 
-# Arrow batches of links that a task collapses together.
+# Links that a task collapses, and the most Arrow batches of them that it holds at once.
+LINKS_PER_TASK = 500_000
 _BATCHES_AT_ONCE = 200
 
 
@@ -25,9 +26,9 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
     ``links`` has two ``bigint`` columns, and their direction does not matter.
     """
-    pointers = materialize(_collapsed(links.toDF("node", "root")))
+    pointers = _collapsed(links.toDF("node", "root"))
     while not _is_settled(pointers):
-        pointers = materialize(_collapsed(_small_star(materialize(_large_star(pointers)))))
+        pointers = _collapsed(_small_star(materialize(_large_star(pointers))))
     return pointers
 
 
@@ -53,7 +54,7 @@ def _is_settled(pointers: DataFrame) -> bool:
 
 
 def _collapsed(pointers: DataFrame) -> DataFrame:
-    """Before any shuffle, collapse what is connected within a bounded run of rows."""
+    """Collapse, by union-find, what is connected within a full but bounded run of rows."""
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while run := list(itertools.islice(batches, _BATCHES_AT_ONCE)):
@@ -63,7 +64,9 @@ def _collapsed(pointers: DataFrame) -> DataFrame:
             moved = root != np.arange(len(ids))
             yield pa.record_batch({"node": ids[moved], "root": ids[root[moved]]})
 
-    return pointers.mapInArrow(collapse, "node bigint, root bigint")
+    pointers, size = materialize_counted(pointers)
+    runs = pointers.coalesce(1 + size // LINKS_PER_TASK)
+    return materialize(runs.mapInArrow(collapse, "node bigint, root bigint"))
 
 
 def _local_roots(n_nodes: int, ends: np.ndarray) -> np.ndarray:
