@@ -53,7 +53,7 @@ def similar_lists(vectors: DataFrame, threshold: float, recall: float) -> DataFr
     found = lists.unnest(tiles.score_tiles(routed, placed, selection))
     both_ways = found.selectExpr("stack(2, id, mid, mid, id) AS (id, mid)", "score")
     pairs = both_ways.groupBy("id", "mid").agg(F.expr("max(score) AS score"))
-    return lists.whole_lists(pairs, "id", size)
+    return lists.whole_lists(pairs, "id")
 
 
 def top_product_lists(users: DataFrame, items: DataFrame, limit: int, recall: float) -> DataFrame:

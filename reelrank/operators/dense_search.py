@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.execution import NARROW_ROW_BYTES, in_parallel, materialize
 from reelrank.functions.vectors import unit_rows
-from reelrank.operators import cells, tiles
+from reelrank.operators import cells, lists, tiles
 from reelrank.operators.joins import lookup
 from reelrank.operators.tiles import Placed, Selection
 
@@ -24,26 +24,28 @@ _FEW_QUERIES = 1 / 16
 
 
 def search(
-    queries: DataFrame, items: DataFrame, selection: Selection, excluded: DataFrame | None = None
+    queries: DataFrame,
+    items: DataFrame,
+    selection: Selection,
+    excluded: DataFrame | None = None,
+    cluster: bool = True,
 ) -> DataFrame:
     """The ordered list of wanted items for each query ``id`` that has any.
 
     Both sides are ``id, features`` and are read more than once. ``excluded`` holds ``id, mid``
-    pairs that must not match.
+    pairs that must not match. Without ``cluster``, all tiles are scored and vectors may be sparse.
     """
     if queries is items:
         n_queries = n_items = items.count()
     else:
         n_queries, n_items = in_parallel(items.sparkSession, queries.count, items.count)
-    if n_items > tiles.PANEL_SIZE and n_queries > tiles.PANEL_SIZE * _FEW_QUERIES:
+    if cluster and n_items > tiles.PANEL_SIZE and n_queries > tiles.PANEL_SIZE * _FEW_QUERIES:
         found = _search_cells(queries, items, n_items, selection, excluded)
     else:
         placed = _one_cell(items, n_items)
         barred = _with_item_cell(excluded, placed)
         found = tiles.score_tiles(_one_cell(queries, n_queries), placed, selection, barred)
-    if n_items > tiles.PANEL_SIZE:
-        return tiles.merge_lists(found, selection)
-    return found if selection.limit else found.selectExpr("id", "1 AS first_rank", "recs")
+    return tiles.merge_lists(found, selection) if n_items > tiles.PANEL_SIZE else found
 
 
 def _one_cell(vectors: DataFrame, size: int) -> Placed:
@@ -70,13 +72,21 @@ def _search_cells(
     centres = cells.fit_centres(unit_rows(sample) if selection.cosine else sample, n_cells)
     placed = cells.place(items, centres, selection.cosine)
     barred = _with_item_cell(excluded, placed)
-    cones = _Cones(centres, placed.rows, selection.cosine)
+    is_symmetric = queries is items and selection.limit is None and excluded is None
+    cones = _Cones(centres, placed.rows, selection.cosine, only_later=is_symmetric)
 
     def visit_reachable(floored: DataFrame) -> DataFrame:
         routed = cells.route(floored, len(centres), cones.reachable, "floor", "visited")
         return tiles.score_tiles(routed, placed, selection, barred)
 
     floor = F.lit(float(selection.floor))
+    if is_symmetric:
+        # A pair from two cells is scored from the earlier one alone, and then mirrored.
+        starts = placed.rows.select("id", "features", floor.alias("floor"), F.expr("cell visited"))
+        across = lists.unnest(visit_reachable(starts))
+        both_ways = across.selectExpr("stack(2, id, mid, mid, id) AS (id, mid)", "score")
+        within = tiles.score_tiles(placed, placed, selection)
+        return within.union(both_ways.selectExpr("id", "array(struct(mid, score))"))
     if selection.limit is None:
         return visit_reachable(queries.withColumns({"floor": floor, "visited": F.lit(-1)}))
 
@@ -94,9 +104,10 @@ def _search_cells(
 class _Cones:
     """Per cell, the widest angle between an item and the centre, and the greatest item length."""
 
-    def __init__(self, centres: np.ndarray, items: DataFrame, cosine: bool):
+    def __init__(self, centres: np.ndarray, items: DataFrame, cosine: bool, only_later: bool):
         self._axes = unit_rows(centres)
         self._cosine = cosine
+        self._is_left_to_visit = np.greater if only_later else np.not_equal
         self._spread, self._length = np.zeros((2, len(centres)))
         extents = items.groupBy("cell").agg(F.max("angle"), F.max("length"))
         for cell, spread, length in extents.collect():
@@ -109,5 +120,5 @@ class _Cones:
         bound = np.cos(to_nearest_item) * self._length * (1 + _MARGIN)
         if not self._cosine:
             bound *= np.linalg.norm(queries, axis=1, keepdims=True)
-        unvisited = np.arange(len(self._axes)) != visited[:, None]
+        unvisited = self._is_left_to_visit(np.arange(len(self._axes)), visited[:, None])
         return unvisited & ~(bound + _MARGIN < floor[:, None])

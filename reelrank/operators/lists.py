@@ -1,8 +1,6 @@
 """Conversions between ranked rows and published lists.
 
-A list is one record whose ``recs`` column holds its entries, best first. A list without a length
-limit also has ``first_rank``: past ``PAGE_SIZE`` entries it continues in further records, so that
-no record grows with the catalogue.
+A list is one record whose ``recs`` column holds its entries, best first, however many they are.
 """
 
 from collections.abc import Sequence
@@ -10,26 +8,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.ranking import best_first, number_rows, top_k
+from reelrank.operators.ranking import best_first, top_k
 
 LIST_LENGTH = 20
-PAGE_SIZE = 65_536
 
 _ENTRY = ("mid", "score")
 
 
 def nest(ranked: DataFrame, by: Sequence[str], entry: Sequence[str] = _ENTRY) -> DataFrame:
-    """Gather rows that have a bounded ``rank`` into one list of ``entry`` columns per group."""
+    """Gather rows that have a ``rank`` into one list of ``entry`` columns per group."""
     in_order = f"sort_array(collect_list(struct(rank, struct({', '.join(entry)}) AS entry)))"
     return ranked.groupBy(*by).agg(F.expr(f"{in_order}.entry AS recs"))
 
 
 def unnest(lists: DataFrame) -> DataFrame:
     """One row per list entry: the list's own columns, the ``rank`` and the entry's fields."""
-    first_rank = "nvl(first_rank, 1)" if "first_rank" in lists.columns else "1"
-    own = [name for name in lists.columns if name not in ("recs", "first_rank")]
+    own = [name for name in lists.columns if name != "recs"]
     entries = lists.selectExpr("*", "posexplode(recs) AS (place, entry)")
-    return entries.selectExpr(*own, f"{first_rank} + place AS rank", "entry.*")
+    return entries.selectExpr(*own, "place + 1 AS rank", "entry.*")
 
 
 def neighbour_rows(lists: DataFrame) -> DataFrame:
@@ -44,12 +40,7 @@ def best_lists(scored: DataFrame, key: str, limit: int) -> DataFrame:
     return nest(top_k(scored, [key], best_first(), limit), [key])
 
 
-def whole_lists(scored: DataFrame, key: str, longest: int) -> DataFrame:
-    """The list of all ``mid, score`` rows of each ``key``, of which none has over ``longest``."""
-    if longest <= PAGE_SIZE:
-        rank = F.row_number().over(Window.partitionBy(key).orderBy(*best_first()))
-        ranked = scored.withColumn("rank", rank)
-    else:
-        ranked = number_rows(scored, best_first(), "rank", by=[key])
-    paged = ranked.selectExpr("*", f"int(rank - (rank - 1) % {PAGE_SIZE}) AS first_rank")
-    return nest(paged, [key, "first_rank"])
+def whole_lists(scored: DataFrame, key: str) -> DataFrame:
+    """The list of all ``mid, score`` rows of each ``key``."""
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*best_first()))
+    return nest(scored.withColumn("rank", rank), [key])

@@ -1,10 +1,10 @@
-"""Work on published neighbour tables, whose records are ``mid, first_rank, recs``."""
+"""Work on published neighbour tables, whose records are ``mid, recs``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators import components, lists
-from reelrank.operators.joins import lookup_narrow
+from reelrank.operators.joins import having_keys, lookup_narrow
 
 # Movies are neighbours when their cosine is above this.
 SIMILAR_ABOVE = 0.6
@@ -24,9 +24,9 @@ def in_order(neighbours: DataFrame) -> DataFrame:
 
 
 def shortened(neighbours: DataFrame, limit: int) -> DataFrame:
-    """``mid, recs``: the best entries of each list that has any, up to a page of them."""
-    first_pages = in_order(neighbours.where("nvl(first_rank, 1) = 1 AND size(recs) > 0"))
-    return first_pages.selectExpr("mid", f"slice(recs, 1, {limit}) AS recs")
+    """``mid, recs``: the best entries of each list that has any."""
+    filled = in_order(neighbours.where("size(recs) > 0"))
+    return filled.selectExpr("mid", f"slice(recs, 1, {limit}) AS recs")
 
 
 def two_way_edges(neighbours: DataFrame) -> DataFrame:
@@ -39,14 +39,9 @@ def two_way_edges(neighbours: DataFrame) -> DataFrame:
 
 def prune(neighbours: DataFrame, movies: DataFrame) -> DataFrame:
     """The lists without the movies that the catalogue lacks, as owners or as entries."""
-    known = movies.select("mid").distinct()
-    kept = edges(neighbours.join(known, "mid", "semi")).join(
-        known.toDF("other_mid"), "other_mid", "semi"
-    )
-    ends = "nvl(first_rank, 1) - 1 + size(recs)"
-    longest = neighbours.selectExpr(f"nvl(max({ends}), 0)").first()[0]
-    scored = kept.selectExpr("mid AS owner", "other_mid AS mid", "sim AS score")
-    return lists.whole_lists(scored, "owner", longest).withColumnRenamed("owner", "mid")
+    entries = having_keys(neighbours, movies, "mid").selectExpr("mid AS owner", "inline(recs)")
+    kept = having_keys(entries, movies, "mid")
+    return lists.whole_lists(kept, "owner").withColumnRenamed("owner", "mid")
 
 
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.execution import core_count, materialize, shuffle_width
+from reelrank.execution import core_count, shuffle_width
 from reelrank.functions.scores import DECIMALS, TIE_MARGIN
+from reelrank.functions.sparse_rows import SparseRows
 from reelrank.functions.vectors import paired_dots, to_matrix, unit_rows
 from reelrank.operators import lists
 
 # The expected numbers of items and of queries in the largest tile.
-PANEL_SIZE = lists.PAGE_SIZE
+PANEL_SIZE = 65_536
 BAND_SIZE = 65_536
 
 _SMALLEST_BAND = 256
@@ -34,6 +35,7 @@ _ITEM, _QUERY, _EXCLUSION = range(3)
 
 # The rows, columns and scores of some entries of a tile.
 _Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+_Matrix = np.ndarray | SparseRows
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,10 @@ class Selection:
 
 @dataclass(frozen=True)
 class Placed:
-    """Vectors as rows of ``cell, id, features``, and the number of rows in each cell."""
+    """Vectors as rows of ``cell, id, features``, and the number of rows in each cell.
+
+    Features are all values of a vector or, for dot products only, its ``term, weight`` pairs.
+    """
 
     rows: DataFrame
     sizes: np.ndarray
@@ -96,10 +101,7 @@ def merge_lists(parts: DataFrame, selection: Selection) -> DataFrame:
     """Merge the lists that a query got from several tiles into one."""
     if selection.limit:
         return lists.best_lists(lists.unnest(parts).drop("rank"), "id", selection.limit)
-    parts = materialize(parts)
-    lengths = parts.groupBy("id").agg(F.expr("sum(size(recs)) AS length"))
-    longest = lengths.selectExpr("nvl(max(length), 0)").first()[0]
-    return lists.whole_lists(lists.unnest(parts).drop("rank"), "id", longest)
+    return lists.whole_lists(lists.unnest(parts).drop("rank"), "id")
 
 
 class _Grid:
@@ -150,7 +152,8 @@ def _score_tile(rows: pa.Table, selection: Selection) -> Iterator[pa.RecordBatch
     if not items.num_rows or not queries.num_rows:
         return
     item_ids, query_ids = items["id"].to_numpy(), queries["id"].to_numpy()
-    item_matrix, query_matrix = to_matrix(items["features"]), to_matrix(queries["features"])
+    unpack = SparseRows.of if pa.types.is_struct(rows["features"].type.value_type) else to_matrix
+    item_matrix, query_matrix = unpack(items["features"]), unpack(queries["features"])
     if selection.cosine:
         item_matrix, query_matrix = unit_rows(item_matrix), unit_rows(query_matrix)
     barred = _barred_pairs(query_ids, item_ids, exclusions, selection.skip_self)
@@ -182,7 +185,7 @@ def _barred_pairs(
 
 
 def _contenders(
-    queries: np.ndarray, items: np.ndarray, barred: np.ndarray, selection: Selection
+    queries: _Matrix, items: _Matrix, barred: np.ndarray, selection: Selection
 ) -> _Entries:
     """A superset of the wanted entries. Those of one row come in the order of their columns.
 
@@ -195,7 +198,8 @@ def _contenders(
     cut = np.full((len(queries), 1), selection.floor)
     found = []
     for number, left in enumerate(range(0, len(items), width), 1):
-        scores = queries @ items[left : left + width].T
+        block = items[left : left + width]
+        scores = queries.products(block) if isinstance(block, SparseRows) else queries @ block.T
         row, column = barred[:, (left <= barred[1]) & (barred[1] < left + width)]
         scores[row, column - left] = -np.inf
         if limit:

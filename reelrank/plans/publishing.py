@@ -26,8 +26,7 @@ def publish_neighbours(lists: DataFrame, table: Table) -> DataFrame:
 
 
 def _counted(lists: DataFrame, table: Table, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    starts_list = "first_rank = 1" if "first_rank" in lists.columns else "true"
     observation = Observation()
-    written = write(lists.observe(observation, F.expr(f"count_if({starts_list}) AS n_lists")))
+    written = write(lists.observe(observation, F.expr("count(*) AS n_lists")))
     log.info("Published %d lists to %s", observation.get["n_lists"], table.path)
     return written

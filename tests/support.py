@@ -5,6 +5,7 @@ import importlib.util
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -21,6 +22,8 @@ from reelrank.sources.tables import Table
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at a scale such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -74,6 +77,24 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """After the block, the number of rows that its stages ``read`` and ``shuffled``."""
+    context = spark.sparkContext._jsc.sc()
+
+    def jobs() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        return set(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+
+    work, earlier = {}, jobs()
+    yield work
+    tracker = spark.sparkContext.statusTracker()
+    ids = {stage for job in jobs() - earlier for stage in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(n) for n in ids if tracker.getStageInfo(n)]
+    work["read"] = sum(stage.inputRecords() for stage in stages)
+    work["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def data_files(table: Table) -> list[Path]:
     """The Parquet files of a table, in the order in which they were partitioned."""
     return sorted(Path(table.path).glob("part-*.parquet"))

@@ -17,10 +17,11 @@ from reelrank.operators import (
 from reelrank.operators.tiles import Selection
 from reelrank.plans import content as content_jobs
 from reelrank.plans import loading
+from reelrank.plans.publishing import publish_neighbours
 from reelrank.queries import content as content_queries
 from reelrank.queries import content_sql
 from tests.examples import write_delivery
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from tests.support import assert_same_rows, frame, measured, run_sql, tuples, write_table
 
 MOVIES = [(1, [1, 0]), (2, [3, 4]), (3, [4, 3]), (4, [-1, 0]), (5, [0, 0]), (6, [2, 0])]
 
@@ -120,6 +121,34 @@ def test_distant_cells_are_passed_over_without_loss(spark, monkeypatch, pairs_sc
     assert sum(pairs_scored) < 0.4 * scores.size
 
 
+def test_a_self_join_scores_each_pair_about_once(spark, monkeypatch, pairs_scored, output):
+    monkeypatch.setattr(tiles, "PANEL_SIZE", 60)
+    matrix = clustered(600, 50.0)
+    matrix[:100] = matrix[0]
+    found = factors.similar_movies(vectors(spark, matrix).toDF("mid", "features"))
+    published = publish_neighbours(found, output.table("neighbours"))
+    assert tuples(published.drop("sim")) == ranked_by_hand(cosines(matrix), 0.6)
+    assert sum(pairs_scored) < 0.56 * len(matrix) ** 2
+
+    written = spark.read.parquet(output.table("neighbours").current(spark)[1].path)
+    assert written.dtypes == [("mid", "bigint"), ("recs", "array<struct<mid:bigint,score:double>>")]
+    assert written.count() == written.select("mid").distinct().count()
+
+
+def test_a_wide_vocabulary_shuffles_about_as_much_as_a_narrow_one(spark, tmp_path, output):
+    liked = [(uid, (uid * 7 + n * 31) % 600, 5.0, 0) for uid in range(400) for n in range(8)]
+    ratings = write_table(tmp_path / "ratings", liked, schemas.RATINGS)
+    shuffled = []
+    for n_words in (200, 300):
+        genres = [(n, f"g{n % 3}|h{n % 5}" + f"|w{n}" * (n < n_words)) for n in range(600)]
+        movies = write_table(tmp_path / f"movies{n_words}", genres, "mid bigint, genres string")
+        tables = {"ratings": ratings, "movies": movies, "output": output}
+        with measured(spark) as work:
+            assert content_jobs.publish_user_lists(spark, **tables).count() == 8_000
+        shuffled.append(work["shuffled"])
+    assert 0 < shuffled[1] < 2 * shuffled[0]
+
+
 @pytest.mark.parametrize(("spread", "most_work"), [(0.4, 0.25), (50.0, 0.6)])
 def test_approximate_neighbours_look_as_far_as_needed(spark, pairs_scored, spread, most_work):
     matrix = clustered(1_500, spread)
@@ -197,7 +226,8 @@ def test_users_who_saw_the_first_movies_of_a_genre_get_later_ones(spark, odd_dir
     assert_same_rows(found, run_sql(content_sql.CONTENT_USER_RECS, odd_dir))
 
 
-def test_a_long_chain_and_a_hub_are_connected_across_partitions(spark):
+def test_a_long_chain_and_a_hub_are_connected_across_partitions(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 400)
     chain = np.random.default_rng(0).permutation(2_000).tolist()
     links = [*zip(chain, chain[1:]), *((9_999, spoke) for spoke in range(5_000, 6_000)), (-1, -1)]
     found = components.smallest_connected(frame(spark, links, "a bigint, b bigint").repartition(7))

@@ -3,10 +3,12 @@
 import pytest
 
 from reelrank import execution, schemas
-from reelrank.operators import joins, recent, statistics
+from reelrank.operators import components, joins, lists, neighbours, recent, rescoring, statistics
+from reelrank.operators.neighbour_index import NeighbourIndex
+from reelrank.operators.tfidf import Corpus
 from reelrank.sources.tables import clustered
 from reelrank.streaming.runner import narrowed_to
-from tests.support import plan_of, write_table
+from tests.support import frame, plan_of, write_table
 
 ROWS = 20_000
 
@@ -34,6 +36,54 @@ def test_a_lookup_in_a_large_table_salts_the_frequent_key(skewed, monkeypatch):
     assert largest_share(joined.where("value = -uid")) < 0.2
 
 
+@pytest.fixture
+def without_broadcasts(skewed, monkeypatch):
+    skewed.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(execution, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)
+    return skewed
+
+
+def test_the_events_of_one_light_user_are_joined_by_many_tasks(without_broadcasts, monkeypatch):
+    session, informed, with_lists = without_broadcasts.sparkSession, [], NeighbourIndex.with_lists
+
+    def recording(index, rows, depth):
+        informed.append(rows)
+        return with_lists(index, rows, depth)
+
+    monkeypatch.setattr(NeighbourIndex, "with_lists", recording)
+    similar = frame(session, [(1, [(2, 0.9), (3, 0.8)])], schemas.NEIGHBOUR_LISTS)
+    rated = without_broadcasts.selectExpr("uid", "2L AS mid").distinct()
+    assert largest_share(rescoring.event_candidates(without_broadcasts, similar, rated)) < 0.2
+    assert largest_share(informed[0].where("size(viewed) = 1")) < 0.2
+
+
+def test_a_common_term_is_weighed_by_many_tasks(without_broadcasts):
+    counts = without_broadcasts.selectExpr("seq bag", "1 n_movies", "string(uid) term", "1 tf")
+    corpus = Corpus(None, None, counts, ROWS)
+    assert largest_share(corpus.weights(corpus.fit_vocabulary())) < 0.2
+
+
+def test_the_links_of_one_family_are_joined_by_many_tasks(without_broadcasts, monkeypatch):
+    joined = []
+
+    def recording(*arguments):
+        joined.append(joins.lookup_narrow(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 1_000)
+    monkeypatch.setattr(components, "lookup_narrow", recording)
+    spokes = without_broadcasts.selectExpr("seq", "if(seq = 0, -1, 0L)")
+    assert components.smallest_connected(spokes).where("root = -1").count() == ROWS
+    assert joined and all(largest_share(rows) < 0.2 for rows in joined)
+
+
+def test_a_movie_in_most_lists_is_looked_up_by_many_tasks(without_broadcasts, monkeypatch):
+    monkeypatch.setattr(lists, "whole_lists", lambda entries, key: entries.drop("mid"))
+    stored = without_broadcasts.selectExpr("seq AS mid", "array(struct(uid AS mid, score)) AS recs")
+    assert largest_share(neighbours.prune(stored, stored.select("mid"))) < 0.2
+
+
 def test_one_users_events_are_slid_over_by_many_tasks(skewed, monkeypatch):
     monkeypatch.setattr(recent, "RUN_LENGTH", 200)
     assert largest_share(recent.with_context(skewed).where("size(recent) > 0")) < 0.2
