@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import schemas
-from reelrank.execution import fill_cores, in_parallel, materialize
+from reelrank.execution import fill_cores, in_parallel, materialize_counted
 from reelrank.operators import lists, neighbours, recent, rescoring
 from reelrank.operators.neighbours import SIMILAR_ABOVE
 from reelrank.operators.recent import RECENT_LENGTH
@@ -11,6 +11,7 @@ from reelrank.operators.records import RECENT_ENTRY
 from reelrank.operators.rescoring import SCORE_PARTS, Scoring
 from reelrank.plans.content import genre_model
 from reelrank.plans.publishing import publish_lists, publish_neighbours
+from reelrank.sources import buckets
 from reelrank.sources.tables import Store, Table
 
 
@@ -40,8 +41,10 @@ def export_recent_lists(
     spark: SparkSession, ratings: Table, output: Store, length: int = RECENT_LENGTH
 ) -> DataFrame:
     """Rebuild ``recent_lists`` from the stored history, and return the ratings that are in them."""
-    newest = materialize(recent.newest_ratings(ratings.read(spark, schemas.RATINGS), length))
-    output.table("recent_lists").replace(recent.to_exported(newest))
+    stored = ratings.read(spark, schemas.RATINGS)
+    newest, size = materialize_counted(recent.newest_ratings(stored, length))
+    table, exported = output.table("recent_lists"), recent.to_exported(newest)
+    Table.replace(*buckets.by_user(table, exported, size, "key", uid=recent.UID_OF_KEY))
     return newest.select("uid", "rank", "mid", "score", "timestamp")
 
 

@@ -80,6 +80,13 @@ def stream_recs_live_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_rows(job.result())
 
 
+def stream_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active user's current list, from ratings and recent lists that the events update."""
+    data = DataFolder(spark, data_dir)
+    job = recommendations.serve_own_state(spark, data.messages, data.serving, data.output, data.run)
+    return list_rows(job.result())
+
+
 def files_to_live_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active user's current list after running the whole system from the delivered files."""
     data = DataFolder(spark, data_dir)

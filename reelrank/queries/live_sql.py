@@ -60,6 +60,10 @@ _NEWEST_HISTORY = f"""(
     QUALIFY row_number() OVER (PARTITION BY uid ORDER BY {_NEWEST_FIRST}) <= 20)"""
 STREAM_RECS_LIVE_HISTORY = _current_lists(EVENTS, _NEWEST_FIRST, _NEWEST_HISTORY, _STORED_AND_LIVE)
 
+STREAM_LIVE_SERVICE = _current_lists(
+    EVENTS, "seq DESC", f"({STREAM_RECENT_LISTS})", f"({STREAM_RATINGS_UPSERT})"
+)
+
 STREAM_MOVIE_STATS = f"""
     SELECT mid, count(*) AS count, count(seq) AS n_live, {FINITE_MEAN} AS avg
     FROM {_STORED_AND_LIVE} GROUP BY mid"""

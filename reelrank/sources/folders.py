@@ -1,5 +1,7 @@
 """Questions about folders on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,19 @@ def complete_children(spark: SparkSession, path: str, pattern: str) -> list[str]
     return sorted(status.getPath().getParent().getName() for status in found)
 
 
+def children(spark: SparkSession, path: str, pattern: str) -> Iterator[str]:
+    """The names under ``path`` that match a glob ``pattern``, fetched as they are needed."""
+    file_system, matching = _resolve(spark, f"{path}/{pattern}")
+    return (status.getPath().getName() for status in file_system.globStatus(matching) or [])
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not yet taken."""
+    file_system, source = _resolve(spark, path)
+    if not file_system.rename(source, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -14,7 +14,11 @@ from reelrank.sources import folders
 # Formats that are plain files in a folder. Any other format names a connector.
 FILE_FORMATS = frozenset({"avro", "csv", "json", "orc", "parquet", "text"})
 
+# Names the column that partitions a table into buckets. It is no part of the table's schema.
+BUCKET_PREFIX = "bucket_of_"
+
 _VERSION_DIGITS = 8
+_FORMATS_WITH_SCHEMA = frozenset({"avro", "orc", "parquet"})
 
 
 @dataclass(frozen=True)
@@ -83,16 +87,49 @@ class Table:
 
     def labels(self, spark: SparkSession) -> set[str]:
         """The labels of all finished versions."""
-        return {name.partition("-")[2] for name in self.versions(spark)}
+        return set(map(label_of, self.versions(spark)))
+
+    def labelled(self, spark: SparkSession, label: str) -> "Table":
+        """The newest version with ``label``. For no label, that may be the unversioned rows."""
+        names = [name for name in self.versions(spark) if label_of(name) == label]
+        if label and not names:
+            raise ValueError(f"{self.path} has no version {label!r}.")
+        return self.child(names[-1]) if names else _Unversioned(**vars(self))
 
-    def _load(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        return spark.read.load(self.path or None, self.format, schema, **self.options)
+    def shape_among(self, spark: SparkSession, *schemas: str) -> str:
+        """The first of ``schemas`` whose columns the files have; missing ones would read as null.
+
+        A format that stores no schema is taken to have the first.
+        """
+        if self.format not in _FORMATS_WITH_SCHEMA:
+            return schemas[0]
+        columns = self.current(spark)[1]._load(spark, None).columns
+        for schema in schemas:
+            if set(StructType.fromDDL(schema).names) <= set(columns):
+                return schema
+        raise ValueError(f"{self.path} has the columns {columns}, not {' or '.join(schemas)}.")
+
+    def _load(self, spark: SparkSession, schema: StructType | str | None) -> DataFrame:
+        rows = spark.read.load(self.path or None, self.format, schema, **self.options)
+        return rows.drop(*(name for name in rows.columns if name.startswith(BUCKET_PREFIX)))
 
     def _overwrite(self, rows: DataFrame) -> DataFrame:
         rows.write.save(self.path or None, self.format, "overwrite", **self.options)
         return self._load(rows.sparkSession, rows.schema)
 
 
+class _Unversioned(Table):
+    """The rows that lie directly in a table's folder, whatever versions have been added since."""
+
+    def versions(self, spark: SparkSession) -> list[str]:
+        return []
+
+
+def label_of(version: str) -> str:
+    """The label in a version's name, which may be empty."""
+    return version.partition("-")[2]
+
+
 @dataclass(frozen=True)
 class Store:
     """A family of named tables that share a root, a format and options.

@@ -16,20 +16,25 @@ _OFFSET_BITS = 20
 def read_topic(spark: SparkSession, topic: Table, schema: str) -> DataFrame:
     """Every record of ``topic`` as a stream with the declared ``schema``.
 
-    Files in a format with columns hold that schema themselves. For Kafka and for text files the
-    arrival order and time come from the record's or the file's own time.
+    Files hold that schema themselves. For Kafka the arrival order comes from the record's time.
     """
     reader = spark.readStream.format(topic.format)
     if topic.format == "kafka":
         options = {"subscribe": topic.path, "startingOffsets": "earliest", **topic.options}
         return with_arrival_order(reader.options(**options).load(), schema)
-    reader = reader.options(**topic.options)
-    if topic.format == "text":
-        records = reader.load(_watched_path(spark, topic)).selectExpr(
-            "NULL AS key", "value", "0 AS offset", "_metadata.file_modification_time AS timestamp"
-        )
-        return with_arrival_order(records, schema)
-    return reader.schema(schema).load(_watched_path(spark, topic))
+    return reader.options(**topic.options).schema(schema).load(_watched_path(spark, topic))
+
+
+def read_text(spark: SparkSession, topic: Table) -> DataFrame:
+    """A stream of ``key, value, timestamp, file, split`` with the lines of text files."""
+    lines = spark.readStream.options(**topic.options).text(_watched_path(spark, topic))
+    return lines.selectExpr(
+        "string(NULL) AS key",
+        "value",
+        "_metadata.file_modification_time AS timestamp",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+    )
 
 
 def read_new_records(spark: SparkSession, topic: Table, schema: str, start: Table) -> DataFrame:
@@ -56,6 +61,11 @@ def with_arrival_order(records: DataFrame, schema: str) -> DataFrame:
     Offsets of different partitions cannot be compared, so ``seq`` goes by time first.
     """
     order = f"shiftleft(unix_millis(timestamp), {_OFFSET_BITS}) + offset % {1 << _OFFSET_BITS}"
+    return as_declared(records, schema, order)
+
+
+def as_declared(records: DataFrame, schema: str, order: str) -> DataFrame:
+    """Records of ``key, value, timestamp`` in the declared ``schema``, numbered by ``order``."""
     sources = {"seq": order, "line_no": order, "arrived_at": "timestamp"}
     return records.select(
         *(

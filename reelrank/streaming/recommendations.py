@@ -16,12 +16,21 @@ from reelrank.operators.candidates import Histories, unseen_candidates
 from reelrank.operators.joins import stacked
 from reelrank.operators.neighbour_index import NeighbourIndex
 from reelrank.operators.ranking import top_k
-from reelrank.operators.records import RECENT_ENTRY
 from reelrank.operators.rescoring import Scoring
+from reelrank.sources import buckets
 from reelrank.sources.tables import Store, Table
-from reelrank.sources.topics import read_new_records, read_topic
+from reelrank.sources.topics import read_new_records
 from reelrank.sources.upserts import UpsertTable
-from reelrank.streaming.events import read_events, split_messages
+from reelrank.streaming import user_state
+from reelrank.streaming.events import (
+    add_ratings,
+    push_recent,
+    read_events,
+    seed_ratings,
+    seed_recent_lists,
+    split_messages,
+)
+from reelrank.streaming.intake import Intake, open_topic
 from reelrank.streaming.logs import forward_payloads
 from reelrank.streaming.runner import Batch, LiveJob, StreamRun
 from reelrank.streaming.tables import open_for_writing
@@ -33,8 +42,8 @@ class ServingTables:
 
     Attributes:
         movie_neighbours: Each movie's similar movies.
-        ratings: The stored history, which tells what a user has already rated.
-        recent_lists: Each user's exported recent ratings.
+        ratings: What users have rated: a stored table, or the live table current_ratings.
+        recent_lists: Users' recent ratings: exported lists, or the live table live_recent_lists.
     """
 
     movie_neighbours: Table
@@ -59,24 +68,21 @@ def serve(
     """
     name = "live_recs"
     table = open_for_writing(spark, name, output, run)
-    scorer = _Scorer(spark, serving.movie_neighbours, scoring)
+    scorer = _Scorer(spark, serving.movie_neighbours, scoring, run)
+    rated = user_state.rated_movies(spark, serving.ratings)
+    entries = user_state.recent_entries(spark, serving.recent_lists, scoring.recent)
 
     def rescore(batch: Batch) -> None:
-        of_users = batch.having("uid")
-        exported = recent.exported_by_user(serving.recent_lists.read(spark, schemas.RECENT_LISTS))
-        entries = RECENT_ENTRY.well_formed(recent.first_entries(of_users(exported), scoring.recent))
-        rated = serving.ratings.read(spark, schemas.RATINGS).select("uid", "mid")
-        seen = materialize(of_users(rated))
-        table.upsert(scorer.lists(batch.rows, entries, seen), batch.id)
+        table.upsert(scorer.lists(batch.rows, entries(batch), materialize(rated(batch))), batch.id)
 
     if new_only:
-        stream = read_new_records(spark, messages, schemas.MESSAGES, run.state("start"))
+        stream = Intake(read_new_records(spark, messages, schemas.MESSAGES, run.state("start")), [])
     else:
-        stream = read_topic(spark, messages, schemas.MESSAGES)
-    events, quarantine = split_messages(stream, name, output, run)
+        stream = open_topic(spark, messages, schemas.MESSAGES, name, run)
+    events, sides = split_messages(stream, name, output, run)
     return LiveJob.start(
         run.handling(name, events, rescore, _last_events),
-        quarantine,
+        *sides,
         read=lambda: table.read(spark),
     )
 
@@ -102,6 +108,48 @@ def serve_from_log(
     return LiveJob(extraction.queries + scoring_job.queries, scoring_job.read)
 
 
+def serve_own_state(
+    spark: SparkSession,
+    messages: Table,
+    serving: ServingTables,
+    output: Store,
+    run: StreamRun,
+    scoring: Scoring = Scoring(),
+) -> LiveJob:
+    """The live service: events update the ratings and recent lists that ``live_recs`` comes from.
+
+    The stored ratings and the exported lists only start ``current_ratings`` and
+    ``live_recent_lists``. Each batch updates those two, and then rescores its users from them.
+    """
+    name = "live_service"
+    table, ratings, recent_lists = (
+        open_for_writing(spark, kept, output, run, name)
+        for kept in ("live_recs", "current_ratings", "live_recent_lists")
+    )
+    scorer = _Scorer(spark, serving.movie_neighbours, scoring, run)
+    in_parallel(
+        spark,
+        lambda: seed_ratings(spark, ratings, serving.ratings),
+        lambda: seed_recent_lists(spark, recent_lists, serving.recent_lists, scoring.recent),
+    )
+
+    def rescore(batch: Batch) -> None:
+        in_parallel(
+            spark,
+            lambda: add_ratings(ratings, batch),
+            lambda: push_recent(recent_lists, batch, scoring.recent),
+        )
+        newest = recent_lists.changes(spark, batch.id)
+        rated = ratings.read_users(batch.rows, batch.having("uid"), before=batch.id + 1)
+        triggers = newest.selectExpr("uid", "recs[0].mid AS mid", "recs[0].seq AS seq")
+        seen = materialize(rated.select("uid", "mid"))
+        table.upsert(scorer.lists(triggers, lists.unnest(newest), seen), batch.id)
+
+    events, sides = read_events(spark, messages, name, output, run)
+    writer = run.handling(name, events, rescore)
+    return LiveJob.start(writer, *sides, read=lambda: table.read(spark))
+
+
 def serve_with_live_history(
     spark: SparkSession,
     messages: Table,
@@ -119,7 +167,7 @@ def serve_with_live_history(
     """
     name = "history_recs"
     table = open_for_writing(spark, name, output, run)
-    scorer = _Scorer(spark, movie_neighbours, scoring)
+    scorer = _Scorer(spark, movie_neighbours, scoring, run)
     entry = ("mid", "score", "timestamp", "seq")
     entries = "array<struct<mid: bigint, score: double, timestamp: bigint, seq: bigint>>"
     newest = UpsertTable(run.state("newest_events"), f"uid bigint, recs {entries}", ("uid",))
@@ -127,12 +175,13 @@ def serve_with_live_history(
 
     def rescore(batch: Batch) -> None:
         of_users = batch.having("uid")
-        carried = newest.read(spark, before=batch.id, only=of_users)
+        carried = newest.read_users(batch.rows, of_users, before=batch.id)
         events = carried.selectExpr("uid", "inline(recs)").union(batch.rows.select("uid", *entry))
         kept = lists.nest(recent.newest_ratings(events, scoring.recent), ["uid"], entry)
+        nearby = buckets.read_for(spark, ratings, schemas.RATINGS, batch.rows)
         stored, *_ = in_parallel(
             spark,
-            lambda: materialize(of_users(ratings.read(spark, schemas.RATINGS))),
+            lambda: materialize(of_users(nearby)),
             lambda: newest.upsert(kept, batch.id),
             lambda: rated.upsert(batch.rows.select("uid", "mid").distinct(), batch.id),
         )
@@ -140,14 +189,14 @@ def serve_with_live_history(
         history = stacked([stored, written.selectExpr("uid", "inline(recs)")])
         latest = recent.newest_ratings(history, scoring.recent)
         seen = stored.select("uid", "mid").union(
-            rated.read(spark, before=batch.id + 1, only=of_users)
+            rated.read_users(batch.rows, of_users, before=batch.id + 1)
         )
         triggers = written.selectExpr("uid", "recs[0].mid AS mid")
         table.upsert(scorer.lists(triggers, latest, seen), batch.id)
 
-    stream, quarantine = read_events(spark, messages, name, output, run)
+    stream, sides = read_events(spark, messages, name, output, run)
     return LiveJob.start(
-        run.handling(name, stream, rescore), quarantine, read=lambda: table.read(spark)
+        run.handling(name, stream, rescore), *sides, read=lambda: table.read(spark)
     )
 
 
@@ -165,7 +214,14 @@ def _last_events(events: DataFrame) -> DataFrame:
 class _Scorer:
     """Scores batches against the newest neighbour table, preparing each version of it once."""
 
-    def __init__(self, spark: SparkSession, movie_neighbours: Table, scoring: Scoring):
+    def __init__(
+        self, spark: SparkSession, movie_neighbours: Table, scoring: Scoring, run: StreamRun
+    ):
+        if run.trigger_seconds is not None and not movie_neighbours.is_files:
+            raise ValueError(
+                "A job that keeps running needs the neighbour table as files, because a "
+                f"{movie_neighbours.format!r} table has no versions to switch between."
+            )
         self._spark = spark
         self._table = movie_neighbours
         self._scoring = scoring

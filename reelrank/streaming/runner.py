@@ -11,10 +11,17 @@ from reelrank.execution import NARROW_ROW_BYTES, fits_broadcast, materialize_cou
 from reelrank.sources import folders
 from reelrank.sources.tables import Table
 
+JobPart = DataStreamWriter | StreamingQuery
+
 # The most ids that become a filter for the data source.
 PUSHED_IDS = 1_000
 
 _POLL_SECONDS = 1
+# How an id of each type is written in SQL.
+_LITERALS = {
+    ("bigint",): lambda number: f"{number}L",
+    ("string",): lambda text: f"string(X'{text.encode().hex()}')",
+}
 
 
 @dataclass(frozen=True)
@@ -36,8 +43,9 @@ def narrowed_to(keys: DataFrame, size: int) -> Callable[[DataFrame], DataFrame]:
     A few ids are pushed into the scan, so that a table which is ordered or indexed by them is
     hardly read. More are broadcast, so that it is at least not shuffled.
     """
-    if size <= PUSHED_IDS and [kind for _, kind in keys.dtypes] == ["bigint"]:
-        ids = ", ".join(sorted({f"{row[0]}L" for row in keys.collect()})) or "NULL"
+    literal = _LITERALS.get(tuple(kind for _, kind in keys.dtypes))
+    if size <= PUSHED_IDS and literal:
+        ids = ", ".join(sorted({literal(row[0]) for row in keys.collect()})) or "NULL"
         return lambda rows: rows.where(f"{keys.columns[0]} IN ({ids})")
     wanted = F.broadcast(keys) if fits_broadcast(size * NARROW_ROW_BYTES) else keys.distinct()
     return lambda rows: rows.join(wanted, keys.columns, "semi")
@@ -102,9 +110,10 @@ class LiveJob:
     read: Callable[[], DataFrame]
 
     @classmethod
-    def start(cls, *writers: DataStreamWriter, read: Callable[[], DataFrame]) -> "LiveJob":
-        """Start all ``writers``, or leave none running."""
-        job = cls([], read)
+    def start(cls, *parts: JobPart, read: Callable[[], DataFrame]) -> "LiveJob":
+        """Start all ``parts`` that are not yet running, or leave none running."""
+        job = cls([part for part in parts if isinstance(part, StreamingQuery)], read)
+        writers = (part for part in parts if isinstance(part, DataStreamWriter))
         try:
             job.queries.extend(writer.start() for writer in writers)
         except BaseException:

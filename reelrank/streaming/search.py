@@ -8,7 +8,7 @@ from reelrank.execution import in_parallel
 from reelrank.operators import catalogue
 from reelrank.operators.records import TAG_LINE
 from reelrank.sources.tables import Store, Table
-from reelrank.sources.topics import read_topic
+from reelrank.streaming.intake import open_topic
 from reelrank.sources.upserts import UpsertTable
 from reelrank.streaming.runner import Batch, LiveJob, StreamRun, narrowed_to
 from reelrank.streaming.tables import open_for_writing
@@ -48,10 +48,11 @@ def keep_search_tags(
         lambda: table.seed(first_documents.selectExpr("*", "0L AS n_added")),
         lambda: known.seed(stored_tags.distinct().selectExpr("*", "false AS added")),
     )
-    lines = read_topic(spark, tag_lines, schemas.LINES)
+    lines, feeders = open_topic(spark, tag_lines, schemas.LINES, name, run)
     rejects = f"{name}_rejects"
     return LiveJob.start(
         run.handling(name, TAG_LINE.well_formed(lines).select("mid", "tag"), update),
         run.appending(rejects, TAG_LINE.malformed(lines), output.table(rejects)),
+        *feeders,
         read=lambda: table.read(spark),
     )

@@ -17,9 +17,9 @@ from reelrank.operators.records import RATING_EVENT
 from reelrank.operators.statistics import CHART_LENGTH
 from reelrank.sources.models import ModelTables
 from reelrank.sources.tables import Store, Table
-from reelrank.sources.topics import read_topic
 from reelrank.sources.upserts import UpsertTable
 from reelrank.streaming.events import read_events
+from reelrank.streaming.intake import open_topic
 from reelrank.streaming.runner import Batch, LiveJob, StreamRun
 from reelrank.streaming.tables import MOVIE_TOTALS, open_for_writing
 
@@ -31,9 +31,9 @@ def keep_movie_stats(
     name = "movie_stats"
     table = open_for_writing(spark, name, output, run)
     update = _start_totals(spark, ratings, table)
-    events, quarantine = read_events(spark, messages, name, output, run)
+    events, sides = read_events(spark, messages, name, output, run)
     writer = run.handling(name, statistics.totals(events, "mid"), update)
-    return LiveJob.start(writer, quarantine, read=lambda: table.read(spark))
+    return LiveJob.start(writer, *sides, read=lambda: table.read(spark))
 
 
 def keep_genre_charts(
@@ -66,9 +66,9 @@ def keep_genre_charts(
         table.upsert(charts(before=batch.id + 1), batch.id)
 
     table.seed(charts(before=0))
-    events, quarantine = read_events(spark, messages, name, output, run)
+    events, sides = read_events(spark, messages, name, output, run)
     writer = run.handling(name, statistics.totals(events, "mid"), update)
-    return LiveJob.start(writer, quarantine, read=lambda: table.read(spark))
+    return LiveJob.start(writer, *sides, read=lambda: table.read(spark))
 
 
 def keep_monthly_counts(
@@ -77,10 +77,10 @@ def keep_monthly_counts(
     """Keep ``live_monthly_counts``. A late event corrects the month in which it was rated."""
     name = "live_monthly_counts"
     table = open_for_writing(spark, name, output, run)
-    events, quarantine = read_events(spark, messages, name, output, run)
+    events, sides = read_events(spark, messages, name, output, run)
     counts = statistics.monthly_counts(events, time_zone)
     writer = run.handling(name, counts, lambda batch: table.upsert(batch.rows, batch.id))
-    return LiveJob.start(writer, quarantine, read=lambda: table.read(spark))
+    return LiveJob.start(writer, *sides, read=lambda: table.read(spark))
 
 
 def keep_trending_charts(
@@ -119,7 +119,7 @@ def keep_trending_charts(
         best = statistics.most_rated(contenders, "window_start", chart_length)
         table.upsert(lists.nest(best, ["window_start"], ("mid", "count")), batch.id)
 
-    stream = read_topic(spark, messages, schemas.MESSAGES)
+    stream, feeders = open_topic(spark, messages, schemas.MESSAGES, name, run)
     delay = "floor(unix_micros(arrived_at) / 1000000BD) - timestamp"
     reason = f"""coalesce(reason, CASE WHEN {delay} > {tolerance_seconds} THEN 'late'
                                        WHEN {delay} < -{tolerance_seconds} THEN 'early' END)"""
@@ -132,6 +132,7 @@ def keep_trending_charts(
     return LiveJob.start(
         run.handling(name, events, update, lambda rows: rows.groupBy(*keys).count()),
         run.appending(f"{name}_rejects", rejects, output.table(f"{name}_rejects")),
+        *feeders,
         read=lambda: table.read(spark),
     )
 
@@ -163,10 +164,10 @@ def watch_model_error(
         rmse = F.expr("sqrt(try_divide(squared_error, n_scored))")
         table.upsert(daily.withColumn("rmse", rmse), batch.id)
 
-    events, quarantine = read_events(spark, messages, name, output, run)
+    events, sides = read_events(spark, messages, name, output, run)
     dated = events.withColumn("day", day_of("unix_seconds(arrived_at)"))
     return LiveJob.start(
-        run.handling(name, dated, update), quarantine, read=lambda: table.read(spark)
+        run.handling(name, dated, update), *sides, read=lambda: table.read(spark)
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from reelrank import schemas
-from reelrank.plans import loading
+from reelrank.plans import loading, serving
 from reelrank.sources.tables import Table
 from tests.examples import MOVIE_LINES, RATING_LINES, write_delivery
 from tests.support import data_files, plan_of, tuples, write_lines, write_table
@@ -99,3 +99,28 @@ def test_an_older_line_never_replaces_a_newer_rating(spark, tmp_path, output):
     for _ in range(2):
         merged = loading.merge_ratings(spark, output.table("ratings"), delivery, output)
         assert tuples(merged) == [(1, 1, 5.0, 20, "stored"), (1, 2, 1.0, 20, "file")]
+
+
+def test_merged_ratings_reach_the_table_that_live_scoring_reads(spark, tmp_path, output):
+    stored = write_table(tmp_path / "stored", [(1, 1, 2.0, 5)], schemas.RATINGS)
+    loading.index_by_user(spark, stored, output)
+    loading.merge_ratings(spark, stored, write_lines(tmp_path / "new.txt", ["1,2,4.0,6"]), output)
+    by_user = output.table("ratings_by_user").read(spark, schemas.RATINGS)
+    assert tuples(by_user) == [(1, 1, 2.0, 5), (1, 2, 4.0, 6)]
+
+
+def test_a_search_connector_takes_the_movie_id_as_document_id(export):
+    assert loading.keyed_by_mid(Table("movies", "es")).options == {"es.mapping.id": "mid"}
+    assert loading.keyed_by_mid(export) == export
+
+
+def test_recent_lists_are_exported_and_bad_entries_set_aside(spark, tmp_path, output):
+    stored = write_table(tmp_path / "stored", [(1, 1, 2.0, 5), (1, 2, 4.5, 6)], schemas.RATINGS)
+    serving.export_recent_lists(spark, stored, output)
+    exported = output.table("recent_lists").read(spark, schemas.RECENT_LISTS)
+    assert tuples(exported) == [("uid:1", ["2:4.5", "1:2.0"])]
+
+    lists = write_table(tmp_path / "lists", [("uid:1", ["2:4", "x:1", "3"])], schemas.RECENT_LISTS)
+    serving.import_recent_lists(spark, lists, output)
+    rejects = output.table("rejected_recent_entries").read(spark, "rank int, reason string")
+    assert tuples(rejects) == [(2, "number"), (3, "short")]

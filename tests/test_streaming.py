@@ -2,6 +2,7 @@
 
 import dataclasses
 import datetime
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,17 +11,19 @@ from pyspark.errors import StreamingQueryException
 
 from reelrank import schemas
 from reelrank.cli import query_functions
-from reelrank.operators import candidates, lists, neighbour_index, tiles
-from reelrank.operators.als import AlsSettings
-from reelrank.plans import chains, training
-from reelrank.queries import live, live_sql
+from reelrank.operators import candidates, neighbour_index, tiles
+from reelrank.plans import loading, training
+from reelrank.plans import serving as serving_jobs
+from reelrank.queries import live, live_sql, shared_sql
 from reelrank.queries.data_folder import DataFolder
+from reelrank.sources import buckets
 from reelrank.sources.tables import Store, Table
-from reelrank.streaming import recommendations, statistics, tables
+from reelrank.streaming import events, recommendations, runner, statistics, tables, user_state
 from reelrank.streaming.recommendations import ServingTables, list_rows
 from tests.support import (
     assert_same_rows,
     frame,
+    measured,
     run_ahead,
     run_sql,
     sql_of,
@@ -56,6 +59,18 @@ def forget_last_commits(checkpoints: Path):
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def count_malformed(name: str, data_dir: str) -> list[int]:
+    """How many records the stream ``name`` must set aside, if it checks any."""
+    if name in ("stream_log_extract", "stream_log_rekey"):
+        return []
+    records, well_formed = {
+        "stream_logs_to_recs": (shared_sql.PAYLOADS, shared_sql.LOG_EVENTS),
+        "stream_search_tags": ("tag_lines", shared_sql.DELIVERED_TAGS),
+    }.get(name, ("rating_messages", shared_sql.EVENTS))
+    sizes = [run_sql(f"SELECT 1 FROM {rows}", data_dir).num_rows for rows in (records, well_formed)]
+    return [sizes[0] - sizes[1]]
+
+
 class TestBatchingRestartsAndReplays:
     @pytest.fixture(scope="class")
     @staticmethod
@@ -78,6 +93,10 @@ class TestBatchingRestartsAndReplays:
                 forget_last_commits(folder / "run" / "checkpoints")
                 result = query(spark, str(folder))
             assert_same_rows(result.toArrow(), run_sql(sql_of(query), odd_dir))
+            quarantines = (folder / "run" / "tables").glob("*_rejects")
+            rejects = (spark.read.parquet(str(path)) for path in quarantines)
+            n_rejects = [rows.where("reason IN ('short', 'number')").count() for rows in rejects]
+            assert n_rejects == count_malformed(name, odd_dir)
 
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(live, "DataFolder", lambda _, at: DataFolder(spark, at, f"{at}/run"))
@@ -92,7 +111,7 @@ class TestBatchingRestartsAndReplays:
 def serving(spark, tmp_path):
     both_ways = {**EDGES, **{(b, a): sim for (a, b), sim in EDGES.items()}}
     neighbours = [
-        (mid, 1, [(b, sim) for (a, b), sim in both_ways.items() if a == mid])
+        (mid, [(b, sim) for (a, b), sim in both_ways.items() if a == mid])
         for mid in {a for a, _ in both_ways}
     ]
     history = {10: 4.0, 11: 5.0, 12: 3.0, 13: 1.0}
@@ -135,7 +154,7 @@ def test_only_the_backlog_of_the_first_start_is_skipped(spark, send, serving, ou
 
 def test_a_running_job_switches_to_a_whole_new_neighbour_table(spark, send, serving, output, run):
     continuous = dataclasses.replace(run, trigger_seconds=0.1)
-    retrained = [(10, 1, [(30, 0.9)]), (30, 1, [(10, 0.9)])]
+    retrained = [(10, [(30, 0.9)]), (30, [(10, 0.9)])]
     half_written = Path(serving.movie_neighbours.path) / "v00000002" / "part.parquet"
     write_table(half_written, retrained[:1], schemas.NEIGHBOUR_LISTS)
     job = recommendations.serve(spark, send(1, "7|10|4.0|1"), serving, output, continuous)
@@ -165,6 +184,84 @@ def test_a_plain_text_log_is_served_continuously(spark, tmp_path, serving, outpu
     assert tuples(list_rows(job.read())) == LIST_AFTER_RATING_10
 
 
+def test_the_lines_of_text_files_keep_their_order(spark, tmp_path, serving, output, run):
+    def deliver(name, timestamps, first_mid):
+        lines = [f"8|{mid}|4.0|{time}" for mid, time in enumerate(timestamps, first_mid)]
+        os.utime(write_lines(tmp_path / "topic" / name, lines).path, (arrival, arrival))
+
+    def resume():
+        recommendations.serve_own_state(session, topic, serving, output, run).wait()
+        recent = tables.live_table("live_recent_lists", output).read(spark).where("uid = 8")
+        mids, seqs = recent.selectExpr("recs.mid", "recs.seq").first()
+        assert seqs == sorted(set(seqs), reverse=True)
+        assert tables.live_table("live_recs", output).read(spark).first().seq == seqs[0]
+        return mids
+
+    session, arrival = spark.newSession(), int(datetime.datetime.now().timestamp())
+    session.conf.set("spark.sql.files.maxPartitionBytes", 40)
+    topic = Table(str(tmp_path / "topic"), "text")
+    deliver("b.txt", [9, 8, 7], first_mid=9)
+    deliver("a.txt", [5] * 8, first_mid=1)
+    assert resume() == list(range(11, 0, -1))
+    deliver("0.txt", [3, 3], first_mid=12)
+    forget_last_commits(Path(run.checkpoints))
+    assert resume() == list(range(13, 0, -1))
+
+
+@pytest.mark.parametrize("exported", [False, True])
+def test_serving_from_the_tables_of_other_live_jobs(spark, send, serving, output, run, exported):
+    for seq, rating in enumerate(["13|1.0", "12|3.0", "11|5.0", "10|4.0"]):
+        topic = send(seq, f"8|{rating}|1")
+    events.upsert_ratings(spark, topic, serving.ratings, output, run).wait()
+    events.keep_recent_lists(spark, topic, serving.recent_lists, output, run).wait()
+    names = ["current_ratings", "live_recent_lists"]
+    kept = [output.table(f"plain_{name}" if exported else name) for name in names]
+    for name, table in zip(names, kept if exported else []):
+        tables.export_live_table(spark, name, output, table)
+    from_live = ServingTables(serving.movie_neighbours, *kept)
+    served = list_rows(recommendations.serve(spark, topic, from_live, output, run).result())
+    assert tuples(served) == [(8, *entry) for _, *entry in LIST_AFTER_RATING_10]
+
+
+@pytest.mark.parametrize("job", [recommendations.serve, recommendations.serve_own_state])
+@pytest.mark.parametrize("field", ["ratings", "recent_lists"])
+def test_a_table_of_the_wrong_shape_is_refused(spark, send, serving, output, run, job, field):
+    wrong = dataclasses.replace(serving, **{field: serving.movie_neighbours})
+    with pytest.raises(ValueError, match="has the columns"):
+        job(spark, send(1, "7|10|4.0|1"), wrong, output, run)
+
+
+def test_a_running_job_refuses_neighbours_that_it_cannot_swap(spark, send, serving, output, run):
+    unversioned = dataclasses.replace(serving, movie_neighbours=Table("", "mongodb"))
+    continuous = dataclasses.replace(run, trigger_seconds=0.1)
+    with pytest.raises(ValueError, match="no versions"):
+        recommendations.serve(spark, send(1, "7|10|4.0|1"), unversioned, output, continuous)
+
+
+def test_a_batch_of_few_users_reads_little_of_each_table(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(runner, "PUSHED_IDS", 0)
+    rows = [(uid, 1, 4.0, 0) for uid in range(2_000)]
+    ratings = write_table(tmp_path / "stored", rows, schemas.RATINGS)
+    loading.index_by_user(spark, ratings, output)
+    serving_jobs.export_recent_lists(spark, ratings, output)
+    events.seed_ratings(spark, tables.live_table("current_ratings", output), ratings)
+    live_lists = tables.live_table("live_recent_lists", output)
+    events.seed_recent_lists(spark, live_lists, output.table("recent_lists"), 20)
+
+    batch = runner.Batch(frame(spark, [(3,), (1_900,)], "uid bigint"), 2, 0)
+    for look_up in (
+        user_state.rated_movies(spark, output.table("ratings_by_user")),
+        user_state.rated_movies(spark, output.table("current_ratings")),
+        user_state.recent_entries(spark, output.table("recent_lists"), 20),
+        user_state.recent_entries(spark, output.table("live_recent_lists"), 20),
+    ):
+        with measured(spark) as work:
+            assert tuples(look_up(batch).select("uid", "mid")) == [(3, 1), (1_900, 1)]
+        assert 0 < work["read"] < 0.15 * len(rows)
+    assert tuples(output.table("ratings_by_user").read(spark, schemas.RATINGS)) == rows
+
+
 def test_a_table_is_not_continued_under_other_checkpoints(spark, tmp_path, send, output, run):
     topic = send(1, "7|10|4.0|1")
     statistics.keep_monthly_counts(spark, topic, output, run).wait()
@@ -183,7 +280,7 @@ def test_a_connector_takes_lists_but_no_running_totals(spark, send, serving, run
 
 
 def test_a_failed_query_stops_the_whole_job(spark, tmp_path, send, serving, output, run):
-    broken = dataclasses.replace(serving, ratings=Table(str(tmp_path / "gone")))
+    broken = dataclasses.replace(serving, movie_neighbours=Table(str(tmp_path / "gone")))
     continuous = dataclasses.replace(run, trigger_seconds=0.1)
     job = recommendations.serve(spark, send(1, "7|10|4.0|1"), broken, output, continuous)
     with pytest.raises(StreamingQueryException):
@@ -191,24 +288,17 @@ def test_a_failed_query_stops_the_whole_job(spark, tmp_path, send, serving, outp
     assert not any(query.isActive for query in job.queries)
 
 
-@pytest.mark.parametrize("paged", [False, True])
-def test_the_whole_system_serves_from_its_own_tables(spark, tmp_path, odd_dir, monkeypatch, paged):
-    if paged:
-        monkeypatch.setattr(lists, "PAGE_SIZE", 32)
+@pytest.mark.parametrize("split", [False, True])
+def test_the_whole_system_serves_from_its_own_tables(spark, tmp_path, odd_dir, monkeypatch, split):
+    if split:
         monkeypatch.setattr(tiles, "PANEL_SIZE", 32)
         monkeypatch.setattr(candidates, "SHORT_HISTORY", 10)
         monkeypatch.setattr(neighbour_index, "SHORT_LIST", 10)
     data = DataFolder(spark, odd_dir)
-    inputs = data.movie_lines, data.rating_lines, data.tag_lines, data.log, data.recent_lists
-    outputs = data.output, data.search_export, data.payloads, data.progress
-
-    def run_system():
-        settings = AlsSettings(rank=8, iterations=2)
-        return chains.files_to_live_lists(spark, *inputs, *outputs, data.run, settings).result()
-
-    run_system()
+    monkeypatch.setattr(live, "DataFolder", lambda *_: data)
+    live.files_to_live_recs(spark, odd_dir)
     monkeypatch.delattr(training, "publish_offline_lists")
-    served = list_rows(run_system()).toArrow()
+    served = live.files_to_live_recs(spark, odd_dir).toArrow()
 
     sources = {
         "app_logs": data.log,
