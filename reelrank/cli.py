@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import arguments
-from reelrank.plans import chains, content, factors, loading, serving, statistics, training
+from reelrank.plans import chains, content, factors, loading, release, serving, statistics, training
 from reelrank.queries import content as content_queries
 from reelrank.queries import factors as factor_queries
 from reelrank.queries import live as live_queries
@@ -82,6 +82,7 @@ JOBS: dict[str, Callable] = {
     "split": training.split_ratings,
     "tune": training.search_grid,
     "tune-user-lists": training.publish_tuned_lists,
+    "release-model": release.release_model,
     "predict-future": training.predict_future,
     "user-lists": factors.publish_user_lists,
     "user-lists-with-fallback": factors.publish_lists_with_fallback,
@@ -97,6 +98,7 @@ JOBS: dict[str, Callable] = {
     "forward-payloads": logs.forward_payloads,
     "serve": recommendations.serve,
     "serve-from-log": recommendations.serve_from_log,
+    "live-service": recommendations.serve_own_state,
     "serve-with-history": recommendations.serve_with_live_history,
     "live-events": events.append_events,
     "live-distinct-events": events.append_distinct_events,

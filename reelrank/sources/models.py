@@ -1,13 +1,18 @@
-"""Factor models, saved as two tables of vectors."""
+"""Factor models, saved as two tables of vectors.
 
+Both get a new version under one label, the movie vectors last. Readers go by the label of those, so
+they never mix two models, and a save that stops leaves the old model in place.
+"""
+
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import schemas
-from reelrank.execution import in_parallel
 from reelrank.operators.factors import FactorModel, usable
-from reelrank.sources.tables import Store, Table
+from reelrank.sources import folders
+from reelrank.sources.tables import Store, Table, label_of
 
 
 @dataclass(frozen=True)
@@ -29,22 +34,43 @@ class ModelTables:
         """The model of ``store``, under the usual table names."""
         return cls(store.table("user_factors"), store.table("movie_factors"), rank)
 
+    @property
+    def is_files(self) -> bool:
+        """Whether both tables are plain files, which alone can be replaced together."""
+        return self.user_factors.is_files and self.movie_factors.is_files
+
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether a model of files has been written here."""
+        path = self.movie_factors.current(spark)[1].path
+        return folders.is_file(spark, path) or any(folders.children(spark, path, "[^_.]*.*"))
+
+    def current(self, spark: SparkSession) -> tuple["ModelTables", str]:
+        """The newest movie vectors with the user vectors that belong to them, and their label."""
+        newest = self.movie_factors.versions(spark)[-1:]
+        label = label_of(newest[0]) if newest else ""
+        users, movies = (
+            table.labelled(spark, label) for table in (self.user_factors, self.movie_factors)
+        )
+        return ModelTables(users, movies, self.rank), label
+
     def read(self, spark: SparkSession) -> FactorModel:
-        """The model's usable vectors."""
-        users = usable(self.user_factors.read(spark, schemas.USER_FACTORS), self.rank)
-        movies = read_movie_vectors(spark, self.movie_factors, self.rank)
+        """The usable vectors of one whole model."""
+        tables, _ = self.current(spark)
+        users = usable(tables.user_factors.read(spark, schemas.USER_FACTORS), self.rank)
+        movies = read_movie_vectors(spark, tables.movie_factors, self.rank)
         return FactorModel(users, movies, self.rank)
 
     def save(self, model: FactorModel) -> FactorModel:
         """Replace both tables and return the model as read back."""
-        users, movies = in_parallel(
-            model.users.sparkSession,
-            lambda: self.user_factors.replace(model.users),
-            lambda: self.movie_factors.replace(model.movies),
-        )
-        return FactorModel(users, movies, self.rank)
+        label = uuid.uuid4().hex if self.is_files else ""
+        users = self.user_factors.publish(model.users, label)
+        return FactorModel(users, self.movie_factors.publish(model.movies, label), model.rank)
 
 
 def read_movie_vectors(spark: SparkSession, movie_factors: Table, rank: int) -> DataFrame:
-    """The usable ``mid, features`` of a model whose users do not matter."""
-    return usable(movie_factors.read(spark, schemas.MOVIE_FACTORS), rank)
+    """The usable ``mid, features`` of a model. One that has only other ranks is refused."""
+    stored = movie_factors.read(spark, schemas.MOVIE_FACTORS)
+    lengths = stored.selectExpr("size(features) AS length").where("length > 0")
+    if lengths.where(f"length = {rank}").isEmpty() and not lengths.isEmpty():
+        raise ValueError(f"No vector in {movie_factors.path} has {rank} values.")
+    return usable(stored, rank)

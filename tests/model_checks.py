@@ -22,8 +22,9 @@ def best_vectors(ratings: pd.DataFrame, key: str, known: dict, reg_param: float
     solved = {}
     for owner, rows in ratings.groupby(key):
         design = np.stack([known[partner] for partner in rows[other]])
-        gram = design.T @ design + reg_param * len(rows) * np.eye(design.shape[1])
-        solved[owner] = np.linalg.solve(gram, design.T @ rows.score.to_numpy())
+        penalty = np.sqrt(reg_param * len(rows)) * np.eye(design.shape[1])
+        basis, triangle = np.linalg.qr(np.vstack([design, penalty]))
+        solved[owner] = np.linalg.solve(triangle, rows.score.to_numpy() @ basis[: len(rows)])
     return solved
 
 
@@ -55,7 +56,25 @@ def als_factors(result: pd.DataFrame, data_dir: str) -> None:
         for rows in (result[result.side == "user"], result[result.side == "movie"])
     )
     assert users.keys() == set(ratings.uid)
-    assert_close_vectors(movies, best_vectors(ratings, "mid", users), 1e-4)
+    assert_close_vectors(movies, best_vectors(ratings, "mid", users), 1e-9)
+
+
+def model_release_job(result: pd.DataFrame, data_dir: str) -> None:
+    expected = table(
+        f"""WITH scored AS ({SCORED})
+            SELECT seq, uid, mid, score, list_dot_product(of_user, of_movie) AS stored_prediction
+            FROM {shared_sql.EVENTS} JOIN {shared_sql.USER_VECTORS} USING (uid)
+            JOIN {shared_sql.MOVIE_VECTORS} USING (mid)
+            WHERE uid IN (SELECT uid FROM scored) AND mid IN (SELECT mid FROM scored)
+            ORDER BY seq""",
+        data_dir,
+    )
+    found = result.sort_values("seq", ignore_index=True)
+    pd.testing.assert_frame_equal(found[expected.columns], expected)
+    assert (found.groupby(["uid", "mid"]).new_prediction.nunique() == 1).all()
+    errors = found[["new_prediction", "stored_prediction"]].sub(found.score, axis=0)
+    new, stored = (errors**2).sum()
+    assert (found.released == (new < stored)).all()
 
 
 def als_warm_start(result: pd.DataFrame, data_dir: str) -> None:

@@ -6,17 +6,18 @@ import logging
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException
 from pyspark.ml.recommendation import ALS
 
 from reelrank import schemas
 from reelrank.operators import als, evaluation, tuning
 from reelrank.operators.als import AlsSettings, blocks
+from reelrank.operators.factors import FactorModel
 from reelrank.operators.tuning import Grid
-from reelrank.plans import training
+from reelrank.plans import release, training
 from reelrank.sources.models import ModelTables
 from tests.model_checks import assert_close_vectors, assert_ranked, best_vectors
-from tests.support import tuples, write_table
+from tests.support import frame, tuples, write_table
 
 QUICK = AlsSettings(rank=6, iterations=2)
 COLUMNS = ["uid", "mid", "score", "timestamp"]
@@ -71,7 +72,7 @@ def test_ids_cut_into_pieces_get_the_same_vectors(spark, rows, ratings, monkeypa
         monkeypatch.setattr(blocks, name, value)
     stored = ratings.read(spark, schemas.RATINGS)
     start = stored.selectExpr("mid", "array(1D, sin(mid), cos(mid)) AS features").distinct()
-    settings = AlsSettings(rank=3, iterations=2, precision="float64")
+    settings = AlsSettings(rank=3, iterations=2)
     model = als.continue_training(stored, start, settings)
 
     scored, movies = pd.DataFrame(rows[:-3], columns=COLUMNS), as_dict(start)
@@ -93,10 +94,18 @@ def test_the_seed_alone_decides_the_model(spark, ratings):
     assert not np.allclose(fitted(stored, 2)[0], first[0])
 
 
-def test_a_score_that_overflows_fails_the_fit(spark, tmp_path, output):
-    huge = write_table(tmp_path / "ratings", [(1, 1, 1e60, 0)], schemas.RATINGS)
-    with pytest.raises(PythonException, match="too large"):
-        training.train_model(spark, huge, output, QUICK)
+def test_a_timestamp_taken_for_a_score_leaves_the_fit_accurate(spark, rows):
+    scored = [*rows[:-3], (0, 0, 1.7e9, 0)]
+    model = als.train(frame(spark, scored, schemas.RATINGS), AlsSettings(rank=6))
+    expected = best_vectors(pd.DataFrame(scored, columns=COLUMNS), "mid", as_dict(model.users))
+    assert_close_vectors(as_dict(model.movies), expected, 1e-3)
+
+
+@pytest.mark.parametrize("rank", [6, 100])
+def test_a_huge_score_does_not_fail_the_fit(spark, rows, rank):
+    huge = frame(spark, [*rows, (0, 1000, 1e60, 0)], schemas.RATINGS)
+    model = als.train(huge, AlsSettings(rank, iterations=5))
+    assert as_dict(model.users)[0] @ as_dict(model.movies)[1000] == pytest.approx(1e60, rel=1e-3)
 
 
 def test_held_out_error_is_as_low_as_that_of_spark_ml(spark, ratings):
@@ -140,6 +149,60 @@ def test_a_restarted_tuning_run_repeats_no_fit(spark, tmp_path, ratings, output,
     assert len({row.n_test for row in trials}) == 1
 
 
+def test_resuming_with_a_wider_grid_refits_the_new_best(spark, tmp_path, ratings, output):
+    for ranks in ((1,), (1, 4)):
+        grid = Grid(ranks, reg_params=(0.05,), iterations=3)
+        listed = training.publish_tuned_lists(spark, ratings, output, str(tmp_path / "done"), grid)
+        assert tuples(listed.groupBy("model_rank").count()) == [(ranks[-1], 81 * 20)]
+    assert ModelTables.within(output, 4).read(spark).users.count() == 81
+    with pytest.raises(ValueError, match="has 1 values"):
+        ModelTables.within(output, 1).read(spark)
+
+
+def test_small_ranks_get_fewer_blocks(spark, ratings, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_VALUES", 3_000)
+    pairs = blocks.RatedPairs(ratings.read(spark, schemas.RATINGS), 300)
+    assert pairs.for_rank(2).side("uid", "mid").n_blocks == 1 < pairs.block_counts(300)[0]
+
+
+def test_a_stopped_save_leaves_the_old_model_whole(spark, output):
+    def model(value, movie_value=None):
+        users = spark.range(1).selectExpr("id AS uid", f"array({value}D) AS features")
+        features = f"array(double({movie_value or value})) AS features"
+        return FactorModel(users, spark.range(1).selectExpr("id AS mid", features), 1)
+
+    def published():
+        current = tables.read(spark)
+        return [side.first().features[0] for side in (current.users, current.movies)]
+
+    tables = ModelTables.within(output, 1)
+    tables.user_factors.replace(model(1).users)
+    tables.movie_factors.replace(model(1).movies)
+    for value in (1, 2):
+        with pytest.raises(PySparkException):
+            tables.save(model(9, "if(id = 0, raise_error('stop'), 9)"))
+        assert published() == [value, value]
+        tables.save(model(value + 1))
+    assert published() == [3, 3]
+
+
+@pytest.mark.parametrize(("stored_error", "released"), [(0.0, False), (50.0, True)])
+def test_only_a_better_model_is_released(spark, tmp_path, ratings, output, stored_error, released):
+    users = write_table(tmp_path / "users", [(0, [1.0])], schemas.USER_FACTORS)
+    movies = write_table(tmp_path / "movies", [(0, [3 + stored_error])], schemas.MOVIE_FACTORS)
+    # Made-up messages: one that both models can predict, and one by an unknown user.
+    sent = [(seq, text, None) for seq, text in enumerate([b"0|0|3.0|1", b"5|0|3.0|1"])]
+    messages = write_table(tmp_path / "messages", sent, schemas.MESSAGES)
+    stored = ModelTables(users, movies, 1)
+    found = release.release_model(spark, ratings, messages, stored, output, QUICK)
+
+    assert tuples(found.select("seq", "released")) == [(0, released)]
+    report = output.table("release_report").read(spark, "stored_rmse double, released boolean")
+    assert tuples(report) == [(stored_error, released)]
+    published = ModelTables.within(output, QUICK.rank if released else 1).read(spark)
+    assert published.users.count() == (81 if released else 1)
+
+
 def test_without_test_rows_the_smallest_setting_is_best(spark, tmp_path, output):
     empty = write_table(tmp_path / "ratings", [], schemas.RATINGS)
     grid = Grid(ranks=(3, 2), reg_params=(0.1,), iterations=1)
