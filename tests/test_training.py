@@ -194,7 +194,7 @@ def test_only_a_better_model_is_released(spark, tmp_path, ratings, output, store
     sent = [(seq, text, None) for seq, text in enumerate([b"0|0|3.0|1", b"5|0|3.0|1"])]
     messages = write_table(tmp_path / "messages", sent, schemas.MESSAGES)
     stored = ModelTables(users, movies, 1)
-    found = release.release_model(spark, ratings, messages, stored, output, QUICK)
+    found = release.release_model(spark, ratings, messages, stored, output, QUICK.rank, 0.1, 2)
 
     assert tuples(found.select("seq", "released")) == [(0, released)]
     report = output.table("release_report").read(spark, "stored_rmse double, released boolean")
