@@ -4,6 +4,7 @@ Each stage takes the documents that the stage before it kept. All but the last r
 that they were given. Rows without an id go, and rows that share one count once.
 """
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from reelrank.llm import near_duplicates, packing, quality, repeated_spans
 from reelrank.llm.frames import one_per_id
 from reelrank.llm.queries import byte_pair_tokenizer, read_table, training_labels
-from reelrank.session import work_folder
+from reelrank.session import build_session, work_folder
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write one row per sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="The folder of documents.parquet and labels.parquet.")
+    parser.add_argument("result", help="A new folder for the sequences.")
+    given = parser.parse_args()
+    packed = run(build_session("corpus pipeline"), given.data_dir)
+    packing.assemble(packed).write.parquet(given.result)
+
+
+if __name__ == "__main__":
+    main()
