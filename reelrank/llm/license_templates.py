@@ -57,7 +57,8 @@ BSD_TEXT = """Redistribution and use in source and binary forms, with or without
 permitted provided that the following conditions are met: Redistributions of source code must retain
 the above copyright notice, this list of conditions and the following disclaimer. Redistributions in
 binary form must reproduce the above copyright notice, this list of conditions and the following
-disclaimer in the documentation and/or other materials provided with the distribution. {third_clause}
+disclaimer in the documentation and/or other materials provided with the distribution.
+{third_clause}
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
 IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
 FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""

@@ -60,11 +60,10 @@ def test_fields_that_tokens_run_across(spark, tokenizer, library_encode):
     names = ["title", "lead", "text"]
     schema = "doc_id int, title string, lead string, text string"
     records = with_clashes(frame(spark, [*rows, rows[0], (None, "a", "b", "c")], schema))
-    expected = [
-        (doc_id, name, *row)
-        for doc_id, *parts in rows
-        for name, row in zip(names, by_offsets([p or "" for p in parts], "majority", library_encode))
-    ]
+    expected = []
+    for doc_id, *parts in rows:
+        counts = by_offsets([part or "" for part in parts], "majority", library_encode)
+        expected += [(doc_id, name, *row) for name, row in zip(names, counts)]
     found = token_counts.count_by_field(records, tokenizer, names, separator="")
     assert tuples(found) == sorted(expected)
 
