@@ -115,10 +115,11 @@ def pair_volume(vectors: DataFrame, percents: Sequence[int]) -> DataFrame:
 
 def _centres_and_trial(vectors: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Centres of the vectors' directions, and other directions to try the search on."""
-    n_cells = min(cells.MOST_CELLS, math.ceil(math.sqrt(size)))
-    n_fitted = n_cells * cells.SAMPLE_PER_CELL
-    sample = unit_rows(cells.draw_sample(vectors, size, n_fitted + _TRIAL_SIZE))
-    return cells.fit_centres(sample[:n_fitted], n_cells), sample[-_TRIAL_SIZE:]
+    n_cells = math.ceil(math.sqrt(size))
+    n_fitted = min(n_cells, cells.CELLS_PER_FIT) * cells.SAMPLE_PER_CELL
+    sample = cells.draw_sample(vectors, size, n_fitted + _TRIAL_SIZE)
+    centres = cells.fit_centres(vectors, size, sample[:n_fitted], n_cells, cosine=True)
+    return centres, unit_rows(sample[-_TRIAL_SIZE:])
 
 
 def _cell_order(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -133,11 +134,13 @@ def _probe_depth(
     n_cells = len(centres)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trial_order = _cell_order(trial, centres)
+        trial_order = np.concatenate(
+            [_cell_order(rows, centres).astype(np.int32) for rows in in_chunks(trial, n_cells)]
+        )
         trial_cell = trial_order.argmin(axis=1)
         n_pairs, n_close = np.zeros((2, n_cells), dtype=np.int64)
         for batch in batches:
-            for matrix in in_chunks(unit_rows(to_matrix(batch["features"]))):
+            for matrix in in_chunks(unit_rows(to_matrix(batch["features"])), n_cells):
                 order, cosines = _cell_order(matrix, centres), matrix @ trial.T
                 # Equal directions share a cell, so they say nothing about the depth.
                 own, other = np.nonzero((cosines > threshold) & (cosines.round(DECIMALS) < 1))

@@ -8,28 +8,72 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.execution import materialize
-from reelrank.functions.vectors import to_matrix, unit_rows
+from reelrank.execution import BROADCAST_BYTES, materialize, shuffle_width
+from reelrank.functions.vectors import from_matrix, to_matrix, unit_rows
 from reelrank.operators.tiles import Placed
 
-# These two bound the sample that centres are fitted to, and the centres that tasks carry.
-MOST_CELLS = 2_048
+# These two bound the sample of one k-means fit. More cells take many fits, side by side.
+CELLS_PER_FIT = 2_048
 SAMPLE_PER_CELL = 16
 
 _FITTING_PASSES = 8
 _ROWS_AT_ONCE = 2_048
+_SCORES_AT_ONCE = 1 << 22
 
 
 def draw_sample(vectors: DataFrame, population: int, size: int) -> np.ndarray:
     """Up to ``size`` of the ``population`` vectors, chosen and ordered by a hash of their id."""
-    share = min(1.0, (size + 6 * math.sqrt(size) + 20) / population)
-    drawn = vectors.selectExpr("features", "id", "abs(xxhash64(id) / pow(2, 63)) AS draw")
-    sample = drawn.where(f"draw <= {share}D").orderBy("draw", "id").limit(size)
-    return to_matrix(sample.toArrow()["features"])
+    drawn = _drawn(vectors, (size + 6 * math.sqrt(size) + 20) / population)
+    return to_matrix(drawn.orderBy("draw", "id").limit(size).toArrow()["features"])
 
 
-def fit_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    """K-means centres of a sample, at most ``n_cells`` of them."""
+def _drawn(vectors: DataFrame, share: float) -> DataFrame:
+    draws = vectors.selectExpr("features", "id", "abs(xxhash64(id) / pow(2, 63)) AS draw")
+    return draws.where(f"draw <= {share}D")
+
+
+def coordinates(matrix: np.ndarray, cosine: bool) -> np.ndarray:
+    """What vectors are clustered by: direction and, for dot products, the logarithm of length.
+
+    Vectors of very different lengths thus fall in different cells, however their directions lie.
+    """
+    if cosine:
+        return unit_rows(matrix)
+    lengths = np.linalg.norm(matrix, axis=1).clip(np.finfo(float).tiny, np.finfo(float).max)
+    return np.column_stack([unit_rows(matrix), np.log(lengths)])
+
+
+def fit_centres(
+    vectors: DataFrame, population: int, sample: np.ndarray, n_cells: int, cosine: bool
+) -> np.ndarray:
+    """About ``n_cells`` centres of the vectors' ``coordinates``, or as many as may be broadcast.
+
+    Few centres are fitted to the ``sample``. For many, that only marks out regions, and tasks fit
+    each region's share of the centres to a sample that grows with ``n_cells``.
+    """
+    points = coordinates(sample, cosine)
+    n_cells = min(n_cells, BROADCAST_BYTES // points[0].nbytes)
+    if n_cells <= CELLS_PER_FIT:
+        return _k_means(points, n_cells)
+    regions = _k_means(points, math.ceil(math.sqrt(n_cells)))
+    drawn = place(_drawn(vectors, n_cells * SAMPLE_PER_CELL / population), regions, cosine)
+    cells_per_vector = n_cells / drawn.sizes.sum()
+
+    def refine(piece: pa.Table) -> pa.Table:
+        shuffled = piece.sort_by([("draw", "ascending"), ("id", "ascending")])
+        own = coordinates(to_matrix(shuffled["features"]), cosine)
+        centres = _k_means(own, math.ceil(len(own) * cells_per_vector))
+        return pa.table({"centre": from_matrix(centres)})
+
+    # A crowded region is cut into pieces, so that no fit outgrows a task.
+    n_pieces = F.lit((1 + drawn.sizes // (CELLS_PER_FIT * SAMPLE_PER_CELL)).tolist())
+    pieces = drawn.rows.withColumn("piece", F.pmod(F.hash("id"), n_pieces[F.col("cell")]))
+    pieces = pieces.repartition(shuffle_width(vectors.sparkSession), "cell", "piece")
+    fitted = pieces.groupBy("cell", "piece").applyInArrow(refine, "centre array<double>")
+    return np.unique(to_matrix(fitted.toArrow()["centre"]), axis=0)
+
+
+def _k_means(sample: np.ndarray, n_cells: int) -> np.ndarray:
     centres = np.unique(sample[:n_cells], axis=0)
     for _ in range(_FITTING_PASSES):
         cell = nearest_centre(sample, centres)
@@ -47,12 +91,14 @@ def closeness(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def nearest_centre(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The cell of each vector."""
-    return np.concatenate([closeness(rows, centres).argmax(axis=1) for rows in in_chunks(matrix)])
+    chunks = in_chunks(matrix, len(centres))
+    return np.concatenate([closeness(rows, centres).argmax(axis=1) for rows in chunks])
 
 
-def in_chunks(values: np.ndarray) -> list[np.ndarray]:
+def in_chunks(values: np.ndarray, n_cells: int) -> list[np.ndarray]:
     """Consecutive runs of rows that are small enough to compare with all centres at once."""
-    return np.array_split(values, math.ceil(len(values) / _ROWS_AT_ONCE))
+    height = min(_ROWS_AT_ONCE, math.ceil(_SCORES_AT_ONCE / n_cells))
+    return np.array_split(values, math.ceil(len(values) / height))
 
 
 def locate(centres: np.ndarray, cosine: bool) -> Column:
@@ -60,13 +106,13 @@ def locate(centres: np.ndarray, cosine: bool) -> Column:
 
     @F.arrow_udf("cell int, angle double, length double")
     def position(features: pa.Array) -> pa.Array:
-        matrix = unit_rows(to_matrix(features)) if cosine else to_matrix(features)
-        cell = nearest_centre(matrix, centres)
-        alignment = (unit_rows(matrix) * unit_rows(centres)[cell]).sum(axis=1)
+        matrix = to_matrix(features)
+        cell = nearest_centre(coordinates(matrix, cosine), centres)
+        alignment = (unit_rows(matrix) * unit_rows(centres[cell, : matrix.shape[1]])).sum(axis=1)
         columns = {
             "cell": cell.astype(np.int32),
             "angle": np.arccos(alignment.clip(-1, 1)),
-            "length": np.linalg.norm(matrix, axis=1),
+            "length": np.ones(len(matrix)) if cosine else np.linalg.norm(matrix, axis=1),
         }
         return pa.record_batch(columns).to_struct_array()
 
@@ -91,14 +137,18 @@ def route(
     @F.arrow_udf("array<int>")
     def chosen_cells(*inputs: pa.Array) -> pa.Array:
         arrays = [to_matrix(inputs[0]), *(column.to_numpy() for column in inputs[1:])]
-        mask = np.concatenate([choose(*chunk) for chunk in zip(*map(in_chunks, arrays))])
-        offsets = np.r_[0, np.cumsum(mask.sum(axis=1))].astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, mask.nonzero()[1].astype(np.int32))
+        chunks = zip(*(in_chunks(values, n_cells) for values in arrays))
+        return pa.concat_arrays([_marked_columns(choose(*chunk)) for chunk in chunks])
 
     routed = materialize(queries.withColumn("cells", chosen_cells("features", *columns)))
     return count_cells(routed.selectExpr(*queries.columns, "explode(cells) AS cell"), n_cells)
 
 
+def _marked_columns(mask: np.ndarray) -> pa.ListArray:
+    offsets = np.r_[0, np.cumsum(mask.sum(axis=1))].astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, mask.nonzero()[1].astype(np.int32))
+
+
 def count_cells(rows: DataFrame, n_cells: int) -> Placed:
     """Attach the size of each cell to rows that already have a ``cell``."""
     sizes = np.zeros(n_cells, dtype=np.int64)

@@ -2,7 +2,7 @@
 
 Items that fit one panel form a single cell. More are clustered into cells, and a query visits only
 those in which a score could still be high enough. How much that saves depends on how tightly the
-vectors cluster; the result never depends on it.
+directions cluster and how widely the lengths differ; the result never depends on it.
 """
 
 import math
@@ -67,9 +67,9 @@ def _search_cells(
     selection: Selection,
     excluded: DataFrame | None,
 ) -> DataFrame:
-    n_cells = min(cells.MOST_CELLS, math.ceil(2 * n_items / tiles.PANEL_SIZE))
-    sample = cells.draw_sample(items, n_items, cells.MOST_CELLS * cells.SAMPLE_PER_CELL)
-    centres = cells.fit_centres(unit_rows(sample) if selection.cosine else sample, n_cells)
+    n_cells = math.ceil(2 * n_items / tiles.PANEL_SIZE)
+    sample = cells.draw_sample(items, n_items, cells.CELLS_PER_FIT * cells.SAMPLE_PER_CELL)
+    centres = cells.fit_centres(items, n_items, sample, n_cells, selection.cosine)
     placed = cells.place(items, centres, selection.cosine)
     barred = _with_item_cell(excluded, placed)
     is_symmetric = queries is items and selection.limit is None and excluded is None
@@ -90,8 +90,17 @@ def _search_cells(
     if selection.limit is None:
         return visit_reachable(queries.withColumns({"floor": floor, "visited": F.lit(-1)}))
 
-    # A full list from the query's own cell gives the score that any other cell has to match.
-    at_home = cells.place(queries, centres, selection.cosine)
+    can_fill_list = placed.sizes > selection.limit
+
+    def most_promising(matrix: np.ndarray) -> np.ndarray:
+        best = np.where(can_fill_list, cones.bounds(matrix), -np.inf).argmax(axis=1)
+        return np.arange(len(can_fill_list)) == best[:, None]
+
+    # A full list from the query's best cell gives the score that any other cell has to match.
+    if selection.cosine:
+        at_home = cells.place(queries, centres, cosine=True)
+    else:
+        at_home = cells.route(queries, len(centres), most_promising)
     first = materialize(tiles.score_tiles(at_home, placed, selection, barred))
     full_lists = first.where(f"size(recs) = {selection.limit}")
     reached = full_lists.groupBy("id").agg(F.expr("max(element_at(recs, -1).score) AS reached"))
@@ -105,7 +114,7 @@ class _Cones:
     """Per cell, the widest angle between an item and the centre, and the greatest item length."""
 
     def __init__(self, centres: np.ndarray, items: DataFrame, cosine: bool, only_later: bool):
-        self._axes = unit_rows(centres)
+        self._axes = unit_rows(centres if cosine else centres[:, :-1])
         self._cosine = cosine
         self._is_left_to_visit = np.greater if only_later else np.not_equal
         self._spread, self._length = np.zeros((2, len(centres)))
@@ -113,12 +122,16 @@ class _Cones:
         for cell, spread, length in extents.collect():
             self._spread[cell], self._length[cell] = spread, length
 
-    def reachable(self, queries: np.ndarray, floor: np.ndarray, visited: np.ndarray) -> np.ndarray:
-        """Per query and cell not yet visited, whether an item there could reach its floor."""
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """Per query and cell, a score that no item there exceeds."""
         to_axis = np.arccos((unit_rows(queries) @ self._axes.T).clip(-1, 1))
         to_nearest_item = (to_axis - self._spread - _MARGIN).clip(0, np.pi / 2)
         bound = np.cos(to_nearest_item) * self._length * (1 + _MARGIN)
         if not self._cosine:
             bound *= np.linalg.norm(queries, axis=1, keepdims=True)
+        return bound + _MARGIN
+
+    def reachable(self, queries: np.ndarray, floor: np.ndarray, visited: np.ndarray) -> np.ndarray:
+        """Per query and cell not yet visited, whether an item there could reach its floor."""
         unvisited = self._is_left_to_visit(np.arange(len(self._axes)), visited[:, None])
-        return unvisited & ~(bound + _MARGIN < floor[:, None])
+        return unvisited & ~(self.bounds(queries) < floor[:, None])

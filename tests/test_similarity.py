@@ -6,6 +6,7 @@ import pytest
 from reelrank import schemas
 from reelrank.operators import (
     approximate,
+    cells,
     components,
     content,
     dense_search,
@@ -121,6 +122,40 @@ def test_distant_cells_are_passed_over_without_loss(spark, monkeypatch, pairs_sc
     assert sum(pairs_scored) < 0.4 * scores.size
 
 
+def test_short_vectors_are_passed_over_whatever_their_direction(spark, monkeypatch, pairs_scored):
+    monkeypatch.setattr(tiles, "PANEL_SIZE", 200)
+    random = np.random.default_rng(0)
+    users = random.standard_normal((200, 50))
+    movies = random.standard_normal((2_000, 50)) * random.lognormal(0, 1.5, (2_000, 1))
+    movies[0] = 0
+    found = dense_search.search(vectors(spark, users), vectors(spark, movies), Selection(limit=5))
+    assert ranked(found) == ranked_by_hand(users @ movies.T, 0, 5)
+    assert sum(pairs_scored) < 0.4 * len(users) * len(movies)
+
+
+def test_cells_outnumber_what_one_fit_gives(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELLS_PER_FIT", 4)
+    matrix = clustered(1_500, 0.4)
+    matrix[::3] = matrix[0]
+    rows = vectors(spark, matrix)
+    centres, again = (
+        cells.fit_centres(source, len(matrix), matrix[:64], 60, cosine=True)
+        for source in (rows, rows.repartition(5))
+    )
+    assert 35 <= len(centres) <= 70
+    np.testing.assert_array_equal(centres, again)
+
+
+def test_cells_from_many_fits_keep_a_search_narrow(spark, monkeypatch, pairs_scored):
+    monkeypatch.setattr(cells, "CELLS_PER_FIT", 3)
+    monkeypatch.setattr(cells, "SAMPLE_PER_CELL", 64)
+    matrix = clustered(1_500, 0.4)
+    found = pairs(ranked(approximate.similar_lists(vectors(spark, matrix), 0.6, 0.96)))
+    exact = pairs(ranked_by_hand(cosines(matrix), 0.6))
+    assert found <= exact and len(found) >= 0.94 * len(exact)
+    assert sum(pairs_scored) < 0.25 * len(matrix) ** 2
+
+
 def test_a_self_join_scores_each_pair_about_once(spark, monkeypatch, pairs_scored, output):
     monkeypatch.setattr(tiles, "PANEL_SIZE", 60)
     matrix = clustered(600, 50.0)
