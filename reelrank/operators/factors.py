@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.execution import NARROW_ROW_BYTES, in_parallel, materialize
+from reelrank.execution import NARROW_ROW_BYTES, fits_broadcast, in_parallel, materialize
 from reelrank.functions.scores import finite, is_finite
 from reelrank.functions.vectors import dot, has_direction, is_usable
 from reelrank.operators import approximate, dense_search, lists
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import lookup, lookup_narrow
 from reelrank.operators.lists import LIST_LENGTH
 from reelrank.operators.neighbours import SIMILAR_ABOVE
+from reelrank.operators.pair_products import pair_products
 from reelrank.operators.statistics import rating_counts
 from reelrank.operators.tiles import Selection
 
@@ -26,26 +27,39 @@ class FactorModel:
 
     def predict(self, ratings: DataFrame) -> DataFrame:
         """The ratings with a finite score and two vectors, with their unclipped ``prediction``."""
-        predicted = self._predicted(ratings.where(is_finite("score")), "inner")
-        return predicted.select(*ratings.columns, "prediction")
+        predicted = self._predicted(ratings.where(is_finite("score")))
+        return predicted.where("NOT (new_user OR new_movie)").select(*ratings.columns, "prediction")
 
     def errors(self, ratings: DataFrame) -> DataFrame:
         """All ratings, with ``new_user``, ``new_movie`` and, where there is one, the ``error``."""
-        return self._predicted(ratings, "left").select(
-            *ratings.columns,
-            F.expr("of_user IS NULL AS new_user"),
-            F.expr("of_movie IS NULL AS new_movie"),
-            (F.col("prediction") - finite("score")).alias("error"),
-        )
+        error = (F.col("prediction") - finite("score")).alias("error")
+        return self._predicted(ratings).select(*ratings.columns, "new_user", "new_movie", error)
 
-    def _predicted(self, ratings: DataFrame, how: str) -> DataFrame:
+    def _predicted(self, ratings: DataFrame) -> DataFrame:
+        """Add ``new_user, new_movie, prediction``. No rating is shuffled together with a vector."""
         users = self.users.selectExpr("uid", "features AS of_user")
         movies = self.movies.selectExpr("mid", "features AS of_movie")
         n_users, n_movies = in_parallel(ratings.sparkSession, users.count, movies.count)
         row_bytes = NARROW_ROW_BYTES + 8 * self.rank
-        joined = lookup(ratings, users, "uid", n_users * row_bytes, how, ratings)
-        joined = lookup(joined, movies, "mid", n_movies * row_bytes, how, ratings)
-        return joined.withColumn("prediction", dot("of_user", "of_movie", self.rank))
+        if not fits_broadcast(min(n_users, n_movies) * row_bytes):
+            return self._predicted_by_pair(ratings)
+        joined, sides = ratings, [(n_users, "uid", users), (n_movies, "mid", movies)]
+        for size, key, vectors in sides if n_users >= n_movies else reversed(sides):
+            joined = lookup(joined, vectors, key, size * row_bytes, "left", ratings)
+        return joined.withColumns(
+            {
+                "new_user": F.isnull("of_user"),
+                "new_movie": F.isnull("of_movie"),
+                "prediction": dot("of_user", "of_movie", self.rank),
+            }
+        )
+
+    def _predicted_by_pair(self, ratings: DataFrame) -> DataFrame:
+        # Inside a struct, null ids equal each other, so that their ratings are matched too.
+        pair = F.expr("struct(bigint(uid) AS uid, bigint(mid) AS mid)")
+        keyed = ratings.withColumn("pair", pair)
+        products = pair_products(keyed.select("pair.*"), self.users, self.movies, self.rank)
+        return lookup_narrow(keyed, products.withColumn("pair", pair).drop("uid", "mid"), "pair")
 
 
 def usable(vectors: DataFrame, rank: int) -> DataFrame:

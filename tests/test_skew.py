@@ -4,11 +4,12 @@ import pytest
 
 from reelrank import execution, schemas
 from reelrank.operators import components, joins, lists, neighbours, recent, rescoring, statistics
+from reelrank.operators.factors import FactorModel
 from reelrank.operators.neighbour_index import NeighbourIndex
 from reelrank.operators.tfidf import Corpus
 from reelrank.sources.tables import clustered
 from reelrank.streaming.runner import narrowed_to
-from tests.support import frame, plan_of, write_table
+from tests.support import frame, plan_of, tuples, write_table
 
 ROWS = 20_000
 
@@ -58,6 +59,36 @@ def test_the_events_of_one_light_user_are_joined_by_many_tasks(without_broadcast
     assert largest_share(informed[0].where("size(viewed) = 1")) < 0.2
 
 
+def test_a_pair_that_is_rated_again_and_again_is_predicted_by_many_tasks(without_broadcasts):
+    ids = without_broadcasts.sparkSession.range(ROWS)
+    users = ids.selectExpr("id AS uid", "array(double(id), 1D) AS features")
+    movies = ids.selectExpr("id AS mid", "array(2D, double(id)) AS features")
+    predicted = FactorModel(users, movies, 2).predict(without_broadcasts)
+    assert "features" not in plan_of(predicted)
+    assert largest_share(predicted.where("prediction = 2 * uid + mid")) < 0.2
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 150, 1_000])
+def test_errors_are_the_same_whichever_vectors_can_be_broadcast(
+    spark, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(execution, "BROADCAST_BYTES", broadcast_bytes)
+    users = frame(spark, [(1, [1, 2]), (2, [0, 1])], schemas.USER_FACTORS)
+    movies = frame(spark, [(1, [3, 4]), (2, [1, 0]), (3, [5, 5])], schemas.MOVIE_FACTORS)
+    expected = [
+        (None, None, 1.0, True, True, None),
+        (None, 1, 1.0, True, False, None),
+        (1, 1, 4.0, False, False, 7.0),
+        (1, 1, 4.0, False, False, 7.0),
+        (1, 9, 1.0, False, True, None),
+        (2, 1, None, False, False, None),
+        (2, 2, 3.0, False, False, -3.0),
+        (9, 9, 1.0, True, True, None),
+    ]
+    ratings = frame(spark, [row[:3] for row in expected], "uid bigint, mid bigint, score double")
+    assert tuples(FactorModel(users, movies, 2).errors(ratings)) == expected
+
+
 def test_a_common_term_is_weighed_by_many_tasks(without_broadcasts):
     counts = without_broadcasts.selectExpr("seq bag", "1 n_movies", "string(uid) term", "1 tf")
     corpus = Corpus(None, None, counts, ROWS)
