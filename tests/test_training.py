@@ -94,7 +94,11 @@ def test_the_seed_alone_decides_the_model(spark, ratings):
     assert not np.allclose(fitted(stored, 2)[0], first[0])
 
 
-def test_a_timestamp_taken_for_a_score_leaves_the_fit_accurate(spark, rows):
+@pytest.mark.parametrize("piece_size", [blocks.PIECE_SIZE, 16])
+def test_a_timestamp_taken_for_a_score_leaves_the_fit_accurate(
+    spark, rows, monkeypatch, piece_size
+):
+    monkeypatch.setattr(blocks, "PIECE_SIZE", piece_size)
     scored = [*rows[:-3], (0, 0, 1.7e9, 0)]
     model = als.train(frame(spark, scored, schemas.RATINGS), AlsSettings(rank=6))
     expected = best_vectors(pd.DataFrame(scored, columns=COLUMNS), "mid", as_dict(model.users))
