@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.execution import NARROW_ROW_BYTES, fits_broadcast, materialize_counted
+from reelrank.functions.vectors import from_matrix, to_matrix
 from reelrank.llm.frames import bytes_of
-from reelrank.operators.joins import lookup_narrow
 
 # Documents that score below this are rejected.
 KEEP_SCORE = 0.3
@@ -125,6 +126,26 @@ def fit(
     return QualityClassifier(prior_log_odds, gaussian(0), gaussian(1))
 
 
+def examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``label, point``: the ``statistics`` of each document that has one clear label.
+
+    No text is shuffled: few labels go to the texts, and many are joined with the statistics.
+    """
+
+    @F.arrow_udf("array<double>")
+    def measure(texts: pa.Array) -> pa.Array:
+        return from_matrix(statistics(texts))
+
+    marks = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
+    marks = marks.agg(F.avg("quality").alias("label")).where("label IN (0, 1)")
+    marks, n_marks = materialize_counted(marks)
+    texts, point = bytes_of(documents), measure("text").alias("point")
+    if fits_broadcast(n_marks * NARROW_ROW_BYTES):
+        return texts.join(F.broadcast(marks), "doc_id").select("label", point)
+    points = texts.select("doc_id", point)
+    return points.join(marks.hint("merge"), "doc_id").select("label", "point")
+
+
 def _class_moments(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     """Per class, the sum of ``x x'`` over its rows ``x``: a one followed by the statistics."""
     shape = (2, N_STATISTICS + 1, N_STATISTICS + 1)
@@ -132,16 +153,13 @@ def _class_moments(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
-            points = np.column_stack([np.ones(len(batch)), statistics(batch["text"])])
+            points = np.column_stack([np.ones(len(batch)), to_matrix(batch["point"])])
             for label in (0, 1):
                 members = points[batch["label"].to_numpy() == label]
                 sums[label] += members.T @ members
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
-    marks = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
-    marks = marks.agg(F.avg("quality").alias("label")).where("label IN (0, 1)")
-    examples = lookup_narrow(bytes_of(documents), marks, "doc_id")
-    partial_sums = examples.mapInArrow(add_up, "cell bigint, value double")
+    partial_sums = examples(documents, labels).mapInArrow(add_up, "cell bigint, value double")
     moments = np.zeros(shape)
     for cell, value in partial_sums.groupBy("cell").sum("value").collect():
         moments.flat[cell] = value

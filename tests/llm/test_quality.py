@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelrank import execution
 from reelrank.llm import quality, queries
 from tests.llm.support import (
     ODD_DOCUMENTS,
@@ -15,7 +16,7 @@ from tests.llm.support import (
     texts_by_id,
     with_clashes,
 )
-from tests.support import frame, sample_data, tuples, write_table
+from tests.support import frame, plan_of, sample_data, tuples, write_table
 
 LABELS = "doc_id bigint, quality int"
 # Made up for the tests: plain prose, and prose that is deliberately corrupted with symbols.
@@ -43,7 +44,19 @@ def plain_scores(texts: list[str], pooling: float, shrinkage: float) -> np.ndarr
     return np.exp(log_densities[1] - np.logaddexp(*log_densities))
 
 
-def test_scores_of_odd_rows_with_odd_labels(spark):
+@pytest.fixture(params=[execution.BROADCAST_BYTES, -1], ids=["few labels", "many labels"])
+def any_number_of_labels(request, monkeypatch):
+    monkeypatch.setattr(execution, "BROADCAST_BYTES", request.param)
+
+
+def test_no_text_is_shuffled_to_meet_its_label(spark, any_number_of_labels):
+    examples = quality.examples(documents(spark, GOOD + POOR), frame(spark, MARKS, LABELS))
+    down_to_texts = plan_of(examples).partition("ArrowEvalPython")[2].partition("Scan")[0]
+    assert down_to_texts and "Exchange" not in down_to_texts
+    assert examples.count() == len(MARKS)
+
+
+def test_scores_of_odd_rows_with_odd_labels(spark, any_number_of_labels):
     rows = ODD_DOCUMENTS + GOOD + POOR
     unusable = [(None, 1), (4, None), (5, 7), (6, 0), (6, 1), (999, 0)]
     labels = with_clashes(frame(spark, MARKS + MARKS[:3] + unusable, LABELS))
