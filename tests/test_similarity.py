@@ -243,6 +243,20 @@ def test_a_crowd_under_one_term_is_searched_exactly(spark, monkeypatch, crowd, l
     assert joins[0].where("term = 0").count() < 5 * len(exact)
 
 
+def test_vectors_in_different_numbers_of_slices_get_their_exact_cosine(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    matrix = np.tril(random.integers(1, 9, (40, 40)))
+    frequencies = np.count_nonzero(matrix, axis=0)
+    rows = [(a, b, frequencies[b], float(matrix[a, b])) for a, b in zip(*matrix.nonzero())]
+    weights = frame(spark, rows, "id bigint, term bigint, df bigint, weight double")
+    monkeypatch.setattr(sparse_search, "SLICE_TERMS", 3)
+    found = np.zeros(matrix.shape)
+    for first, second, score in sparse_search.similar_pairs(weights, weights, 0).collect():
+        found[first, second] += score
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    assert found == pytest.approx(units @ units.T, abs=1e-12)
+
+
 def test_movies_with_similar_genres(spark, tmp_path, output):
     loading.load_movies(spark, write_delivery(tmp_path).movie_lines, output)
     assert tuples(content_jobs.publish_similar_movies(spark, output.table("movies"), output)) == [
