@@ -11,9 +11,9 @@ from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank.llm.vector_shards import Hits, build_shards, finite_vectors, search_shards
-from reelrank.operators.ranking import top_k
 
 # A component x counts as floor(SCALE * x).
 SCALE = 256
@@ -115,9 +115,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 5, scale: int = SCALE)
         # One more than k, because one of them may be the query itself.
         return functools.partial(BlockIndex(vectors, order).best, k=k + 1)
 
-    hits = search_shards(index, _quantised(queries, scale), open_shard, "bigint")
-    ranked = top_k(hits, ["query_id"], [hits["score"].desc(), "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    order = [F.desc("score"), "vec_id"]
+    return search_shards(index, _quantised(queries, scale), open_shard, "bigint", order, k)
 
 
 def _quantised(embeddings: DataFrame, scale: int) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from reelrank.llm.batches import enumerate_groups
 from reelrank.llm.pruned_graph import beam_search, build_graph, entry_nodes
 from reelrank.llm.vector_shards import Hits, build_shards, finite_vectors, search_shards
-from reelrank.operators.ranking import top_k
 
 # Coordinates are held within this, so that squared distances stay finite in single precision.
 _FARTHEST = 1e15
@@ -101,9 +100,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 100) -
 
         return nearest
 
-    hits = search_shards(index, _usable(queries), open_shard, "double")
-    ranked = top_k(hits, ["query_id"], ["score", "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    return search_shards(index, _usable(queries), open_shard, "double", ["score", "vec_id"], k)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:

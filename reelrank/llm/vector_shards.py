@@ -1,4 +1,8 @@
-"""Vectors in bounded shards, and the tiles in which blocks of queries meet every shard."""
+"""Vectors in bounded shards, and the waves in which blocks of queries meet every shard.
+
+A search never shuffles the index. Each wave broadcasts as many blocks as fit the broadcast limit,
+scans the shards where they are stored, and keeps only each query's best hits.
+"""
 
 import math
 from collections.abc import Callable, Iterator
@@ -10,9 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.execution import materialize, shuffle_width
+from reelrank.execution import BROADCAST_BYTES, materialize
 from reelrank.llm.frames import one_per_id
+from reelrank.operators.joins import stacked
+from reelrank.operators.ranking import Order, top_k
 
+# The most bytes of queries in a wave, and the fewest blocks that they are cut into.
+WAVE_BYTES = BROADCAST_BYTES
+_BLOCKS_PER_WAVE = 8
 # Queries that travel to a shard together, and how many of them are searched in step.
 QUERIES_PER_BLOCK = 8192
 _QUERIES_AT_ONCE = 256
@@ -73,15 +82,16 @@ def build_shards(vectors: DataFrame, shard_size: int, build: Builder) -> DataFra
     keyed = vectors.selectExpr(
         "*", "size(embedding) AS dimension", f"int(pmod(xxhash64(vec_id), {n_shards})) AS shard"
     )
-    width = max(shuffle_width(vectors.sparkSession), n_shards)
-    groups = keyed.repartition(width, "dimension", "shard").groupBy("dimension", "shard")
+    groups = keyed.repartitionById(n_shards, "shard").groupBy("dimension", "shard")
     return materialize(groups.applyInArrow(pack, _SHARD_SCHEMA))
 
 
-def search_shards(index: DataFrame, queries: DataFrame, opener: Opener, score: str) -> DataFrame:
-    """``query_id, vec_id, score``: each shard's hits for each query of its length, but for itself.
+def search_shards(
+    index: DataFrame, queries: DataFrame, opener: Opener, score: str, order: Order, k: int
+) -> DataFrame:
+    """``query_id, rank, vec_id, score``: each query's first ``k`` hits by ``order``.
 
-    ``score`` names the type of the scores.
+    A query meets the vectors of its length, but not itself. ``score`` names the scores' type.
     """
 
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,19 +99,29 @@ def search_shards(index: DataFrame, queries: DataFrame, opener: Opener, score: s
             for row in range(len(batch)):
                 yield from _search_tile(batch[row : row + 1].to_pylist()[0], opener)
 
-    blocks = build_shards(queries, QUERIES_PER_BLOCK, lambda values: np.empty(0))
-    last_shard, last_block = (side.agg(F.max("shard")).first()[0] or 0 for side in (index, blocks))
-    blocks = blocks.selectExpr(
-        "dimension",
-        "shard AS block",
-        f"explode(sequence(0, {last_shard})) AS shard",
-        "ids AS query_ids",
-        "vectors AS query_vectors",
-    )
-    shards = index.selectExpr("*", f"explode(sequence(0, {last_block})) AS block")
-    key, width = ["dimension", "shard", "block"], shuffle_width(index.sparkSession)
-    tiles = shards.repartition(width, *key).join(blocks.hint("merge"), key)
-    return tiles.mapInArrow(search_tiles, f"query_id bigint, vec_id bigint, score {score}")
+    def best_hits(wave: DataFrame) -> DataFrame:
+        tiles = index.join(F.broadcast(wave), "dimension")
+        hits = tiles.mapInArrow(search_tiles, f"query_id bigint, vec_id bigint, score {score}")
+        return materialize(top_k(hits, ["query_id"], order, k), free_shuffles=True)
+
+    return stacked(map(best_hits, waves(queries))).select("query_id", "rank", "vec_id", "score")
+
+
+def waves(queries: DataFrame) -> Iterator[DataFrame]:
+    """All queries as ``dimension, query_ids, query_vectors``, in tables of ``WAVE_BYTES`` at most.
+
+    Only vectors that are themselves nearly that large can make a wave exceed it.
+    """
+    longest = queries.selectExpr("nvl(max(size(embedding)), 0)").first()[0]
+    query_bytes = np.dtype(np.float64).itemsize * (longest + 1)
+    block_size = min(QUERIES_PER_BLOCK, math.ceil(WAVE_BYTES / _BLOCKS_PER_WAVE / query_bytes))
+    blocks = build_shards(queries, block_size, lambda values: np.empty(0))
+    sizes = blocks.groupBy("shard").agg(F.expr("sum(length(ids) + length(vectors)) AS n_bytes"))
+    last, largest = sizes.selectExpr("nvl(max(shard), 0)", "nvl(max(n_bytes), 1)").first()
+    at_once = max(WAVE_BYTES // largest, 1)
+    for first in range(0, last + 1, at_once):
+        wave = blocks.where(F.col("shard").between(first, first + at_once - 1))
+        yield wave.selectExpr("dimension", "ids AS query_ids", "vectors AS query_vectors")
 
 
 def _search_tile(tile: dict, opener: Opener) -> Iterator[pa.RecordBatch]:
