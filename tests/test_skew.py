@@ -9,7 +9,7 @@ from reelrank.operators.neighbour_index import NeighbourIndex
 from reelrank.operators.tfidf import Corpus
 from reelrank.sources.tables import clustered
 from reelrank.streaming.runner import narrowed_to
-from tests.support import frame, plan_of, tuples, write_table
+from tests.support import frame, measured, plan_of, tuples, write_table
 
 ROWS = 20_000
 
@@ -124,6 +124,18 @@ def test_copies_of_one_row_are_stored_by_many_tasks(skewed):
     assert largest_share(clustered(skewed.drop("seq"), "uid", "mid")) < 0.2
 
 
+@pytest.mark.parametrize("n_users, n_scans", [(40, 1), (4, 2)])
+def test_scoring_all_users_scans_the_ratings_again_only_for_heavy_ones(
+    spark, tmp_path, n_users, n_scans
+):
+    rows = [(n % n_users, 1, 4.0, n) for n in range(ROWS)]
+    ratings = write_table(tmp_path / "ratings", rows, schemas.RATINGS).read(spark, schemas.RATINGS)
+    similar = frame(spark, [(1, [(2, 0.9)]), (2, [(1, 0.9)])], schemas.NEIGHBOUR_LISTS)
+    with measured(spark) as work:
+        assert len(rescoring.score_history(ratings, similar).collect()) == n_users
+    assert work["read"] // ROWS == n_scans
+
+
 def test_scans_get_their_columns_and_ids_pushed_down(spark, tmp_path):
     ratings = write_table(tmp_path / "ratings", [], schemas.RATINGS).read(spark, schemas.RATINGS)
     assert "ReadSchema: struct<mid:bigint>" in plan_of(statistics.rating_counts(ratings))
