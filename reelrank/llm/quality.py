@@ -127,9 +127,10 @@ def fit(
 
 
 def examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``label, point``: the ``statistics`` of each document that has one clear label.
+    """Each document that has one clear ``label``, as its ``text`` or its statistics, ``point``.
 
-    No text is shuffled: few labels go to the texts, and many are joined with the statistics.
+    No text is shuffled: few labels go to the texts, and many are joined with the statistics. Texts
+    are left for the reader to measure, as a second Python step in a task needs a second worker.
     """
 
     @F.arrow_udf("array<double>")
@@ -139,10 +140,10 @@ def examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
     marks = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
     marks = marks.agg(F.avg("quality").alias("label")).where("label IN (0, 1)")
     marks, n_marks = materialize_counted(marks)
-    texts, point = bytes_of(documents), measure("text").alias("point")
+    texts = bytes_of(documents)
     if fits_broadcast(n_marks * NARROW_ROW_BYTES):
-        return texts.join(F.broadcast(marks), "doc_id").select("label", point)
-    points = texts.select("doc_id", point)
+        return texts.join(F.broadcast(marks), "doc_id").select("label", "text")
+    points = texts.select("doc_id", measure("text").alias("point"))
     return points.join(marks.hint("merge"), "doc_id").select("label", "point")
 
 
@@ -153,7 +154,9 @@ def _class_moments(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
-            points = np.column_stack([np.ones(len(batch)), to_matrix(batch["point"])])
+            has_texts = "text" in batch.column_names
+            measured = statistics(batch["text"]) if has_texts else to_matrix(batch["point"])
+            points = np.column_stack([np.ones(len(batch)), measured])
             for label in (0, 1):
                 members = points[batch["label"].to_numpy() == label]
                 sums[label] += members.T @ members

@@ -51,7 +51,7 @@ def any_number_of_labels(request, monkeypatch):
 
 def test_no_text_is_shuffled_to_meet_its_label(spark, any_number_of_labels):
     examples = quality.examples(documents(spark, GOOD + POOR), frame(spark, MARKS, LABELS))
-    down_to_texts = plan_of(examples).partition("ArrowEvalPython")[2].partition("Scan")[0]
+    down_to_texts = plan_of(examples).partition("Scan")[0].rpartition("ArrowEvalPython")[2]
     assert down_to_texts and "Exchange" not in down_to_texts
     assert examples.count() == len(MARKS)
 
