@@ -1,13 +1,14 @@
 """Licence scans in Spark SQL alone: TF-IDF cosine to templates, then inheritance along paths.
 
-A file's *header* runs from its first sentence with a legal word to its last one, wherever in the
-text they stand. For a licence file it is the whole text. The header is compared with the templates
-as a whole and sentence by sentence, over words and pairs of words.
+A *header* runs from one sentence with a legal word to a later one, wherever in the text they stand.
+Each cluster of such sentences is tried as one, and so are those of each paragraph and comment, so
+that legal words elsewhere cannot dilute it. Headers, single sentences and the whole text of a
+licence file are compared with the templates over words and pairs of words.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.execution import broadcast_if_small, materialize, materialize_counted
@@ -26,6 +27,16 @@ _LEGAL_WORD = (
 )
 _SENTENCE_END = r"\n|(?<=\w\w[.!?]|\d\.)\s+"
 _WORD = r"\p{L}+|\d+(?:\.\d+)*"
+_PARAGRAPH_END = r"\n\s*\n"
+# A comment between delimiters, or a run of lines that start with the same mark.
+_COMMENT = (
+    r"(?m)^\uFEFF?\h*+(?:"
+    r"""(?s:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|("{3}|'{3}).*?(?:\1|\z))"""
+    r"|(\p{Punct}).*+(?:\R\h*+\2.*+)*+)"
+)
+
+# The kinds of passage, in order of precedence.
+_WHOLE_TEXT, _HEADER, _SENTENCE = range(3)
 
 
 def scan_licenses(
@@ -39,10 +50,12 @@ def scan_licenses(
     'inherited' if the nearest folder at or above it with a licence file decides. Otherwise it is
     'none' and the rest is null. ``score`` is the cosine, and ``declared_in`` the deciding file.
 
-    A whole header beats a sentence, any licence beats reserved rights, and ties go to the first
-    name and the smaller id. A licence file that matches nothing declares ``UNRECOGNISED``, which
-    hides those above it. A null text is empty, and a file with a null path inherits nothing. Rows
-    without an id take no part, rows that share one count once, and other columns are ignored.
+    A licence file's whole text beats a header, a header beats a sentence, any licence beats
+    reserved rights, and ties go to the first name and the smaller id. A licence file that matches
+    nothing declares ``UNRECOGNISED``, which hides those above it.
+
+    A null text is empty, and a file with a null path inherits nothing. Rows without an id take no
+    part, rows that share one count once, and other columns are ignored.
     """
     parts = F.filter(F.split("path", r"[/\\]"), lambda part: ~part.isin("", "."))
     files = one_per_id(files.selectExpr("doc_id", "path", "nvl(text, '') AS text"))
@@ -74,15 +87,62 @@ def scan_licenses(
 
 
 def _with_passages(files: DataFrame) -> DataFrame:
-    """Replace the text by ``passages``: the header, then each sentence with a legal word."""
-    sentences = F.when(F.col("text").rlike(_LEGAL_WORD), F.split("text", _SENTENCE_END))
-    legal = F.transform("sentences", lambda text, at: F.when(text.rlike(_LEGAL_WORD), at + 1))
-    files = files.withColumn("sentences", sentences).withColumn("legal", F.array_compact(legal))
-    span = "slice(sentences, array_min(legal), array_max(legal) - array_min(legal) + 1)"
-    header = f"if(is_license_file, text, array_join({span}, ' '))"
-    passages = f"concat(array({header}), nvl(transform(legal, at -> sentences[at - 1]), array()))"
-    files = files.withColumn("passages", F.expr(f"array_distinct({passages})"))
-    return files.drop("text", "sentences", "legal")
+    """Replace the text by its distinct ``passages``, each a ``kind`` and a ``passage``."""
+    files = files.withColumn("legal_text", F.when(F.col("text").rlike(_LEGAL_WORD), F.col("text")))
+    files = files.withColumn("sentences", F.split("legal_text", _SENTENCE_END))
+    sentences, legal = F.col("sentences"), F.col("legal")
+    files = files.withColumn("legal", F.nvl(_legal_positions(sentences), F.array()))
+    headers = F.concat(_clusters(sentences, legal), _blocks(F.col("text")))
+    texts = {
+        _WHOLE_TEXT: F.when(F.col("is_license_file"), F.array("text")),
+        _HEADER: F.when(F.size(legal) > 1, headers),
+        _SENTENCE: F.transform(legal, lambda at: F.element_at(sentences, at)),
+    }
+    files = files.withColumn("passages", F.concat(*map(_of_kind, texts, texts.values())))
+    return files.drop("text", "legal_text", "sentences", "legal")
+
+
+def _of_kind(kind: int, texts: Column) -> Column:
+    texts = F.array_distinct(F.nvl(texts, F.array()))
+    return F.transform(texts, lambda it: F.struct(F.lit(kind).alias("kind"), it.alias("passage")))
+
+
+def _legal_positions(sentences: Column) -> Column:
+    """Where the sentences with a legal word stand, counted from 1."""
+    positions = F.transform(sentences, lambda text, at: F.when(text.rlike(_LEGAL_WORD), at + 1))
+    return F.filter(positions, lambda at: at.isNotNull())
+
+
+def _span(sentences: Column, first: Column, last: Column) -> Column:
+    """The sentences from ``first`` to ``last`` as one text, or null unless they are several."""
+    return F.when(last > first, F.array_join(F.slice(sentences, first, last - first + 1), " "))
+
+
+def _clusters(sentences: Column, legal: Column) -> Column:
+    """The runs of legal sentences at most 1, 2, 4, ... apart, up to the one that spans them all."""
+
+    def runs(power: Column) -> Column:
+        gap = F.pow(2, power)
+        firsts = F.filter(legal, lambda at, n: F.nvl(at - F.get(legal, n - 1) > gap, F.lit(True)))
+        lasts = F.filter(legal, lambda at, n: F.nvl(F.get(legal, n + 1) - at > gap, F.lit(True)))
+        return F.zip_with(firsts, lasts, lambda first, last: F.array(first, last))
+
+    powers = F.sequence(F.lit(0), F.ceil(F.log2(F.size(sentences))))
+    ends = F.array_distinct(F.flatten(F.transform(powers, runs)))
+    return F.array_compact(F.transform(ends, lambda run: _span(sentences, run[0], run[1])))
+
+
+def _blocks(text: Column) -> Column:
+    """The span of the legal sentences of each paragraph and each comment."""
+
+    def legal_span(sentences: Column) -> Column:
+        legal = _legal_positions(sentences)
+        return _span(sentences, F.array_min(legal), F.array_max(legal))
+
+    blocks = F.concat(F.split(text, _PARAGRAPH_END), F.regexp_extract_all(text, F.lit(_COMMENT), 0))
+    blocks = F.filter(blocks, lambda block: block.rlike(_LEGAL_WORD))
+    blocks = F.transform(blocks, lambda block: F.split(block, _SENTENCE_END))
+    return F.array_compact(F.transform(blocks, legal_span))
 
 
 def _term_frequencies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -114,19 +174,20 @@ def _best_matches(
     files: DataFrame, templates: Sequence[tuple[str, str]], least_cosine: float
 ) -> DataFrame:
     """``doc_id, license, score`` for the files with a passage that matches a template."""
-    passages = files.selectExpr("doc_id", "posexplode(passages) AS (number, passage)")
-    terms = _term_frequencies(passages, ["doc_id", "number"])
+    passages = files.selectExpr("doc_id", "posexplode(passages) AS (number, entry)")
+    key = ["doc_id", "number", "kind"]
+    terms = _term_frequencies(passages.select("*", "entry.*"), key)
     # Words that no template has get the least weight: they dilute a match, but name no licence.
     terms = terms.join(_postings(files.sparkSession, templates), "term", "left")
     terms = terms.withColumn("weight", F.expr("tf * nvl(idf, 1)"))
     norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("doc_id", "number")))
     products = terms.withColumn("weight", F.col("weight") / norm).selectExpr(
-        "doc_id", "number", "weight", "inline(postings)"
+        *key, "weight", "inline(postings)"
     )
-    cosines = products.groupBy("doc_id", "number", "template", "license").agg(
+    cosines = products.groupBy(*key, "template", "license").agg(
         F.expr("round(sum(weight * unit), 9) AS score")
     )
-    order = f"struct(license = '{RESERVED}', number > 0, -score, license)"
+    order = f"struct(license = '{RESERVED}', kind, -score, license)"
     matches = cosines.where(F.col("score") >= least_cosine).groupBy("doc_id")
     best = matches.agg(F.expr(f"min_by(struct(license, score), {order}) AS best"))
     return best.select("doc_id", "best.*")

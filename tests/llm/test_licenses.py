@@ -42,6 +42,36 @@ def test_headers_are_recognised_wherever_they_stand(spark):
     assert dict(zip(cases, (row[2] for row in found))) == cases
 
 
+def test_legal_words_in_a_long_body_do_not_hide_the_header(spark):
+    headers = {
+        "MIT": known.MIT_TEXT,
+        "ISC": known.ISC_TEXT,
+        "BSD-2-Clause": known.BSD_TEXT.format(third_clause=""),
+        "BSD-3-Clause": known.BSD_TEXT.format(third_clause=known.BSD_THIRD_CLAUSE),
+        "GPL-2.0": known.GNU_HEADER.format(kind="General", version="2"),
+        "GPL-3.0": known.GNU_HEADER.format(kind="General", version="3"),
+    }
+    # The source code is made up for the test.
+    lines = [f"total_{n} = add({n}, {n + 1000})\n" for n in range(800)]
+    stray = "raise PermissionError\n"
+    sparse, dense = "".join(lines) + stray, stray.join(lines)
+    cases = [
+        (text, name)
+        for name, header in headers.items()
+        for text in (
+            commented(header) + sparse,
+            f"{sparse}{sparse[::-1]}\n{header}\n{sparse}",
+            (commented(header) + dense).replace("\n", "\r\n"),
+            f"/*\n{header}\n*/\n{dense}",
+        )
+    ]
+    rows = [(n, f"{n}.py", text) for n, (text, _) in enumerate([*cases, (dense, None)])]
+    *found, bare = tuples(scan_licenses(files(spark, rows)))
+    assert [row[2] for row in found] == [name for _, name in cases]
+    assert min(row[4] for row in found) > 0.85
+    assert bare[2] is None
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark):
     tree = [
         ((1, "a/LICENSE", known.MIT_TEXT), ("MIT", "own", 1)),
