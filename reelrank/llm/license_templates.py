@@ -1,4 +1,6 @@
-"""The built-in licence templates: short notices made from names, and well-known texts."""
+"""The built-in licence templates: short notices made from names, file headers and whole texts."""
+
+from importlib import resources
 
 # A claim of all rights. It often stands beside a licence, which then takes precedence.
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -34,7 +36,7 @@ _NAMES = {
     "Unlicense": ("Unlicense",),
 }
 
-# The standard wording of these licences and of their file headers.
+# The wording that file headers quote.
 MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -88,6 +90,20 @@ https://mozilla.org/MPL/2.0/."""
 
 UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
 
+
+def _whole_text(spdx: str) -> str:
+    """The text in ``license_texts``.
+
+    Those in ``reconstructed`` are a sister licence with the differing clauses rewritten. They serve
+    for matching and are not official copies; one that is put in the folder above takes their place.
+    """
+    folder, name = resources.files(__package__) / "license_texts", f"{spdx}.txt"
+    file = folder / name if (folder / name).is_file() else folder / "reconstructed" / name
+    return file.read_text(encoding="utf-8")
+
+
+WHOLE_TEXTS = {spdx: _whole_text(spdx) for spdx in _NAMES}
+
 # Pairs of a licence and a text that declares it.
 TEMPLATES = (
     *((spdx, f"Licensed under the {name}") for spdx, names in _NAMES.items() for name in names),
@@ -104,5 +120,8 @@ TEMPLATES = (
     ("MIT", MIT_TEXT),
     ("MPL-2.0", MOZILLA_HEADER),
     ("Unlicense", UNLICENSE_OPENING),
+    *WHOLE_TEXTS.items(),
+    # This licence only adds permissions to the GPL, so the two often share a file.
+    ("LGPL-3.0", WHOLE_TEXTS["LGPL-3.0"] + WHOLE_TEXTS["GPL-3.0"]),
     (RESERVED, "All rights reserved"),
 )

@@ -37,6 +37,8 @@ _COMMENT = (
 
 # The kinds of passage, in order of precedence.
 _WHOLE_TEXT, _HEADER, _SENTENCE = range(3)
+# A licence file with more distinct legal sentences states terms, which may mention other licences.
+_MOST_NOTICE_SENTENCES = 8
 
 
 def scan_licenses(
@@ -52,7 +54,8 @@ def scan_licenses(
 
     A licence file's whole text beats a header, a header beats a sentence, any licence beats
     reserved rights, and ties go to the first name and the smaller id. A licence file that matches
-    nothing declares ``UNRECOGNISED``, which hides those above it.
+    nothing declares ``UNRECOGNISED``, which hides those above it. In a long one, neither a single
+    sentence nor a one-sentence template decides, except in its opening legal sentence.
 
     A null text is empty, and a file with a null path inherits nothing. Rows without an id take no
     part, rows that share one count once, and other columns are ignored.
@@ -69,7 +72,7 @@ def scan_licenses(
     files = materialize(_with_passages(files))
     matches = _best_matches(files, templates, least_cosine).hint("merge")
     unrecognised = F.when(F.col("is_license_file"), F.lit(UNRECOGNISED))
-    files = files.drop("passages").join(matches, "doc_id", "left")
+    files = files.drop("passages", "states_terms").join(matches, "doc_id", "left")
     files = materialize(files.withColumn("license", F.coalesce("license", unrecognised)))
 
     inherited, n_bytes = materialize_counted(_inherited(files), "length(string(folder)) + 128")
@@ -87,19 +90,26 @@ def scan_licenses(
 
 
 def _with_passages(files: DataFrame) -> DataFrame:
-    """Replace the text by its distinct ``passages``, each a ``kind`` and a ``passage``."""
+    """Replace the text by its distinct ``passages``, each a ``kind`` and a ``passage``.
+
+    ``states_terms`` marks the licence files that are too long to be a mere notice.
+    """
     files = files.withColumn("legal_text", F.when(F.col("text").rlike(_LEGAL_WORD), F.col("text")))
     files = files.withColumn("sentences", F.split("legal_text", _SENTENCE_END))
     sentences, legal = F.col("sentences"), F.col("legal")
     files = files.withColumn("legal", F.nvl(_legal_positions(sentences), F.array()))
+    notices = F.array_distinct(F.transform(legal, lambda at: F.element_at(sentences, at)))
+    is_long = F.size("notices") > _MOST_NOTICE_SENTENCES
+    files = files.withColumn("notices", notices)
+    files = files.withColumn("states_terms", F.col("is_license_file").eqNullSafe(True) & is_long)
     headers = F.concat(_clusters(sentences, legal), _blocks(F.col("text")))
     texts = {
         _WHOLE_TEXT: F.when(F.col("is_license_file"), F.array("text")),
         _HEADER: F.when(F.size(legal) > 1, headers),
-        _SENTENCE: F.transform(legal, lambda at: F.element_at(sentences, at)),
+        _SENTENCE: F.expr("if(states_terms, slice(notices, 1, 1), notices)"),
     }
     files = files.withColumn("passages", F.concat(*map(_of_kind, texts, texts.values())))
-    return files.drop("text", "legal_text", "sentences", "legal")
+    return files.drop("text", "legal_text", "sentences", "legal", "notices")
 
 
 def _of_kind(kind: int, texts: Column) -> Column:
@@ -161,12 +171,14 @@ def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Data
     table = small_table(spark, rows, "template int, license string, passage string")
     n_licenses = len({name for name, _ in templates})
     n_holders = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    terms = _term_frequencies(table, ["template", "license"])
+    table = table.withColumn("is_notice", ~F.col("passage").rlike(rf"(?:{_SENTENCE_END})\s*\S"))
+    terms = _term_frequencies(table, ["template", "license", "is_notice"])
     terms = terms.withColumn("idf", 1 + F.ln((1 + n_licenses) / (1 + n_holders)))
     weight = F.col("tf") * F.col("idf")
     norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
     postings = terms.withColumn("unit", weight / norm).groupBy("term", "idf")
-    postings = postings.agg(F.expr("collect_list(struct(template, license, unit)) AS postings"))
+    posting = F.struct("template", "license", "is_notice", "unit")
+    postings = postings.agg(F.collect_list(posting).alias("postings"))
     return broadcast_if_small(*materialize_counted(postings, "size(postings)"))
 
 
@@ -174,8 +186,8 @@ def _best_matches(
     files: DataFrame, templates: Sequence[tuple[str, str]], least_cosine: float
 ) -> DataFrame:
     """``doc_id, license, score`` for the files with a passage that matches a template."""
-    passages = files.selectExpr("doc_id", "posexplode(passages) AS (number, entry)")
-    key = ["doc_id", "number", "kind"]
+    passages = files.selectExpr("*", "posexplode(passages) AS (number, entry)")
+    key = ["doc_id", "number", "kind", "states_terms"]
     terms = _term_frequencies(passages.select("*", "entry.*"), key)
     # Words that no template has get the least weight: they dilute a match, but name no licence.
     terms = terms.join(_postings(files.sparkSession, templates), "term", "left")
@@ -184,6 +196,7 @@ def _best_matches(
     products = terms.withColumn("weight", F.col("weight") / norm).selectExpr(
         *key, "weight", "inline(postings)"
     )
+    products = products.where(f"NOT (states_terms AND is_notice AND kind = {_HEADER})")
     cosines = products.groupBy(*key, "template", "license").agg(
         F.expr("round(sum(weight * unit), 9) AS score")
     )

@@ -1,6 +1,7 @@
 """Notices are matched by cosine, and folders pass their licence down to the nearest files."""
 
 import math
+import textwrap
 
 import pytest
 
@@ -93,6 +94,38 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
     assert tuples(found) == [(row[0], *ruling) for row, ruling in tree]
 
 
+def test_whole_licence_texts_are_recognised_and_inherited(spark):
+    # The holder is made up for the test.
+    holder = "Copyright 2020 Example Works. All rights reserved.\n\n"
+    rows, expected = [], []
+    for n, (name, text) in enumerate(known.WHOLE_TEXTS.items()):
+        terms = text.split("END OF TERMS AND CONDITIONS")[0]
+        rows += [
+            (3 * n, f"{name}/COPYING", text),
+            (3 * n + 1, f"{name}/src/main.c", ""),
+            (3 * n + 2, f"{name}/vendor/LICENSE", holder + textwrap.fill(terms, 60)),
+        ]
+        expected += [(name, "own"), (name, "inherited"), (name, "own")]
+    found = tuples(scan_licenses(files(spark, rows)))
+    assert [row[2:4] for row in found] == expected
+    assert min(row[4] for row in found) > 0.9
+
+
+def test_a_mention_does_not_decide_a_long_licence_file(spark):
+    # These terms are made up for the test.
+    terms = "".join(f"The licensee shall {prose(30, n)}\n\n" for n in range(20))
+    mention = "Some tools are licensed under the GNU Affero General Public License, version 3.\n"
+    cases = {
+        terms + mention: UNRECOGNISED,
+        terms + mention.replace("General ", "General\n"): UNRECOGNISED,
+        "Licensed under the MIT License.\n" + terms + mention: "MIT",
+        f"{terms}{known.ISC_TEXT}\n\n{mention}": "ISC",
+        f"{prose(3000, 0)}\nReleased under the MIT License.": "MIT",
+    }
+    rows = [(n, f"{n}/LICENSE", text) for n, text in enumerate(cases)]
+    assert [row[2] for row in tuples(scan_licenses(files(spark, rows)))] == list(cases.values())
+
+
 def test_the_score_is_the_tf_idf_cosine_and_the_root_covers_all(spark):
     rows = [(1, "LICENSE", "share now"), (2, "x/y", ""), (3, None, "")]
     templates = [("A", "share alike"), ("B", "share never")]
