@@ -7,11 +7,12 @@ nothing wherever they go, so they come last and level the shards. See Ugander an
 """
 
 import heapq
+import itertools
 import math
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelrank.execution import NARROW_ROW_BYTES, materialize, materialize_counted
@@ -50,9 +51,9 @@ class ShardSettings:
 def shard_documents(documents: DataFrame, settings: ShardSettings = ShardSettings()) -> DataFrame:
     """``doc_id, size, shard, slot`` for ``doc_id, text``, with equal texts linked.
 
-    ``size`` is the UTF-8 bytes of the text plus 1, and a null text is empty. Copies that exceed a
-    shard are split, as balance comes first. Rows without an id take no part, rows that share one
-    count once, with the greatest text, and other columns are ignored.
+    ``size`` is the UTF-8 bytes of the text plus 1, and a null text is empty. Copies for which no
+    shard has room are split, as balance comes first. Rows without an id take no part, rows that
+    share one count once, with the greatest text, and other columns are ignored.
     """
     nodes = materialize(
         texts_of(documents).selectExpr(
@@ -61,17 +62,23 @@ def shard_documents(documents: DataFrame, settings: ShardSettings = ShardSetting
     )
     copied = nodes.groupBy("digest").agg(F.expr("min(doc_id) AS original"), F.expr("count(*) AS n"))
     links = lookup_narrow(nodes, copied.where("n > 1"), "digest").select("doc_id", "original")
-    return balanced_shards(nodes, links, settings)
+    return balanced_shards(nodes, links, settings, groups=links)
 
 
 def balanced_shards(
-    nodes: DataFrame, links: DataFrame, settings: ShardSettings = ShardSettings()
+    nodes: DataFrame,
+    links: DataFrame,
+    settings: ShardSettings = ShardSettings(),
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """``doc_id, size, shard, slot`` for ``doc_id, size``, cutting few of the ``links``.
 
     ``links`` has two columns of ids, in any direction; repeats, loops and unknown ids are ignored.
     ``slot`` numbers a shard's documents from 0 by id. A null or negative size counts as 0. The
     result does not depend on partitioning.
+
+    ``groups`` has one row per member of a group: its id and that of the group's hub, which is a
+    member too. A group that propagation leaves split moves to a shard with room for all of it.
     """
     nodes = nodes.selectExpr("bigint(doc_id) AS doc_id", "greatest(bigint(size), 0) AS size")
     both_ways = links.toDF("a", "b").where("a != b")
@@ -84,6 +91,8 @@ def balanced_shards(
 
     linked, loads = _level(nodes.where("linked"), [0] * settings.n_shards)
     linked, loads = _propagate(linked, edges, loads, capacity, settings.passes)
+    if groups is not None:
+        linked, loads = _reunite(linked, groups.toDF("doc_id", "hub"), loads, capacity)
     loose, _ = _level(nodes.where("linked IS NULL"), loads)
     numbered = number_rows(linked.union(loose), ["doc_id"], "number", by=["shard"])
     return numbered.selectExpr("doc_id", "size", "shard", "number - 1 AS slot")
@@ -103,8 +112,7 @@ def _level(nodes: DataFrame, loads: list[int]) -> tuple[DataFrame, list[int]]:
     Nodes are hashed to cells of geometrically falling size, down to single nodes. Their number
     grows only with the logarithm of the data. The largest cell left goes to the lightest shard.
     """
-    uniform = f"(pmod(xxhash64(doc_id), {2**48}) + 1) / {2**48}"
-    celled = nodes.withColumn("cell", F.expr(f"int(-log2({uniform}) * {16 * len(loads)})"))
+    celled = nodes.withColumn("cell", _cell("doc_id", len(loads)))
     cells = celled.groupBy("cell").sum("size").collect()
     lightest, shard_of = sorted((load, shard) for shard, load in enumerate(loads)), []
     for cell, size in sorted(cells, key=lambda row: (-row[1], row[0])):
@@ -116,6 +124,74 @@ def _level(nodes: DataFrame, loads: list[int]) -> tuple[DataFrame, list[int]]:
     return placed.select("doc_id", "size", "shard"), new_loads
 
 
+def _cell(key: str, n_shards: int) -> Column:
+    uniform = f"(pmod(xxhash64({key}), {2**48}) + 1) / {2**48}"
+    return F.expr(f"int(-log2({uniform}) * {16 * n_shards})")
+
+
+def _reunite(
+    placed: DataFrame, groups: DataFrame, loads: list[int], capacity: int
+) -> tuple[DataFrame, list[int]]:
+    """Bring each split group into one shard, where there is room.
+
+    Strays, the members outside their hub's ``home``, cut their link wherever they lie. So they make
+    way for whole groups, and those whose own group finds no room level the shards afterwards.
+    """
+    members = materialize(placed.join(groups.hint("merge"), "doc_id", "left"))
+    parts = members.where("hub IS NOT NULL").groupBy("hub", "shard")
+    parts = parts.agg(F.expr("sum(size) AS size"), F.expr("max(doc_id = hub) AS is_home"))
+    spreads = parts.groupBy("hub").agg(
+        F.expr("count(*) AS n_parts"),
+        F.expr("sum(size) AS total"),
+        F.expr("max_by(shard, is_home) AS home"),
+        F.expr("max_by(size, is_home) AS at_home"),
+    )
+    split, n_small = materialize_counted(spreads.where("n_parts > 1"), f"int(total <= {capacity})")
+    if not n_small:
+        return placed, loads
+
+    strays = lookup_narrow(members, split, "hub").where("shard != home")
+    lifted = dict(strays.groupBy("shard").sum("size").collect())
+    settled = [load - lifted.get(shard, 0) for shard, load in enumerate(loads)]
+    split, settled = _find_room(split, settled, capacity)
+    members = lookup_narrow(members, split, "hub", "left")
+    is_stray = F.expr("target IS NULL AND shard != nvl(home, shard)")
+    strays, new_loads = _level(members.where(is_stray).select("doc_id", "size"), settled)
+    # A very large stray may fit none of the gaps that are left, and balance comes first.
+    if max(new_loads) > max(capacity, *loads):
+        return placed, loads
+    rest = members.where(~is_stray).selectExpr("doc_id", "size", "nvl(target, shard) AS shard")
+    return rest.union(strays), new_loads
+
+
+def _find_room(split: DataFrame, loads: list[int], capacity: int) -> tuple[DataFrame, list[int]]:
+    """Give ``split`` groups a ``target``: their home if it has room, else the lightest shard.
+
+    ``loads`` leave out the strays. Groups are placed by cell, largest first, and those of a refused
+    cell are hashed anew until none is left that would fit alone.
+    """
+    split, loads = split.withColumn("target", F.lit(None).cast("int")), list(loads)
+    for number in itertools.count():
+        room = F.get(F.lit([capacity - load for load in loads]), "home")
+        fits = (F.expr("total - at_home") <= room) | (F.col("total") <= capacity - min(loads))
+        waits = F.col("target").isNull() & fits
+        celled = split.withColumn("cell", F.when(waits, _cell(f"hub, {number}", 1)))
+        cells = celled.where(waits).groupBy("home", "cell").sum("total", "at_home").collect()
+        if not cells:
+            return split, loads
+        granted = []
+        for home, cell, total, at_home in sorted(cells, key=lambda row: (-row[2], row)):
+            target = home if loads[home] - at_home + total <= capacity else loads.index(min(loads))
+            if loads[target] + total - at_home * (target == home) <= capacity:
+                loads[home] -= at_home
+                loads[target] += total
+                granted.append((home, cell, target))
+        moves = small_table(split.sparkSession, granted, "home int, cell int, granted int")
+        moved = celled.join(moves, ["home", "cell"], "left")
+        moved = moved.withColumn("target", F.coalesce("target", "granted"))
+        split = materialize(moved.drop("cell", "granted"))
+
+
 def _propagate(
     placed: DataFrame, edges: DataFrame, loads: list[int], capacity: int, passes: int
 ) -> tuple[DataFrame, list[int]]:

@@ -44,6 +44,19 @@ def test_copies_beyond_one_shard_are_split_but_other_copies_are_not(spark):
     assert sum(shard_of[n] != shard_of[n + 1] for n in range(4, 150, 3)) <= 2
 
 
+def test_small_groups_leave_the_shard_that_a_large_group_fills(spark):
+    texts = ["copy"] * 1000
+    texts += [f"group {n % 80:02}" for n in range(800)]
+    texts += [f"{n:04}" for n in range(1200)]
+    docs = documents(spark, list(enumerate(texts)))
+    found = sharding.shard_documents(docs, ShardSettings(8)).collect()
+    assert sorted(row.doc_id for row in found) == list(range(len(texts)))
+    loads = loads_of(found)
+    assert max(loads) <= 1.011 * sum(loads) / 8
+    n_shards = Counter(text for text, _ in {(texts[row.doc_id], row.shard) for row in found})
+    assert [text for text, n in n_shards.items() if n > 1] == ["copy"]
+
+
 def test_communities_are_found_alike_under_any_partitioning(spark):
     chance = random.Random(0)
     pairs = [(n, n // 15 * 15 + chance.randrange(15)) for n in range(600) for _ in range(5)]
