@@ -7,6 +7,7 @@ cut where its split pattern always cuts, and each distinct word of a batch is en
 import functools
 import json
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -52,14 +53,18 @@ class Encoded(NamedTuple):
 class BytePairTokenizer:
     """A vocabulary that is read once and travels with the tasks, so executors need no file.
 
-    No special token is added, and the spelling of one in a text is ordinary text.
+    No special token is added, but one that is spelled out in a text becomes its single id.
     """
 
     def __init__(self, path: str | Path):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._ranks = _ranks_of(json.loads(self._definition))
-        self.token_bytes = np.zeros(max(self._ranks.values()) + 1, np.int32)
-        self.token_bytes[list(self._ranks.values())] = [len(token) for token in self._ranks]
+        definition = json.loads(self._definition)
+        self._ranks = _ranks_of(definition)
+        self._added = _added_tokens_of(definition)
+        lengths = {rank: len(token) for token, rank in self._ranks.items()}
+        lengths |= {rank: len(token.encode()) for token, rank in self._added.items()}
+        self.token_bytes = np.zeros(max(lengths) + 1, np.int32)
+        self.token_bytes[list(lengths)] = list(lengths.values())
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         """Encode the ``text`` column, valid UTF-8 without nulls, of the batches of one task."""
@@ -83,12 +88,12 @@ class BytePairTokenizer:
 
         @functools.cache
         def general() -> Tokenizer:
-            tokenizer = Tokenizer.from_str(self._definition)
-            tokenizer.encode_special_tokens = True
-            return tokenizer
+            return Tokenizer.from_str(self._definition)
+
+        find_added = re.compile("|".join(map(re.escape, self._added)) or "(?!)").search
 
         def encode_word(word: str) -> list[int]:
-            if len(word) <= _LONGEST_PLAIN_WORD:
+            if len(word) <= _LONGEST_PLAIN_WORD and not find_added(word):
                 return plain(word)
             return general().encode(word, add_special_tokens=False).ids
 
@@ -115,6 +120,14 @@ def _ranks_of(definition: dict) -> dict[bytes, int]:
     return {bytes(map(byte_of.get, token)): model["vocab"][token] for token in (*byte_of, *merged)}
 
 
+def _added_tokens_of(definition: dict) -> dict[str, int]:
+    """The id of each added token, after checking that it covers just its spelling, in one word."""
+    tokens = definition["added_tokens"]
+    if any(it["lstrip"] or it["rstrip"] or re.search("[ \n]", it["content"]) for it in tokens):
+        raise ValueError("Expected added tokens that neither hold nor strip white space.")
+    return {token["content"]: token["id"] for token in tokens}
+
+
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where texts end, and where a space or line break follows a visible ASCII character.
 

@@ -15,5 +15,4 @@ def tokenizer():
 @pytest.fixture(scope="session")
 def library_encode():
     library = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
-    library.encode_special_tokens = True
     return lambda text: library.encode(text, add_special_tokens=False)

@@ -38,6 +38,16 @@ def test_ids_are_those_of_the_library(tokenizer, library_encode, texts):
     assert found == [library_encode(text).ids for text in texts]
 
 
+def test_a_special_token_in_a_text_is_one_id(tokenizer, library_encode):
+    end = "<|endoftext|>"
+    texts = [end, f"a{end}b", f"a  {end}{end}\n\n b", f"<{end}'s", "x" * 300 + end, end[:-1], ">"]
+    ((_, ids, offsets),) = tokenizer.encode([pa.record_batch({"text": texts})])
+    found = [ids[start:stop].tolist() for start, stop in itertools.pairwise(offsets)]
+    assert found[0] == [50256]
+    assert found == [library_encode(text).ids for text in texts]
+    assert tokenizer.token_bytes[ids].sum() == len("".join(texts))
+
+
 def test_another_kind_of_vocabulary_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairTokenizer(tokenizer_file("word_bpe_49k.json"))
