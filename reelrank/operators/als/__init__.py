@@ -1,4 +1,4 @@
-"""Explicit-feedback alternating least squares, as a chain of grouped Arrow steps.
+"""Explicit-feedback alternating least squares, as a chain of Arrow steps.
 
 ``pyspark.ml`` has an ALS, but it takes only 32-bit ids, cannot start from given vectors, and holds
 all ratings of an id in one task. Here users and movies are dealt into blocks. A half-step sends

@@ -2,6 +2,8 @@
 
 import datetime
 import logging
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -83,6 +85,29 @@ def test_ids_cut_into_pieces_get_the_same_vectors(spark, rows, ratings, monkeypa
     assert_close_vectors(as_dict(model.movies), movies, 1e-10)
 
 
+def test_a_longer_fit_leaves_no_more_on_disk(spark, ratings):
+    matrix = als.RatingMatrix(ratings.read(spark, schemas.RATINGS), [3])
+    local = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def on_disk():
+        shuffles = (file for folder in local for file in Path(folder).glob("*/shuffle_*.data"))
+        return {*shuffles, *shared.glob("rdd-*")}
+
+    before = on_disk()
+    model = matrix.fit(AlsSettings(rank=3, iterations=6))
+    assert [path.parent for path in on_disk() - before] == [shared, shared]
+    assert (len(as_dict(model.users)), len(as_dict(model.movies))) == (81, 50)
+
+
+def test_blocks_solved_in_waves_get_the_same_vectors(spark, ratings, monkeypatch):
+    stored = ratings.read(spark, schemas.RATINGS)
+    expected = as_dict(als.train(stored, QUICK).movies)
+    monkeypatch.setattr(blocks, "BLOCK_PAIRS", 300)
+    monkeypatch.setattr(blocks, "WAVE_VALUES", 100)
+    assert_close_vectors(as_dict(als.train(stored, QUICK).movies), expected, 1e-10)
+
+
 def test_the_seed_alone_decides_the_model(spark, ratings):
     stored = ratings.read(spark, schemas.RATINGS)
 
