@@ -188,6 +188,13 @@ def test_resuming_with_a_wider_grid_refits_the_new_best(spark, tmp_path, ratings
         ModelTables.within(output, 1).read(spark)
 
 
+def test_large_fits_take_turns(spark, ratings, monkeypatch):
+    stored, grid = ratings.read(spark, schemas.RATINGS), Grid(ranks=(2, 10))
+    assert tuning.HoldOut(stored, grid).fits_at_once == grid.fits_at_once
+    monkeypatch.setattr(blocks, "WAVE_VALUES", 2_000)
+    assert tuning.HoldOut(stored, grid).fits_at_once == 2
+
+
 def test_small_ranks_get_fewer_blocks(spark, ratings, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_VALUES", 3_000)
     pairs = blocks.RatedPairs(ratings.read(spark, schemas.RATINGS), 300)
