@@ -5,7 +5,7 @@ multiplies one tile at a time and emits only the entries that are wanted, so nei
 the shuffle grows with the number of pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,12 +13,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank import schemas
 from reelrank.execution import core_count, shuffle_width
 from reelrank.functions.scores import DECIMALS, TIE_MARGIN
 from reelrank.functions.sparse_rows import SparseRows
-from reelrank.functions.vectors import paired_dots, to_matrix, unit_rows
+from reelrank.functions.vectors import VectorPile, paired_dots, unit_rows
 from reelrank.operators import lists
 
 # The expected numbers of items and of queries in the largest tile.
@@ -36,6 +37,8 @@ _ITEM, _QUERY, _EXCLUSION = range(3)
 # The rows, columns and scores of some entries of a tile.
 _Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 _Matrix = np.ndarray | SparseRows
+# Ids in order, and the vector of each.
+_Vectors = tuple[np.ndarray, _Matrix]
 
 
 @dataclass(frozen=True)
@@ -89,9 +92,10 @@ def score_tiles(
         rows = rows.unionByName(
             exclusions.selectExpr("*", f"{_EXCLUSION} AS role"), allowMissingColumns=True
         )
+    is_sparse = isinstance(rows.schema["features"].dataType.elementType, StructType)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _score_tile(pa.Table.from_batches(batches), selection)
+        yield from _score_tile(batches, selection, is_sparse)
 
     tiles = rows.repartitionById(grid.n_tasks, "tile").groupBy("tile")
     return tiles.applyInArrow(score, f"id bigint, recs {schemas.RECS}")
@@ -144,18 +148,41 @@ class _Grid:
         )
 
 
-def _score_tile(rows: pa.Table, selection: Selection) -> Iterator[pa.RecordBatch]:
-    items, queries, exclusions = (
-        rows.filter(pc.equal(rows["role"], role)).sort_by("id")
-        for role in (_ITEM, _QUERY, _EXCLUSION)
-    )
-    if not items.num_rows or not queries.num_rows:
+def _read_tile(
+    batches: Iterable[pa.RecordBatch], is_sparse: bool
+) -> tuple[_Vectors, _Vectors, pa.Table]:
+    """The items, queries and exclusions of a tile. Dense vectors are held only once."""
+    piles, others = {} if is_sparse else {_ITEM: VectorPile(), _QUERY: VectorPile()}, []
+    for batch in batches:
+        for role, pile in piles.items():
+            own = _with_role(batch, role)
+            pile.add(own["id"], own["features"])
+        others.append(batch if is_sparse else _with_role(batch, _EXCLUSION))
+    rows = pa.Table.from_batches(others)
+
+    def vectors(role: int) -> _Vectors:
+        if not is_sparse:
+            return piles[role].by_id()
+        own = _with_role(rows, role).sort_by("id")
+        return own["id"].to_numpy(), SparseRows.of(own["features"])
+
+    return vectors(_ITEM), vectors(_QUERY), _with_role(rows, _EXCLUSION)
+
+
+def _with_role(rows: pa.Table | pa.RecordBatch, role: int) -> pa.Table | pa.RecordBatch:
+    return rows.filter(pc.equal(rows["role"], role))
+
+
+def _score_tile(
+    batches: Iterable[pa.RecordBatch], selection: Selection, is_sparse: bool
+) -> Iterator[pa.RecordBatch]:
+    (item_ids, item_matrix), (query_ids, query_matrix), exclusions = _read_tile(batches, is_sparse)
+    if not len(item_ids) or not len(query_ids):
         return
-    item_ids, query_ids = items["id"].to_numpy(), queries["id"].to_numpy()
-    unpack = SparseRows.of if pa.types.is_struct(rows["features"].type.value_type) else to_matrix
-    item_matrix, query_matrix = unpack(items["features"]), unpack(queries["features"])
     if selection.cosine:
-        item_matrix, query_matrix = unit_rows(item_matrix), unit_rows(query_matrix)
+        for matrix in (item_matrix, query_matrix):
+            for run in np.array_split(matrix, 1 + len(matrix) // _BLOCK_COLUMNS):
+                run[:] = unit_rows(run)
     barred = _barred_pairs(query_ids, item_ids, exclusions, selection.skip_self)
     for top in range(0, len(query_ids), _BLOCK_ROWS):
         first, last = np.searchsorted(barred[0], [top, top + _BLOCK_ROWS])
