@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from reelrank import schemas
 from reelrank.execution import core_count, shuffle_width
 from reelrank.functions.scores import DECIMALS, TIE_MARGIN
+from reelrank.functions.screening import Screen
 from reelrank.functions.sparse_rows import SparseRows
 from reelrank.functions.vectors import VectorPile, paired_dots, unit_rows
 from reelrank.operators import lists
@@ -32,6 +33,8 @@ _MOST_TASKS_PER_PARTITION = 16
 # A tile is multiplied in blocks of this many rows and columns, which stay in the CPU's cache.
 _BLOCK_ROWS = 128
 _BLOCK_COLUMNS = 1_024
+# Screening pays only if there are this many times more items than are scored to get a first cut.
+_WORTH_SCREENING = 8
 _ITEM, _QUERY, _EXCLUSION = range(3)
 
 # The rows, columns and scores of some entries of a tile.
@@ -183,11 +186,19 @@ def _score_tile(
         for matrix in (item_matrix, query_matrix):
             for run in np.array_split(matrix, 1 + len(matrix) // _BLOCK_COLUMNS):
                 run[:] = unit_rows(run)
+    screen = None if is_sparse else _screen_for(query_matrix, item_matrix, selection)
+    order = screen.order(query_matrix, _BLOCK_ROWS) if screen else slice(None)
+    query_ids = query_ids[order]
     barred = _barred_pairs(query_ids, item_ids, exclusions, selection.skip_self)
     for top in range(0, len(query_ids), _BLOCK_ROWS):
-        first, last = np.searchsorted(barred[0], [top, top + _BLOCK_ROWS])
-        block = query_matrix[top : top + _BLOCK_ROWS]
-        found = _contenders(block, item_matrix, barred[:, first:last] - [[top], [0]], selection)
+        rows = slice(top, top + _BLOCK_ROWS)
+        first, last = np.searchsorted(barred[0], np.int32([rows.start, rows.stop]))
+        own_barred = barred[:, first:last] - [[top], [0]]
+        block = query_matrix[order[rows] if screen else rows]
+        if screen:
+            found = _screened_contenders(block, item_matrix, own_barred, selection, screen)
+        else:
+            found = _contenders(block, item_matrix, own_barred, selection)
         row, column, score = _wanted(found, selection)
         if not len(row):
             continue
@@ -200,17 +211,54 @@ def _barred_pairs(
     query_ids: np.ndarray, item_ids: np.ndarray, exclusions: pa.Table, skip_self: bool
 ) -> np.ndarray:
     """The rows and the columns, sorted by row, of the pairs of a tile that may not match."""
-    owners = mids = query_ids if skip_self else query_ids[:0]
+    own = pa.array(query_ids if skip_self else query_ids[:0], pa.int64())
+    owners, lengths, mids = [own], [np.ones(len(own), int)], [own]
     if exclusions.num_rows:
-        lengths = pc.list_value_length(exclusions["mids"]).to_numpy()
-        owners = np.concatenate([owners, np.repeat(exclusions["id"].to_numpy(), lengths)])
-        mids = np.concatenate([mids, pc.list_flatten(exclusions["mids"]).to_numpy()])
-    row = np.searchsorted(query_ids, owners).clip(max=len(query_ids) - 1)
-    column = np.searchsorted(item_ids, mids).clip(max=len(item_ids) - 1)
-    pairs = np.stack([row, column])[:, (query_ids[row] == owners) & (item_ids[column] == mids)]
+        owners += exclusions["id"].cast(pa.int64()).chunks
+        lengths.append(pc.list_value_length(exclusions["mids"]).to_numpy())
+        mids += pc.list_flatten(exclusions["mids"]).cast(pa.int64()).chunks
+
+    def places(wanted: list[pa.Array], ids: np.ndarray) -> np.ndarray:
+        return pc.index_in(pa.chunked_array(wanted), pa.array(ids)).fill_null(-1).to_numpy()
+
+    row = np.repeat(places(owners, query_ids), np.concatenate(lengths))
+    pairs = np.stack([row, places(mids, item_ids)])
+    pairs = pairs[:, (pairs >= 0).all(axis=0)]
     return np.ascontiguousarray(pairs[:, pairs[0].argsort()])
 
 
+def _block_width(selection: Selection) -> int:
+    return max(_BLOCK_COLUMNS, 4 * (selection.limit or 0))
+
+
+def _screen_for(queries: np.ndarray, items: np.ndarray, selection: Selection) -> Screen | None:
+    is_wide = len(items) >= _WORTH_SCREENING * _block_width(selection)
+    pays = selection.limit and is_wide and len(queries) > _BLOCK_ROWS
+    return Screen(queries, items) if pays and Screen.suits(queries, items) else None
+
+
+def _screened_contenders(
+    queries: np.ndarray, items: np.ndarray, barred: np.ndarray, selection: Selection, screen: Screen
+) -> _Entries:
+    """``_contenders`` among the items that may beat a full list of promising ones."""
+
+    def barred_among(columns: np.ndarray) -> np.ndarray:
+        row, column = barred[:, np.isin(barred[1], columns)]
+        return np.stack([row, np.searchsorted(columns, column)])
+
+    promising = screen.promising(queries, _block_width(selection))
+    scores = queries @ items[promising].T
+    scores[tuple(barred_among(promising))] = -np.inf
+    assured = np.partition(scores, -selection.limit, axis=1)[:, -selection.limit]
+    passing = screen.passing(queries, np.maximum(selection.floor, assured - TIE_MARGIN))
+    if not len(passing):
+        return passing, passing, assured[:0]
+    if 2 * len(passing) > len(items):
+        return _contenders(queries, items, barred, selection)
+    row, column, score = _contenders(queries, items[passing], barred_among(passing), selection)
+    return row, passing[column], score
+
+
 def _contenders(
     queries: _Matrix, items: _Matrix, barred: np.ndarray, selection: Selection
 ) -> _Entries:
@@ -220,7 +268,7 @@ def _contenders(
     highest of these is a score that enough entries reach, so nothing below it need be kept.
     """
     limit = selection.limit
-    width = max(_BLOCK_COLUMNS, 4 * (limit or 0))
+    width = _block_width(selection)
     peaks = np.full((len(queries), width), -np.inf)
     cut = np.full((len(queries), 1), selection.floor)
     found = []
