@@ -50,7 +50,7 @@ def similar_lists(vectors: DataFrame, threshold: float, recall: float) -> DataFr
         lambda: cells.place(vectors, centres, cosine=True),
         lambda: cells.route(vectors, len(centres), nearest_cells),
     )
-    found = lists.unnest(tiles.score_tiles(routed, placed, selection))
+    found = lists.unnest(tiles.score_tiles(routed, placed, selection, centres.shape[1]))
     both_ways = found.selectExpr("stack(2, id, mid, mid, id) AS (id, mid)", "score")
     pairs = both_ways.groupBy("id", "mid").agg(F.expr("max(score) AS score"))
     return lists.whole_lists(pairs, "id")
@@ -72,8 +72,8 @@ def top_product_lists(users: DataFrame, items: DataFrame, limit: int, recall: fl
         lambda: cells.place(users, centres, cosine=True),
         lambda: _shortlists(items, n_items, centres, trial, selection, recall),
     )
-    found = tiles.score_tiles(placed, shortlists, selection)
-    if shortlists.sizes.max() > tiles.PANEL_SIZE:
+    found = tiles.score_tiles(placed, shortlists, selection, centres.shape[1])
+    if shortlists.sizes.max() > tiles.tile_shape(centres.shape[1])[1]:
         found = tiles.merge_lists(found, selection)
     found = materialize(found)
     unserved = materialize(users.join(found, "id", "anti"))

@@ -21,6 +21,8 @@ from reelrank.operators.tiles import Placed, Selection
 _MARGIN = 1e-6
 # For fewer queries than this share of a panel, clustering the items costs more than it saves.
 _FEW_QUERIES = 1 / 16
+# In a task, a term of a sparse vector takes about the memory of this many dense values.
+_VALUES_PER_TERM = 8
 
 
 def search(
@@ -36,16 +38,25 @@ def search(
     pairs that must not match. Without ``cluster``, all tiles are scored and vectors may be sparse.
     """
     if queries is items:
-        n_queries = n_items = items.count()
+        sizes = [_measured(items)] * 2
     else:
-        n_queries, n_items = in_parallel(items.sparkSession, queries.count, items.count)
-    if cluster and n_items > tiles.PANEL_SIZE and n_queries > tiles.PANEL_SIZE * _FEW_QUERIES:
-        found = _search_cells(queries, items, n_items, selection, excluded)
+        spark = items.sparkSession
+        sizes = in_parallel(spark, lambda: _measured(queries), lambda: _measured(items))
+    (n_queries, n_items), widths = zip(*sizes)
+    width = max(widths) * (1 if cluster else _VALUES_PER_TERM)
+    _, panel_size = tiles.tile_shape(width)
+    if cluster and n_items > panel_size and n_queries > panel_size * _FEW_QUERIES:
+        found = _search_cells(queries, items, n_items, width, selection, excluded)
     else:
         placed = _one_cell(items, n_items)
         barred = _with_item_cell(excluded, placed)
-        found = tiles.score_tiles(_one_cell(queries, n_queries), placed, selection, barred)
-    return tiles.merge_lists(found, selection) if n_items > tiles.PANEL_SIZE else found
+        found = tiles.score_tiles(_one_cell(queries, n_queries), placed, selection, width, barred)
+    return tiles.merge_lists(found, selection) if n_items > panel_size else found
+
+
+def _measured(vectors: DataFrame) -> tuple[int, float]:
+    """The number of vectors, and their mean number of features."""
+    return vectors.selectExpr("count(*)", "nvl(avg(size(features)), 0)").first()
 
 
 def _one_cell(vectors: DataFrame, size: int) -> Placed:
@@ -64,10 +75,11 @@ def _search_cells(
     queries: DataFrame,
     items: DataFrame,
     n_items: int,
+    width: float,
     selection: Selection,
     excluded: DataFrame | None,
 ) -> DataFrame:
-    n_cells = math.ceil(2 * n_items / tiles.PANEL_SIZE)
+    n_cells = math.ceil(2 * n_items / tiles.tile_shape(width)[1])
     sample = cells.draw_sample(items, n_items, cells.CELLS_PER_FIT * cells.SAMPLE_PER_CELL)
     centres = cells.fit_centres(items, n_items, sample, n_cells, selection.cosine)
     placed = cells.place(items, centres, selection.cosine)
@@ -77,7 +89,7 @@ def _search_cells(
 
     def visit_reachable(floored: DataFrame) -> DataFrame:
         routed = cells.route(floored, len(centres), cones.reachable, "floor", "visited")
-        return tiles.score_tiles(routed, placed, selection, barred)
+        return tiles.score_tiles(routed, placed, selection, width, barred)
 
     floor = F.lit(float(selection.floor))
     if is_symmetric:
@@ -85,7 +97,7 @@ def _search_cells(
         starts = placed.rows.select("id", "features", floor.alias("floor"), F.expr("cell visited"))
         across = lists.unnest(visit_reachable(starts))
         both_ways = across.selectExpr("stack(2, id, mid, mid, id) AS (id, mid)", "score")
-        within = tiles.score_tiles(placed, placed, selection)
+        within = tiles.score_tiles(placed, placed, selection, width)
         return within.union(both_ways.selectExpr("id", "array(struct(mid, score))"))
     if selection.limit is None:
         return visit_reachable(queries.withColumns({"floor": floor, "visited": F.lit(-1)}))
@@ -101,7 +113,7 @@ def _search_cells(
         at_home = cells.place(queries, centres, cosine=True)
     else:
         at_home = cells.route(queries, len(centres), most_promising)
-    first = materialize(tiles.score_tiles(at_home, placed, selection, barred))
+    first = materialize(tiles.score_tiles(at_home, placed, selection, width, barred))
     full_lists = first.where(f"size(recs) = {selection.limit}")
     reached = full_lists.groupBy("id").agg(F.expr("max(element_at(recs, -1).score) AS reached"))
     floored = at_home.rows.join(reached, "id", "left").select(

@@ -5,6 +5,7 @@ multiplies one tile at a time and emits only the entries that are wanted, so nei
 the shuffle grows with the number of pairs.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,9 +24,11 @@ from reelrank.functions.sparse_rows import SparseRows
 from reelrank.functions.vectors import VectorPile, paired_dots, unit_rows
 from reelrank.operators import lists
 
-# The expected numbers of items and of queries in the largest tile.
-PANEL_SIZE = 65_536
-BAND_SIZE = 65_536
+# The expected numbers of items and of queries in the largest tile. Vectors of more values than
+# FULL_WIDTH make tiles smaller in proportion.
+PANEL_SIZE = 393_216
+BAND_SIZE = 131_072
+FULL_WIDTH = 64
 
 _SMALLEST_BAND = 256
 _PAIRS_WORTH_A_TASK = 3e8
@@ -78,14 +81,25 @@ class Placed:
     sizes: np.ndarray
 
 
+def tile_shape(width: float) -> tuple[int, int]:
+    """The queries of a band and the items of a panel, for vectors of ``width`` values."""
+    share = FULL_WIDTH / max(width, FULL_WIDTH)
+    return math.ceil(BAND_SIZE * share), math.ceil(PANEL_SIZE * share)
+
+
 def score_tiles(
-    queries: Placed, items: Placed, selection: Selection, excluded: DataFrame | None = None
+    queries: Placed,
+    items: Placed,
+    selection: Selection,
+    width: float,
+    excluded: DataFrame | None = None,
 ) -> DataFrame:
     """``id, recs``: for each query and each panel of its cells, the wanted entries in order.
 
-    Pairs in ``excluded`` (``cell, id, mid``, with the item's cell) drop before the limit applies.
+    Vectors have about ``width`` values. Pairs in ``excluded`` (``cell, id, mid``, with the item's
+    cell) drop before the limit applies.
     """
-    grid = _Grid(queries.rows.sparkSession, queries.sizes, items.sizes)
+    grid = _Grid(queries.rows.sparkSession, queries.sizes, items.sizes, width)
     columns = ("tile", "id", "features")
     rows = grid.across_bands(items.rows).selectExpr(*columns, f"{_ITEM} AS role")
     rows = rows.union(grid.across_panels(queries.rows).selectExpr(*columns, f"{_QUERY} AS role"))
@@ -114,15 +128,21 @@ def merge_lists(parts: DataFrame, selection: Selection) -> DataFrame:
 class _Grid:
     """The numbering of tiles, and the routing of rows to them."""
 
-    def __init__(self, spark: SparkSession, n_queries: np.ndarray, n_items: np.ndarray):
-        pairs = n_queries.astype(float) * n_items
+    def __init__(
+        self, spark: SparkSession, n_queries: np.ndarray, n_items: np.ndarray, width: float
+    ):
+        pairs, cores = n_queries.astype(float) * n_items, core_count(spark)
         # Whole waves of equally heavy tasks keep every core busy to the end.
-        waves = max(1, pairs.sum() // (core_count(spark) * _PAIRS_WORTH_A_TASK))
-        tasks = min(waves * core_count(spark), _MOST_TASKS_PER_PARTITION * shuffle_width(spark))
-        panels = np.ceil(np.maximum(n_items, 1) / PANEL_SIZE)
-        fair_share = tasks * pairs / max(pairs.sum(), 1.0) / panels
+        waves = max(1, pairs.sum() // (cores * _PAIRS_WORTH_A_TASK))
+        tasks = min(waves * cores, _MOST_TASKS_PER_PARTITION * shuffle_width(spark))
+        band_size, panel_size = tile_shape(width)
+        panels = np.ceil(np.maximum(n_items, 1) / panel_size)
+        for_memory = np.ceil(np.maximum(n_queries, 1) / band_size)
+        # Every band gets a copy of the items, so further ones only fill up the last wave.
+        n_tiles = min(tasks, cores * math.ceil(for_memory @ panels / cores))
+        fair_share = n_tiles * (pairs / max(pairs.sum(), 1.0)) / panels
         for_balance = np.minimum(fair_share, n_queries / _SMALLEST_BAND)
-        bands = np.ceil(np.maximum(np.maximum(n_queries, 1) / BAND_SIZE, for_balance))
+        bands = np.ceil(np.maximum(for_memory, for_balance))
         tiles = bands * panels
         self.n_tasks = int(min(tiles.sum(), tasks))
         self._layout = [
