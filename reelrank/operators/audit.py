@@ -1,28 +1,29 @@
 """Counts of what the store does not enforce: keys, known movies and sensible values."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.execution import core_count
+
 LOWEST_SCORE = 0.5
 HIGHEST_SCORE = 5.0
 
-# Each check counts the failing rows of one movie. It sees each distinct row once, with `copies`.
-_MOVIE_CHECKS = {
-    "repeated_mid": "sum(copies) - 1",
-    "no_genres": "sum(copies) FILTER (WHERE nvl(genres, '') = '')",
-}
+# About the most rows that a task compares with each other.
+ROWS_PER_TASK = 1_000_000
+
+# Each check counts the failing ones among the `n_rows` copies of a row.
 _RATING_CHECKS = {
-    "repeated_row": "sum(copies - 1)",
-    "repeated_pair": "sum(copies) - count(DISTINCT uid)",
-    "bad_score": f"""sum(copies) FILTER (
-        WHERE score IS NULL OR score NOT BETWEEN {LOWEST_SCORE} AND {HIGHEST_SCORE})""",
-    "no_timestamp": "sum(copies) FILTER (WHERE timestamp IS NULL)",
+    "repeated_row": "n_rows - 1",
+    "bad_score": f"if(score BETWEEN {LOWEST_SCORE} AND {HIGHEST_SCORE}, 0, n_rows)",
+    "no_timestamp": "if(timestamp IS NULL, n_rows, 0)",
 }
 _TAG_CHECKS = {
-    "repeated_row": "sum(copies - 1)",
-    "no_tag": "sum(copies) FILTER (WHERE nvl(tag, '') = '')",
+    "repeated_row": "n_rows - 1",
+    "no_tag": "if(nvl(tag, '') = '', n_rows, 0)",
 }
 
 
@@ -30,21 +31,54 @@ def audit_store(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataF
     """``table_name, check_name, n_rows, n_failed``: one row per check, even if nothing fails."""
     known = movies.selectExpr("mid", "true AS known").distinct()
 
-    def with_unknown(per_movie: DataFrame) -> DataFrame:
+    def with_unknown(counts: DataFrame) -> DataFrame:
+        per_movie = _summed(counts.drop("uid"), ["mid"])
         unknown = "if(known, 0, n_rows) AS unknown_movie"
         return per_movie.join(known, "mid", "left").selectExpr(*per_movie.columns, unknown)
 
+    catalogue = movies.groupBy("mid").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(*) - 1 AS repeated_mid"),
+        F.expr("count_if(nvl(genres, '') = '') AS no_genres"),
+    )
+    n_ratings = ratings.count()
+    pairs = _tallied(_per_row(ratings, _RATING_CHECKS, n_ratings), ["uid", "mid"], n_ratings)
+    pairs = pairs.selectExpr("*", "n_rows - int(uid IS NOT NULL) AS repeated_pair")
     return (
-        _report("movies", _per_movie(movies.select("mid", "genres"), _MOVIE_CHECKS))
-        .union(_report("ratings", with_unknown(_per_movie(ratings, _RATING_CHECKS))))
-        .union(_report("movie_tags", with_unknown(_per_movie(tags, _TAG_CHECKS))))
+        _report("movies", catalogue)
+        .union(_report("ratings", with_unknown(pairs)))
+        .union(_report("movie_tags", with_unknown(_per_row(tags, _TAG_CHECKS, tags.count()))))
     )
 
 
-def _per_movie(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
-    distinct = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
-    failures = (F.expr(f"{aggregate} AS {name}") for name, aggregate in checks.items())
-    return distinct.groupBy("mid").agg(F.expr("sum(copies) AS n_rows"), *failures)
+def _per_row(rows: DataFrame, checks: Mapping[str, str], size: int) -> DataFrame:
+    distinct = _tallied(rows.selectExpr("*", "1L AS n_rows"), rows.columns, size)
+    failures = (f"{count} AS {name}" for name, count in checks.items())
+    return distinct.selectExpr("uid", "mid", "n_rows", *failures)
+
+
+def _tallied(counts: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """``_summed`` for up to ``size`` rows, nearly all of which may differ in their ``keys``.
+
+    A plain grouping would hold all keys of an input split before its shuffle. Adding up within
+    batches is enough to keep the copies of one key from flooding a task.
+    """
+    names = counts.columns
+    sums = [(name, "sum") for name in names if name not in keys]
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            added = pa.table(batch).group_by(keys, use_threads=False).aggregate(sums)
+            added = added.rename_columns({f"{name}_sum": name for name, _ in sums})
+            yield from added.select(names).to_batches()
+
+    n_tasks = max(core_count(counts.sparkSession), math.ceil(size / ROWS_PER_TASK))
+    return _summed(counts.mapInArrow(per_batch, counts.schema).repartition(n_tasks, *keys), keys)
+
+
+def _summed(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    others = (name for name in counts.columns if name not in keys)
+    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in others))
 
 
 def _report(table_name: str, per_movie: DataFrame) -> DataFrame:
