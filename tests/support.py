@@ -79,7 +79,7 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[dict[str, int]]:
-    """After the block, the number of rows that its stages ``read`` and ``shuffled``."""
+    """After the block, the rows that its stages ``read`` and ``shuffled``, and the ``bytes``."""
     context = spark.sparkContext._jsc.sc()
 
     def jobs() -> set[int]:
@@ -93,6 +93,7 @@ def measured(spark: SparkSession) -> Iterator[dict[str, int]]:
     stages = [context.statusStore().lastStageAttempt(n) for n in ids if tracker.getStageInfo(n)]
     work["read"] = sum(stage.inputRecords() for stage in stages)
     work["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    work["bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)
 
 
 def data_files(table: Table) -> list[Path]:
