@@ -78,3 +78,19 @@ def test_nearest_directions_are_exact(model, floor):
     scores = unit_rows(users) @ unit_rows(movies).T
     np.fill_diagonal(scores, -np.inf)
     assert listed(users, movies, selection) == listed_by_hand(scores, selection)
+
+
+def test_long_lists_are_built_a_few_at_a_time(model, monkeypatch):
+    (users, _), selection = model, Selection(0.6, cosine=True, skip_self=True)
+    sizes, as_lists = [], tiles._as_lists
+
+    def noting(owners, *others):
+        sizes.append(len(owners))
+        return as_lists(owners, *others)
+
+    monkeypatch.setattr(tiles, "_as_lists", noting)
+    monkeypatch.setattr(tiles, "ENTRIES_AT_ONCE", 1_000)
+    scores = unit_rows(users) @ unit_rows(users).T
+    np.fill_diagonal(scores, -np.inf)
+    assert listed(users, users, selection) == listed_by_hand(scores, selection)
+    assert max(sizes) <= 1_000
