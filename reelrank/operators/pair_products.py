@@ -24,6 +24,9 @@ BLOCK_VALUES = 32_000_000
 
 # A block with this many times the mean number of ratings is spread over several tasks.
 _CROWDED = 2
+# With more ratings than this per copy, a vector goes to all blocks of its group, as finding the few
+# that do not need it would take three shuffles more.
+_RATINGS_PER_COPY = 2
 _KEYS = ("uid", "mid")
 _PRODUCTS = "new_user boolean, new_movie boolean, prediction double"
 
@@ -35,22 +38,30 @@ def pair_products(ratings: DataFrame, users: Counted, movies: Counted, rank: int
     """
     spark = ratings.sparkSession
     n_rows, n_columns = _group_counts(users.size, movies.size, rank, core_count(spark))
-    block = F.pmod(F.hash("uid"), n_rows) * n_columns + F.pmod(F.hash("mid"), n_columns)
+    n_groups = {"uid": n_rows, "mid": n_columns}
+    group = {key: F.pmod(F.hash(F.col(key).cast("bigint")), n_groups[key]) for key in _KEYS}
+    block = group["uid"] * n_columns + group["mid"]
     dealt = ratings.select(block.alias("block"), F.struct("*").alias("rating"))
-    dealt, n_blocks = _with_crowds_spread(dealt, n_rows * n_columns)
-
-    def copies(vectors: DataFrame, key: str) -> DataFrame:
-        needed = dealt.select(f"rating.{key}", "block").distinct()
-        readers = needed.groupBy(key).agg(F.expr("collect_list(block) AS readers"))
-        sent = readers.join(vectors.selectExpr(key, "features AS vector").hint("merge"), key)
-        stored = materialize(sent, free_shuffles=True)
-        return stored.selectExpr("explode(readers) AS block", key, "vector")
-
-    vectors = in_parallel(
-        spark, lambda: copies(users.rows, "uid"), lambda: copies(movies.rows, "mid")
-    )
-    blocks = joins.stacked([dealt, *vectors]).repartitionById(n_blocks, "block")
-    vectors_first = blocks.sortWithinPartitions(F.isnull("vector"))
+    sizes = dict(dealt.groupBy("block").count().collect())
+    dealt, origins = _with_crowds_spread(dealt, sizes, n_rows * n_columns)
+
+    def copies(side: Counted, key: str) -> DataFrame:
+        vectors = side.rows.selectExpr(key, "features AS vector")
+        of_group = [[] for _ in range(n_groups[key])]
+        for reader, origin in origins.items():
+            of_group[divmod(origin, n_columns)[_KEYS.index(key)]].append(reader)
+        if side.size * max(map(len, of_group)) * _RATINGS_PER_COPY < sum(sizes.values()):
+            arrays = (F.lit(readers).cast("array<int>") for readers in of_group)
+            sent = vectors.withColumn("readers", F.array(*arrays)[group[key]])
+        else:
+            needed = dealt.select(f"rating.{key}", "block").distinct()
+            readers = needed.groupBy(key).agg(F.expr("collect_list(block) AS readers"))
+            sent = materialize(readers.join(vectors.hint("merge"), key), free_shuffles=True)
+        return sent.selectExpr("explode(readers) AS block", key, "vector")
+
+    vectors = in_parallel(spark, lambda: copies(users, "uid"), lambda: copies(movies, "mid"))
+    blocks = joins.stacked([dealt, *vectors]).repartitionById(max(origins, default=0) + 1, "block")
+    vectors_first = joins.with_empty_arrays(blocks.sortWithinPartitions(F.isnull("vector")))
     schema = StructType([blocks.schema["rating"], *StructType.fromDDL(_PRODUCTS)])
     return vectors_first.mapInArrow(_score_block, schema).select("rating.*", *schema.names[1:])
 
@@ -66,23 +77,25 @@ def _group_counts(n_users: int, n_movies: int, rank: int, cores: int) -> tuple[i
     return n_rows, n_columns
 
 
-def _with_crowds_spread(dealt: DataFrame, n_blocks: int) -> tuple[DataFrame, int]:
-    """Move the ratings of each crowded block into several new ones, and count the blocks."""
-    sizes = dict(dealt.groupBy("block").count().collect())
+def _with_crowds_spread(
+    dealt: DataFrame, sizes: dict[int, int], n_blocks: int
+) -> tuple[DataFrame, dict[int, int]]:
+    """Move the ratings of each crowded block into new ones, and tell where each block came from."""
     total = sum(sizes.values())
     share = max(joins.ROWS_PER_SALT, total / max(n_blocks, shuffle_width(dealt.sparkSession)))
     most = max(share, _CROWDED * total / n_blocks)
-    moves = []
-    for block in sorted(block for block, size in sizes.items() if size > most):
+    moves, origins = [], {block: block for block in sorted(sizes) if sizes[block] <= most}
+    for block in sorted(sizes.keys() - origins.keys()):
         n_salts = math.ceil(sizes[block] / share)
         moves.append(f"WHEN {block} THEN {n_blocks} + pmod(salt, {n_salts})")
+        origins |= dict.fromkeys(range(n_blocks, n_blocks + n_salts), block)
         n_blocks += n_salts
     if not moves:
-        return dealt, n_blocks
+        return dealt, origins
     salted = dealt.selectExpr("*", "hash(monotonically_increasing_id()) AS salt")
     moved = salted.selectExpr(f"CASE block {' '.join(moves)} ELSE block END AS block", "rating")
     # Stored, as a salt must be the same each time that a rating is read.
-    return materialize(moved), n_blocks
+    return materialize(moved), origins
 
 
 def _score_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
