@@ -18,11 +18,13 @@ from pyspark.sql.types import StructType
 
 from reelrank import schemas
 from reelrank.execution import core_count, shuffle_width
+from reelrank.functions.equal_items import EqualItems
 from reelrank.functions.scores import DECIMALS, TIE_MARGIN
 from reelrank.functions.screening import Screen
 from reelrank.functions.sparse_rows import SparseRows
 from reelrank.functions.vectors import VectorPile, paired_dots, unit_rows
 from reelrank.operators import lists
+from reelrank.operators.joins import with_empty_arrays
 
 # The expected numbers of items and of queries in the largest tile. Vectors of more values than
 # FULL_WIDTH make tiles smaller in proportion.
@@ -116,7 +118,7 @@ def score_tiles(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _score_tile(batches, selection, is_sparse)
 
-    tiles = rows.repartitionById(grid.n_tasks, "tile").groupBy("tile")
+    tiles = with_empty_arrays(rows).repartitionById(grid.n_tasks, "tile").groupBy("tile")
     return tiles.applyInArrow(score, f"id bigint, recs {schemas.RECS}")
 
 
@@ -208,7 +210,9 @@ def _score_tile(
         for matrix in (item_matrix, query_matrix):
             for run in np.array_split(matrix, 1 + len(matrix) // _BLOCK_COLUMNS):
                 run[:] = unit_rows(run)
-    screen = None if is_sparse else _screen_for(query_matrix, item_matrix, selection)
+    equal = EqualItems.among(item_matrix) if selection.limit and not is_sparse else None
+    distinct = item_matrix[equal.firsts] if equal else item_matrix
+    screen = None if is_sparse else _screen_for(query_matrix, distinct, len(item_ids), selection)
     order = screen.order(query_matrix, _BLOCK_ROWS) if screen else slice(None)
     query_ids = query_ids[order]
     barred = _barred_pairs(query_ids, item_ids, exclusions, selection.skip_self)
@@ -217,11 +221,14 @@ def _score_tile(
         first, last = np.searchsorted(barred[0], np.int32([rows.start, rows.stop]))
         own_barred = barred[:, first:last] - [[top], [0]]
         block = query_matrix[order[rows] if screen else rows]
+        left_out = equal.wholly_barred(own_barred) if equal else own_barred
         if screen:
-            parts = [_screened_contenders(block, item_matrix, own_barred, selection, screen)]
+            parts = [_screened_contenders(block, distinct, left_out, selection, screen)]
         else:
-            parts = _contenders_in_parts(block, item_matrix, own_barred, selection)
+            parts = _contenders_in_parts(block, distinct, left_out, selection)
         for found in parts:
+            if equal:
+                found = equal.opened(*found, own_barred, selection.limit)
             row, column, score = _wanted(found, selection)
             if not len(row):
                 continue
@@ -254,10 +261,13 @@ def _block_width(selection: Selection) -> int:
     return max(_BLOCK_COLUMNS, 4 * (selection.limit or 0))
 
 
-def _screen_for(queries: np.ndarray, items: np.ndarray, selection: Selection) -> Screen | None:
-    is_wide = len(items) >= _WORTH_SCREENING * _block_width(selection)
+def _screen_for(
+    queries: np.ndarray, vectors: np.ndarray, n_items: int, selection: Selection
+) -> Screen | None:
+    width = _block_width(selection)
+    is_wide = n_items >= _WORTH_SCREENING * width and len(vectors) > width
     pays = selection.limit and is_wide and len(queries) > _BLOCK_ROWS
-    return Screen(queries, items) if pays and Screen.suits(queries, items) else None
+    return Screen(queries, vectors) if pays and Screen.suits(queries, vectors) else None
 
 
 def _screened_contenders(

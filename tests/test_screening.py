@@ -94,3 +94,26 @@ def test_long_lists_are_built_a_few_at_a_time(model, monkeypatch):
     np.fill_diagonal(scores, -np.inf)
     assert listed(users, users, selection) == listed_by_hand(scores, selection)
     assert max(sizes) <= 1_000
+
+
+@pytest.mark.parametrize("n_vectors", [3, 400, 8_500])
+def test_movies_that_share_a_vector_are_scored_once(monkeypatch, n_vectors):
+    random, selection = np.random.default_rng(0), Selection(limit=5)
+    # Whole numbers make many different vectors tie.
+    users = random.integers(-1, 3, (150, 12)).astype(float)
+    vectors = random.integers(-1, 3, (n_vectors, 12)).astype(float)
+    movies = random.permutation(np.repeat(vectors, random.integers(2, 9, n_vectors), axis=0))
+    repeats, contenders = [], tiles._contenders
+
+    def noting(queries, items, *others):
+        repeats.append(len(items) - len(np.unique(items, axis=0)))
+        return contenders(queries, items, *others)
+
+    monkeypatch.setattr(tiles, "_contenders", noting)
+    scores = users @ movies.T
+    best = np.argsort(-scores, axis=1, kind="stable")
+    seen = [mids[:row][:: 1 + row % 2] for row, mids in enumerate(best)]
+    for row, mids in enumerate(seen):
+        scores[row, mids] = -1
+    assert listed(users, movies, selection, seen) == listed_by_hand(scores, selection)
+    assert repeats and not any(repeats)
