@@ -24,5 +24,10 @@ def finite(name: str) -> Column:
 
 def comparable(name: str) -> Column:
     """The column at the precision used for ranking and thresholds."""
+    return F.expr(comparable_sql(name))
+
+
+def comparable_sql(name: str) -> str:
+    """``comparable`` as SQL text, for use within a lambda."""
     scale = f"1e{DECIMALS}"
-    return F.expr(f"if(abs({name}) < 1e15, rint({name} * {scale}) / {scale}, {name})")
+    return f"if(abs({name}) < 1e15, rint({name} * {scale}) / {scale}, {name})"

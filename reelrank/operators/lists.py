@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.scores import comparable_sql
 from reelrank.operators.ranking import best_first, top_k
 
 LIST_LENGTH = 20
@@ -40,6 +41,13 @@ def best_lists(scored: DataFrame, key: str, limit: int) -> DataFrame:
     return nest(top_k(scored, [key], best_first(), limit), [key])
 
 
+def best_of_lists(parts: DataFrame, key: str, limit: int) -> DataFrame:
+    """The list of the ``limit`` best entries in the few short lists that each ``key`` has."""
+    keyed = f"entry -> struct(-{comparable_sql('entry.score')} AS key, entry AS entry)"
+    in_order = f"sort_array(transform(flatten(collect_list(recs)), {keyed}))"
+    return parts.groupBy(key).agg(F.expr(f"slice({in_order}, 1, {limit}).entry AS recs"))
+
+
 def whole_lists(scored: DataFrame, key: str) -> DataFrame:
     """The list of all ``mid, score`` rows of each ``key``."""
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*best_first()))

@@ -125,7 +125,7 @@ def score_tiles(
 def merge_lists(parts: DataFrame, selection: Selection) -> DataFrame:
     """Merge the lists that a query got from several tiles into one."""
     if selection.limit:
-        return lists.best_lists(lists.unnest(parts).drop("rank"), "id", selection.limit)
+        return lists.best_of_lists(parts, "id", selection.limit)
     return lists.whole_lists(lists.unnest(parts).drop("rank"), "id")
 
 
