@@ -1,11 +1,15 @@
-"""Ruling out most items of a tile for a block of queries, without losing a wanted entry.
+"""Ruling out most items of a tile for each query, without losing a wanted entry.
 
-Queries are sketched by their values on a few main axes and the length of what remains. The product
-of two sketches is never below the score. Queries of a block have similar sketches, so one product
-per item bounds them all. The items that pass are then tried in single precision.
+Items are centred and spread evenly over all axes, and queries are changed to match, which keeps
+each query's order of the items. Both are sketched by their values on the queries' main axes and
+the length of what remains. The product of two sketches is never below that of the vectors.
+
+Queries of a block have similar sketches. Items are sorted once per block by how far a query must
+differ from the block's mean for them to matter, and each query tries only its own first few.
 """
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -14,27 +18,40 @@ from reelrank.functions.vectors import unit_rows
 _MOST_AXES = 15
 # An axis is a main one if the queries have at least this share of an average axis's energy on it.
 _MAIN_SHARE = 0.25
+# An axis is stretched as if the items had at least this share of the strongest one's energy on it.
+_LEAST_SHARE = 1e-4
 _ROWS_AT_ONCE = 1_024
-# Far more than single precision can take from the product of two vectors of length one.
-_MARGIN = 1e-4
-# The shared bound divides by gaps of at least this, and is trusted only to within as much.
-_LEAST_GAP = 1e-2
+# Far more than single and double precision can take from the product of two vectors of length one.
+_MARGIN, _FINE_MARGIN = 1e-4, 1e-12
+# Cosines are sorted as bytes, with this many steps from zero to one.
+_STEPS = 126
 # Outside this range, lengths and their products may not be accurate.
 _SHORTEST, _LONGEST = 1e-100, 1e100
 
 
 class Screen:
-    """The items of a tile, scaled to a length of at most one and sketched."""
+    """The items of a tile: evenly spread, scaled to a length of at most one, and sketched."""
 
     def __init__(self, queries: np.ndarray, items: np.ndarray):
-        energy, axes = np.linalg.eigh(sum(run.T @ run for run in map(unit_rows, _runs(queries))))
-        self._axes = axes[:, energy >= _MAIN_SHARE * energy.mean()][:, -_MOST_AXES:]
-        self._scale = _lengths(items).max()
-        self._items = np.divide(items, self._scale, out=np.empty(items.shape, np.float32))
-        sketches = np.vstack([self._sketch(run / self._scale) for run in _runs(items)])
-        self._middle = sketches.mean(axis=0)
-        self._offsets = np.ascontiguousarray((sketches - self._middle).T)
-        self._distances = np.abs(self._offsets)
+        self._scale, self._middle = _lengths(items).max(), items.mean(axis=0)
+        energy, axes = _principal_axes(map(self._centred, _runs(items)))
+        spreads = np.sqrt(energy.clip(_LEAST_SHARE * energy.max()) / len(items)).clip(_FINE_MARGIN)
+        for_queries, for_items = axes * spreads, axes / spreads
+        energy, axes = _principal_axes(_directions(run, for_queries) for run in _runs(queries))
+        self._n_main = min(np.count_nonzero(energy >= _MAIN_SHARE * energy.mean()), _MOST_AXES)
+        self._items, for_items = np.empty(items.shape, np.float32), for_items @ axes
+        for evened, run in zip(_runs(self._items), _runs(items)):
+            evened[:] = self._centred(run) @ for_items
+        self._spread = 1 / max(float(_lengths(self._items).max()), 1.0)
+        self._items *= self._spread
+        self._for_queries = for_queries @ axes / self._spread
+        sketches = self._sketch(self._items)
+        self._main = np.ascontiguousarray(sketches[:, :-1].T)
+        self._mean_rest = float(sketches[:, -1].mean())
+        sketches[:, -1] -= self._mean_rest
+        # One more axis, on which all items are alike, lets a query's cut enter the product.
+        lifted = np.column_stack([sketches, np.full(len(items), self._spread, np.float32)])
+        self._lifted = np.ascontiguousarray(lifted.T / _lengths(lifted))
 
     @staticmethod
     def suits(queries: np.ndarray, items: np.ndarray) -> bool:
@@ -44,47 +61,85 @@ class Screen:
 
     def order(self, queries: np.ndarray, height: int) -> np.ndarray:
         """The rows of the queries, such that each block of ``height`` points in similar ways."""
-        sketches = np.vstack([self._sketch(unit_rows(run)) for run in _runs(queries)])
+        directions = (_directions(run, self._for_queries) for run in _runs(queries))
+        sketches = np.vstack([self._with_cuts(run, 0).astype(np.float32) for run in directions])
         unsplit, blocks = [np.arange(len(queries))], []
         while unsplit:
             rows = unsplit.pop()
             if len(rows) <= height:
                 blocks.append(rows)
                 continue
-            rows = rows[sketches[rows, sketches[rows].var(axis=0).argmax()].argsort(kind="stable")]
+            offsets = sketches[rows] - sketches[rows].mean(axis=0)
+            rows = rows[(offsets @ _principal_axes([offsets])[1][:, -1]).argsort(kind="stable")]
             half = math.ceil(len(rows) / height) // 2 * height
             unsplit += [rows[half:], rows[:half]]
         return np.concatenate(blocks)
 
     def promising(self, block: np.ndarray, count: int) -> np.ndarray:
         """In order, the ``count`` items that the block's queries like best on the main axes."""
-        taste = self._sketch(unit_rows(block)).mean(axis=0)
-        return np.sort((taste[:-1] @ self._offsets[:-1]).argpartition(-count)[-count:])
+        taste = self._sketch(_directions(block, self._for_queries)).mean(axis=0)
+        liking = taste[:-1].astype(np.float32) @ self._main
+        some = liking[:: math.isqrt(len(liking) // count)]
+        ahead = np.flatnonzero(liking >= np.partition(some, -count)[-count])
+        return np.sort(ahead[liking[ahead].argpartition(-count)[-count:]])
 
     def passing(self, block: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """In order, the items that may reach the cut of any query of the block."""
-        directions = unit_rows(block)
-        cuts = (cuts / _lengths(block) / self._scale).clip(-2, 2) - _MARGIN
-        bounded = self._within_bound(self._sketch(directions), cuts)
-        directions, cuts = directions.astype(np.float32), cuts.astype(np.float32)[:, None]
-        reaching = (
-            run[(directions @ self._items.take(run, axis=0).T >= cuts).any(axis=0)]
-            for run in _runs(bounded)
-        )
-        return np.concatenate([bounded[:0], *reaching])
-
-    def _within_bound(self, sketches: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        gaps = (cuts - sketches @ self._middle).astype(np.float32)
-        if gaps.min() < _LEAST_GAP:
-            return np.arange(len(self._items))
-        scaled = sketches / gaps[:, None]
-        low, high = scaled.min(axis=0), scaled.max(axis=0)
-        bounds = (high + low) / 2 @ self._offsets + (high - low) / 2 @ self._distances
-        return np.flatnonzero(bounds >= 1 - _LEAST_GAP)
+        changed = unit_rows(block) @ self._for_queries
+        gaps = (cuts - block @ self._middle) / _lengths(block) / self._scale - _FINE_MARGIN
+        directions, cuts = unit_rows(changed), (gaps / _lengths(changed)).clip(-2, 2) - _MARGIN
+        columns, depths = self._within_bound(directions, cuts)
+        rows, reaching = np.argsort(-depths), [columns[:0]]
+        directions, cuts = directions[rows].astype(np.float32), cuts[rows].astype(np.float32)
+        for number, run in enumerate(_runs(columns)):
+            n_trying = np.count_nonzero(depths > number * _ROWS_AT_ONCE)
+            scores = directions[:n_trying] @ self._items.take(run, axis=0).T
+            hit = np.flatnonzero(scores.max(axis=1) >= cuts[:n_trying])
+            reaching.append(run[(scores[hit] >= cuts[hit, None]).any(axis=0)])
+        return np.sort(np.concatenate(reaching))
+
+    def _within_bound(
+        self, directions: np.ndarray, cuts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Items, and for each query the number of them after which none can reach its cut.
+
+        An item must lie within a right angle of the query, and so within a right angle and the
+        query's own angle of the block's mean.
+        """
+        lifted = unit_rows(self._with_cuts(directions, cuts))
+        mean = unit_rows(lifted.mean(axis=0, keepdims=True))[0]
+        least = -np.sqrt(1 - (lifted @ mean).clip(0, 1) ** 2) - _MARGIN
+        cosines = mean.astype(np.float32) @ self._lifted
+        columns = np.flatnonzero(cosines >= float(least.min()))
+        steps = _as_steps(cosines[columns])
+        order = steps.argsort(kind="stable")
+        return columns[order], np.searchsorted(steps[order], _as_steps(least), side="right")
+
+    def _with_cuts(self, directions: np.ndarray, cuts: np.ndarray | float) -> np.ndarray:
+        """Longer sketches, whose product with a lifted item is the bound less the cut."""
+        sketches = self._sketch(directions)
+        excess = sketches[:, -1] * self._mean_rest - cuts
+        return np.column_stack([sketches, excess / self._spread])
 
     def _sketch(self, matrix: np.ndarray) -> np.ndarray:
-        main = matrix @ self._axes
-        return np.column_stack([main, _lengths(matrix - main @ self._axes.T)]).astype(np.float32)
+        return np.column_stack([matrix[:, -self._n_main :], _lengths(matrix[:, : -self._n_main])])
+
+    def _centred(self, items: np.ndarray) -> np.ndarray:
+        return (items - self._middle) / self._scale
+
+
+def _directions(queries: np.ndarray, change: np.ndarray) -> np.ndarray:
+    changed = queries @ change
+    return changed / _lengths(changed)[:, None]
+
+
+def _principal_axes(runs: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The energy of the rows on their principal axes, weakest first, and those axes."""
+    return np.linalg.eigh(sum(run.T @ run for run in runs))
+
+
+def _as_steps(cosines: np.ndarray) -> np.ndarray:
+    return (_STEPS + 1 - _STEPS * cosines).astype(np.uint8)
 
 
 def _lengths(matrix: np.ndarray) -> np.ndarray:

@@ -40,9 +40,11 @@ _MOST_TASKS_PER_PARTITION = 16
 # A tile is multiplied in blocks of this many rows and columns, which stay in the CPU's cache.
 _BLOCK_ROWS = 128
 _BLOCK_COLUMNS = 1_024
+# Screened blocks are taller, as each has to sort the items.
+_SCREENED_ROWS = 256
 # Screening pays only if there are this many times more items than are scored to get a first cut.
 _WORTH_SCREENING = 8
-_ITEM, _QUERY, _EXCLUSION = range(3)
+_ITEM, _QUERY, _EXCLUSION, _FLOOR = range(4)
 
 # The rows, columns and scores of some entries of a tile.
 _Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -101,7 +103,8 @@ def score_tiles(
     """``id, recs``: for each query and each panel of its cells, the wanted entries in order.
 
     Vectors have about ``width`` values. Pairs in ``excluded`` (``cell, id, mid``, with the item's
-    cell) drop before the limit applies.
+    cell) drop before the limit applies. Queries may have a ``floor``: a score that a full list of
+    theirs reaches elsewhere, so that lower entries need be neither searched for nor handed on.
     """
     grid = _Grid(queries.rows.sparkSession, queries.sizes, items.sizes, width)
     columns = ("tile", "id", "features")
@@ -113,6 +116,9 @@ def score_tiles(
         rows = rows.unionByName(
             exclusions.selectExpr("*", f"{_EXCLUSION} AS role"), allowMissingColumns=True
         )
+    if selection.limit and "floor" in queries.rows.columns:
+        floors = grid.across_panels(queries.rows.select("cell", "id", "floor")).drop("cell")
+        rows = rows.unionByName(floors.withColumn("role", F.lit(_FLOOR)), allowMissingColumns=True)
     is_sparse = isinstance(rows.schema["features"].dataType.elementType, StructType)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,13 +184,13 @@ class _Grid:
 def _read_tile(
     batches: Iterable[pa.RecordBatch], is_sparse: bool
 ) -> tuple[_Vectors, _Vectors, pa.Table]:
-    """The items, queries and exclusions of a tile. Dense vectors are held only once."""
+    """The items, queries and other rows of a tile. Dense vectors are held only once."""
     piles, others = {} if is_sparse else {_ITEM: VectorPile(), _QUERY: VectorPile()}, []
     for batch in batches:
         for role, pile in piles.items():
             own = _with_role(batch, role)
             pile.add(own["id"], own["features"])
-        others.append(batch if is_sparse else _with_role(batch, _EXCLUSION))
+        others.append(batch if is_sparse else batch.filter(pc.greater(batch["role"], _QUERY)))
     rows = pa.Table.from_batches(others)
 
     def vectors(role: int) -> _Vectors:
@@ -193,7 +199,7 @@ def _read_tile(
         own = _with_role(rows, role).sort_by("id")
         return own["id"].to_numpy(), SparseRows.of(own["features"])
 
-    return vectors(_ITEM), vectors(_QUERY), _with_role(rows, _EXCLUSION)
+    return vectors(_ITEM), vectors(_QUERY), rows.filter(pc.greater(rows["role"], _QUERY))
 
 
 def _with_role(rows: pa.Table | pa.RecordBatch, role: int) -> pa.Table | pa.RecordBatch:
@@ -203,7 +209,7 @@ def _with_role(rows: pa.Table | pa.RecordBatch, role: int) -> pa.Table | pa.Reco
 def _score_tile(
     batches: Iterable[pa.RecordBatch], selection: Selection, is_sparse: bool
 ) -> Iterator[pa.RecordBatch]:
-    (item_ids, item_matrix), (query_ids, query_matrix), exclusions = _read_tile(batches, is_sparse)
+    (item_ids, item_matrix), (query_ids, query_matrix), others = _read_tile(batches, is_sparse)
     if not len(item_ids) or not len(query_ids):
         return
     if selection.cosine:
@@ -213,20 +219,24 @@ def _score_tile(
     equal = EqualItems.among(item_matrix) if selection.limit and not is_sparse else None
     distinct = item_matrix[equal.firsts] if equal else item_matrix
     screen = None if is_sparse else _screen_for(query_matrix, distinct, len(item_ids), selection)
-    order = screen.order(query_matrix, _BLOCK_ROWS) if screen else slice(None)
+    height = _SCREENED_ROWS if screen else _BLOCK_ROWS
+    order = screen.order(query_matrix, height) if screen else slice(None)
     query_ids = query_ids[order]
+    exclusions, floors = _with_role(others, _EXCLUSION), _floors(query_ids, others)
     barred = _barred_pairs(query_ids, item_ids, exclusions, selection.skip_self)
-    for top in range(0, len(query_ids), _BLOCK_ROWS):
-        rows = slice(top, top + _BLOCK_ROWS)
+    for top in range(0, len(query_ids), height):
+        rows = slice(top, top + height)
         first, last = np.searchsorted(barred[0], np.int32([rows.start, rows.stop]))
-        own_barred = barred[:, first:last] - [[top], [0]]
+        own_barred, own_floors = barred[:, first:last] - [[top], [0]], floors[rows]
         block = query_matrix[order[rows] if screen else rows]
         left_out = equal.wholly_barred(own_barred) if equal else own_barred
         if screen:
-            parts = [_screened_contenders(block, distinct, left_out, selection, screen)]
+            parts = [_screened_contenders(block, distinct, left_out, selection, screen, own_floors)]
         else:
             parts = _contenders_in_parts(block, distinct, left_out, selection)
-        for found in parts:
+        for part in parts:
+            is_high = part[2] >= own_floors[part[0]]
+            found = tuple(values[is_high] for values in part)
             if equal:
                 found = equal.opened(*found, own_barred, selection.limit)
             row, column, score = _wanted(found, selection)
@@ -237,6 +247,17 @@ def _score_tile(
             yield _as_lists(query_ids[top + row], item_ids[column], score)
 
 
+def _floors(query_ids: np.ndarray, rows: pa.Table) -> np.ndarray:
+    """For each query, a score below which no entry can even tie with its own floor."""
+    given = _with_role(rows, _FLOOR)
+    if not given.num_rows:
+        return np.full(len(query_ids), -np.inf)
+    given = given.sort_by([("id", "ascending"), ("floor", "ascending")])
+    floors = given["floor"].to_numpy()[np.searchsorted(given["id"].to_numpy(), query_ids)]
+    floors = floors.clip(max=np.finfo(float).max)
+    return floors - TIE_MARGIN * np.abs(floors).clip(1)
+
+
 def _barred_pairs(
     query_ids: np.ndarray, item_ids: np.ndarray, exclusions: pa.Table, skip_self: bool
 ) -> np.ndarray:
@@ -271,7 +292,12 @@ def _screen_for(
 
 
 def _screened_contenders(
-    queries: np.ndarray, items: np.ndarray, barred: np.ndarray, selection: Selection, screen: Screen
+    queries: np.ndarray,
+    items: np.ndarray,
+    barred: np.ndarray,
+    selection: Selection,
+    screen: Screen,
+    floors: np.ndarray,
 ) -> _Entries:
     """``_contenders`` among the items that may beat a full list of promising ones."""
 
@@ -283,7 +309,7 @@ def _screened_contenders(
     scores = queries @ items[promising].T
     scores[tuple(barred_among(promising))] = -np.inf
     assured = np.partition(scores, -selection.limit, axis=1)[:, -selection.limit]
-    passing = screen.passing(queries, np.maximum(selection.floor, assured - TIE_MARGIN))
+    passing = screen.passing(queries, np.fmax(floors, assured - TIE_MARGIN).clip(selection.floor))
     if not len(passing):
         return passing, passing, assured[:0]
     if 2 * len(passing) > len(items):

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from reelrank.functions.vectors import from_matrix, unit_rows
-from reelrank.operators import tiles
+from reelrank.operators import dense_search, tiles
 from reelrank.operators.tiles import Selection
 
 
@@ -117,3 +117,55 @@ def test_movies_that_share_a_vector_are_scored_once(monkeypatch, n_vectors):
         scores[row, mids] = -1
     assert listed(users, movies, selection, seen) == listed_by_hand(scores, selection)
     assert repeats and not any(repeats)
+
+
+def test_one_odd_user_makes_no_other_user_try_every_movie(model, monkeypatch):
+    (users, movies), selection, tried = model, Selection(limit=5), []
+
+    class Counting(np.ndarray):
+        def __rmatmul__(self, queries):
+            tried.append(len(queries) * self.shape[1])
+            return queries @ np.asarray(self)
+
+    class CountingScreen(tiles.Screen):
+        def __init__(self, queries, items):
+            super().__init__(queries, items)
+            self._items = self._items.view(Counting)
+
+    monkeypatch.setattr(tiles, "Screen", CountingScreen)
+    random = np.random.default_rng(1)
+    users[::50] = random.standard_normal(users[::50].shape)
+    movies = random.standard_normal(movies.shape)
+    assert listed(users, movies, selection) == listed_by_hand(users @ movies.T, selection)
+    assert 0 < sum(tried) < 0.5 * len(users) * len(movies)
+
+
+@pytest.mark.parametrize("width", [1, 2, 30])
+@pytest.mark.parametrize("spread", [1e-15, 1e-7, 1.0])
+def test_movies_that_barely_differ_or_lie_in_a_plane_lose_no_entry(model, width, spread):
+    (users, movies), selection = model, Selection(limit=5)
+    users, movies = users[:, :width].round(2), 1 + spread * movies[:, :width]
+    movies[:, 0] += spread * np.arange(len(movies))
+    movies[:, 3:] = 1
+    assert listed(users, movies, selection) == listed_by_hand(users @ movies.T, selection)
+
+
+def test_further_cells_hand_on_only_what_may_enter_a_list(spark, monkeypatch):
+    random, selection = np.random.default_rng(0), Selection(limit=5)
+    # Whole numbers make movies of different cells tie.
+    users, movies = (random.integers(-2, 3, (n, 20)).astype(float) for n in (100, 1_000))
+    n_entries, merge_lists = [], tiles.merge_lists
+
+    def counting(parts, *others):
+        n_entries.append(parts.selectExpr("sum(size(recs))").first()[0])
+        return merge_lists(parts, *others)
+
+    def rows(matrix):
+        ids = np.arange(len(matrix))
+        return spark.createDataFrame(pa.table({"id": ids, "features": from_matrix(matrix)}))
+
+    monkeypatch.setattr(tiles, "PANEL_SIZE", 200)
+    monkeypatch.setattr(tiles, "merge_lists", counting)
+    found = dense_search.search(rows(users), rows(movies), selection).select("id", "recs.mid")
+    assert dict(found.collect()) == listed_by_hand(users @ movies.T, selection)
+    assert n_entries[0] < 6 * selection.limit * len(users)
