@@ -2,7 +2,10 @@
 
 Two joins would carry a user's vector through the second shuffle once per rating. Here users and
 movies are dealt into groups, and a block holds the ratings between one group of each. A rating is
-shuffled once, and a vector goes once to each block that needs it.
+shuffled once, and a vector goes once to each block that needs it. Both travel in parcels.
+
+A task keeps the users of its block and lets the movies pass by in slices, each followed by its
+ratings. So however many movies there are, a user's vector is copied only to keep the cores busy.
 """
 
 import math
@@ -18,16 +21,21 @@ from pyspark.sql.types import StructType
 from reelrank.execution import Counted, core_count, in_parallel, materialize, shuffle_width
 from reelrank.functions.vectors import VectorPile, paired_dots
 from reelrank.operators import joins
+from reelrank.operators.parcels import packed, unpacked
 
-# About the most vector values that a task holds for one block, half of them for either side.
+# About the most vector values that a task holds for one block.
 BLOCK_VALUES = 32_000_000
 
+# The share of those values that is for a slice of the movies. The rest is for the users.
+_SLICE_SHARE = 1 / 8
 # A block with this many times the mean number of ratings is spread over several tasks.
 _CROWDED = 2
 # With more ratings than this per copy, a vector goes to all blocks of its group, as finding the few
 # that do not need it would take three shuffles more.
 _RATINGS_PER_COPY = 2
 _KEYS = ("uid", "mid")
+_PLACE = ("block", "slice", "role")
+_USERS, _MOVIES, _RATINGS = range(3)
 _PRODUCTS = "new_user boolean, new_movie boolean, prediction double"
 
 
@@ -44,31 +52,45 @@ def pair_products(ratings: DataFrame, users: Counted, movies: Counted, rank: int
     dealt = ratings.select(block.alias("block"), F.struct("*").alias("rating"))
     sizes = dict(dealt.groupBy("block").count().collect())
     dealt, origins = _with_crowds_spread(dealt, sizes, n_rows * n_columns)
+    n_slices = 1 + int(movies.size * rank / (n_columns * _SLICE_SHARE * BLOCK_VALUES))
+
+    def slice_of(mid: str) -> str:
+        return f"int(pmod(xxhash64(bigint({mid})), {n_slices})) AS slice"
+
+    def copies(side: Counted, key: str, in_slice: str, role: int) -> DataFrame:
+        def in_parcels(placed: DataFrame) -> DataFrame:
+            columns = ("block", in_slice, f"{role} AS role", f"{key} AS id", "vector")
+            return packed(placed.selectExpr(*columns), _PLACE, by_dictionary=True)
 
-    def copies(side: Counted, key: str) -> DataFrame:
-        vectors = side.rows.selectExpr(key, "features AS vector")
+        vectors = side.rows.selectExpr(key, "features AS vector").dropna()
         of_group = [[] for _ in range(n_groups[key])]
         for reader, origin in origins.items():
             of_group[divmod(origin, n_columns)[_KEYS.index(key)]].append(reader)
         if side.size * max(map(len, of_group)) * _RATINGS_PER_COPY < sum(sizes.values()):
             arrays = (F.lit(readers).cast("array<int>") for readers in of_group)
-            sent = vectors.withColumn("readers", F.array(*arrays)[group[key]])
-        else:
-            needed = dealt.select(f"rating.{key}", "block").distinct()
-            readers = needed.groupBy(key).agg(F.expr("collect_list(block) AS readers"))
-            sent = materialize(readers.join(vectors.hint("merge"), key), free_shuffles=True)
-        return sent.selectExpr("explode(readers) AS block", key, "vector")
-
-    vectors = in_parallel(spark, lambda: copies(users, "uid"), lambda: copies(movies, "mid"))
-    blocks = joins.stacked([dealt, *vectors]).repartitionById(max(origins, default=0) + 1, "block")
-    vectors_first = joins.with_empty_arrays(blocks.sortWithinPartitions(F.isnull("vector")))
-    schema = StructType([blocks.schema["rating"], *StructType.fromDDL(_PRODUCTS)])
-    return vectors_first.mapInArrow(_score_block, schema).select("rating.*", *schema.names[1:])
+            by_group = in_parcels(vectors.withColumn("block", group[key]))
+            return by_group.withColumn("block", F.explode(F.array(*arrays)[F.col("block")]))
+        needed = dealt.select(f"rating.{key}", "block").distinct()
+        readers = needed.groupBy(key).agg(F.expr("collect_list(block) AS readers"))
+        sent = materialize(readers.join(vectors.hint("merge"), key), free_shuffles=True)
+        return in_parcels(sent.selectExpr("explode(readers) AS block", key, "vector"))
+
+    vectors = in_parallel(
+        spark,
+        lambda: copies(users, "uid", "0 AS slice", _USERS),
+        lambda: copies(movies, "mid", slice_of("mid"), _MOVIES),
+    )
+    rated = dealt.selectExpr("block", slice_of("rating.mid"), f"{_RATINGS} AS role", "rating")
+    parcels = joins.stacked([packed(rated, _PLACE), *vectors])
+    blocks = parcels.repartitionById(max(origins, default=0) + 1, "block")
+    schema = StructType([rated.schema["rating"], *StructType.fromDDL(_PRODUCTS)])
+    scored = blocks.sortWithinPartitions("slice", "role").mapInArrow(_score_block, schema)
+    return scored.select("rating.*", *schema.names[1:])
 
 
 def _group_counts(n_users: int, n_movies: int, rank: int, cores: int) -> tuple[int, int]:
     """As few groups of users and of movies as memory and idle cores allow."""
-    n_rows, n_columns = (1 + 2 * size * rank // BLOCK_VALUES for size in (n_users, n_movies))
+    n_rows, n_columns = 1 + int(n_users * rank / ((1 - _SLICE_SHARE) * BLOCK_VALUES)), 1
     while n_rows * n_columns < cores:
         if n_users / n_rows >= n_movies / n_columns:
             n_rows += 1
@@ -99,15 +121,19 @@ def _with_crowds_spread(
 
 
 def _score_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather the vectors with which a block starts, then score its ratings batch by batch."""
-    piles, sides = {key: VectorPile() for key in _KEYS}, None
+    """Gather a block's users, then each slice's movies, and score the ratings that follow those."""
+    piles, sides, current = {_USERS: VectorPile()}, {}, None
     for batch in batches:
-        for key, pile in piles.items():
-            if len(vectors := batch.select([key, "vector"]).drop_null()):
-                pile.add(vectors[key], vectors["vector"])
-        if len(ratings := batch["rating"].drop_null()):
-            sides = sides or [pile.by_id() for pile in piles.values()]
-            yield _scored(ratings, *sides[0], *sides[1])
+        places = zip(batch["slice"].to_pylist(), batch["role"].to_pylist())
+        for (number, role), parcel in zip(places, batch["parcel"]):
+            if number != current:
+                current, piles[_MOVIES], sides[_MOVIES] = number, VectorPile(), None
+            for rows in unpacked(parcel):
+                if role != _RATINGS:
+                    piles[role].add(rows["id"], rows["vector"])
+                    continue
+                sides = {side: sides.get(side) or pile.by_id() for side, pile in piles.items()}
+                yield _scored(rows["rating"], *sides[_USERS], *sides[_MOVIES])
 
 
 def _scored(
